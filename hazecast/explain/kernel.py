@@ -1,0 +1,111 @@
+"""Kernel SHAP for any predictor, with paired sampling (Covert and Lee 2021).
+
+A coalition's worth is the mean prediction over the background rows, with the coalition's features
+taken from the explained row. All rows share one sample of coalitions, so the weighted regression
+that turns worths into Shapley values is one fixed matrix. The rest is an explode, the model's own
+``transform`` and two aggregations, at a fixed number of predictions per explained row.
+"""
+
+from collections import Counter
+from collections.abc import Sequence
+from itertools import combinations
+from math import comb
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hazecast.functions.numbers import constant
+from hazecast.models.base import Predictor
+from hazecast.models.preparation import SEED
+from hazecast.models.scoring import features_of
+from hazecast.schemas import HOUR_KEY
+from hazecast.session import spread
+
+BACKGROUND_ROWS = 100
+COALITION_PAIRS = 160
+
+
+def background_rows(
+    rows: DataFrame, features: Sequence[str], count: int = BACKGROUND_ROWS
+) -> np.ndarray:
+    """The features of the first ``count`` rows by time and city."""
+    first = rows.orderBy("time", "city").limit(count).select(*features).collect()
+    return np.array(first, dtype=float).reshape(-1, len(features))
+
+
+def explain_by_sampling(
+    rows: DataFrame,
+    model: Predictor,
+    background: np.ndarray,
+    keys: Sequence[str] = HOUR_KEY,
+    pairs: int = COALITION_PAIRS,
+    seed: int = SEED,
+) -> DataFrame:
+    """The uniquely keyed ``rows`` with ``contributions``, ``base_value`` and ``prediction``."""
+    features = features_of(model)
+    masks, projection = coalition_design(len(features), pairs, seed)
+    coalitions = F.posexplode(constant(masks, "array<bigint>")).alias("_coalition", "_mask")
+    trials = spread(rows.select(*keys, *features, coalitions), *keys, "_coalition")
+    stand_ins = constant(background.tolist(), "array<array<double>>")
+    # The full coalition ignores the background, so one row gives its exact prediction.
+    needed = F.when(F.col("_mask") == masks[-1], F.slice(stand_ins, 1, 1)).otherwise(stand_ins)
+    mixed = trials.withColumn("_stand_in", F.explode(needed)).selectExpr(
+        *keys,
+        "_coalition",
+        *(
+            f"if(getbit(_mask, {place}) = 1, `{name}`, _stand_in[{place}]) AS `{name}`"
+            for place, name in enumerate(features)
+        ),
+    )
+    worths = (
+        model.transform(mixed)
+        .groupBy(*keys, "_coalition")
+        .agg(F.avg("prediction").alias("worth"))
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(struct(_coalition, worth))).worth AS worths"))
+    )
+    dot = "aggregate(zip_with(line, worths, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+    solved = worths.withColumn("projection", constant(projection.tolist(), "array<array<double>>"))
+    values = solved.selectExpr(
+        *keys,
+        f"transform(projection, line -> {dot}) AS contributions",
+        "worths[0] AS base_value",
+        "element_at(worths, -1) AS prediction",
+    )
+    return rows.join(values, list(keys))
+
+
+def coalition_design(width: int, pairs: int, seed: int) -> tuple[list[int], np.ndarray]:
+    """Coalitions as bit masks, from the empty to the full one, and the matrix that maps their
+    worths to Shapley values. With enough ``pairs`` for all coalitions, the values are exact.
+    """
+    weights = _sample_coalitions(width, pairs, np.random.default_rng(seed))
+    masks = [0, *weights, 2**width - 1]
+    members = (np.array(masks)[:, None] >> np.arange(width)) & 1
+    shares = members.mean(axis=1, keepdims=True)
+    # Start from an even division of the total gain, and regress only what that leaves unexplained.
+    worth = np.eye(len(masks))
+    gain = worth[-1] - worth[0]
+    unexplained = worth - worth[0] - shares * gain
+    root = np.sqrt([0, *weights.values(), 0])[:, None]
+    correction = np.linalg.lstsq(root * (members - shares), root * unexplained, rcond=1e-10)[0]
+    return masks, gain / width + correction
+
+
+def _sample_coalitions(width: int, pairs: int, rng: np.random.Generator) -> Counter[int]:
+    """Coalitions and their complements, stratified by size, with their Shapley kernel weights."""
+    sizes = range(1, width // 2 + 1)
+    mass = {size: (1 if 2 * size == width else 2) / (size * (width - size)) for size in sizes}
+    weights: Counter[int] = Counter()
+    for size in sizes:
+        quota = max(round(pairs * mass[size] / sum(mass[s] for s in sizes if s >= size)), 1)
+        if comb(width, size) <= 2 * quota:
+            chosen = list(combinations(range(width), size))
+        else:
+            chosen = [rng.choice(width, size, replace=False).tolist() for _ in range(quota)]
+        pairs -= len(chosen)
+        for coalition in chosen:
+            mask = sum(1 << member for member in coalition)
+            weights.update(dict.fromkeys([mask, 2**width - 1 - mask], mass[size] / len(chosen)))
+    return weights
