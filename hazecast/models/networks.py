@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -26,7 +26,10 @@ _LAYER_TYPES = {layer.__name__: layer for layer in (Dense, Dropout, Lstm)}
 
 @dataclass(frozen=True, eq=False)
 class Network(Regressor):
-    """A trained network. Its ``scaler`` covers the features and, last, the label."""
+    """A trained network. Its ``scaler`` covers the features and, last, the label.
+
+    If it ``predicts_change``, its output is added to the last input.
+    """
 
     kind = "network"
 
@@ -35,14 +38,16 @@ class Network(Regressor):
     stack: Stack
     weights: np.ndarray
     held_back_losses: list[float]
+    predicts_change: bool = False
 
     def prediction(self) -> Column:
         means, deviations = np.array(self.scaler.means), np.array(self.scaler.deviations)
-        stack, weights = self.stack, self.weights.astype(np.float64)
+        stack, weights, is_change = self.stack, self.weights.astype(float), self.predicts_change
 
         def predict(matrix: np.ndarray) -> np.ndarray:
             scaled = (matrix - means[:-1]) / deviations[:-1]
-            return stack.predict(weights, scaled) * deviations[-1] + means[-1]
+            output = stack.predict(weights, scaled) * deviations[-1] + means[-1]
+            return matrix[:, -1] + output if is_change else output
 
         return row_values(predict, self.features)
 
@@ -51,6 +56,7 @@ class Network(Regressor):
             "scaler": asdict(self.scaler),
             "layers": [(type(layer).__name__, asdict(layer)) for layer in self.stack.layers],
             "held_back_losses": self.held_back_losses,
+            "predicts_change": self.predicts_change,
             "weights": self.weights.tolist(),
         }
         folder.write_json("network.json", saved)
@@ -61,7 +67,8 @@ class Network(Regressor):
         scaler = Scaler(**{name: tuple(values) for name, values in saved["scaler"].items()})
         stack = Stack([_LAYER_TYPES[name](**settings) for name, settings in saved["layers"]])
         weights = np.array(saved["weights"], np.float32)
-        return cls(features, scaler, stack, weights, saved["held_back_losses"])
+        losses = saved["held_back_losses"]
+        return cls(features, scaler, stack, weights, losses, saved["predicts_change"])
 
 
 def fit_perceptron(
@@ -89,16 +96,23 @@ def fit_recurrent(
     dropout: float = 0.2,
     schedule: Schedule = Schedule(),
 ) -> Network:
-    """Stacked LSTM layers and a small ReLU head that predict the target from its ``history``."""
+    """Stacked LSTM layers and a small ReLU head that predict the target from its ``history``.
+
+    They learn the change since the last hour. Having to reproduce the level itself through
+    dropout would leave them behind the naive forecast that nothing changes.
+    """
     layers = []
     for level, (inputs, units) in enumerate(pairwise([1, *hidden]), start=1):
         layers += [Lstm(inputs, units, every_step=level < len(hidden)), Dropout(dropout)]
     stack = Stack([*layers, Dense(hidden[-1], head_units), Dense(head_units, 1, relu=False)])
     holdout = _hold_back(train, schedule, MIN_RECURRENT_ROWS)
-    label = Scaler.fit(train, [TARGET])
-    inputs = F.transform("history", lambda past: (past - label.means[0]) / label.deviations[0])
-    scaler = Scaler(("history", TARGET), label.means * 2, label.deviations * 2)
-    return _fit(label.transform(train).withColumn("inputs", inputs), holdout, scaler, stack, schedule)
+    changes = train.withColumn("level", F.element_at("history", -1))
+    changes = changes.withColumn(TARGET, F.col(TARGET) - F.col("level"))
+    scaler = Scaler.fit(changes, ["level", TARGET])
+    inputs = F.transform("history", lambda past: (past - scaler.means[0]) / scaler.deviations[0])
+    scaled = scaler.transform(changes).withColumn("inputs", inputs)
+    network = _fit(scaled, holdout, scaler, stack, schedule)
+    return replace(network, features=("history",), predicts_change=True)
 
 
 def _hold_back(train: DataFrame, schedule: Schedule, least_rows: int) -> Holdout:

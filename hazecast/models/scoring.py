@@ -1,6 +1,6 @@
 """Applying any predictor to rows that may have gaps. The rows keep the values they came with."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,19 +29,19 @@ def model_inputs(history: DataFrame, model: Predictor) -> DataFrame:
 
 def score(rows: DataFrame, model: Predictor) -> DataFrame:
     """Add ``prediction`` and ``hazard_level``, judging each row alone."""
-    require_features(rows, features_of(model))
-    return _predict(_remember(rows).fillna(fallback_of(model)), model)
+    return _score(rows, model, lambda gappy: gappy.fillna(fallback_of(model)))
 
 
 def score_history(history: DataFrame, model: Predictor) -> DataFrame:
     """Add ``prediction`` and ``hazard_level`` to city histories, from their ``model_inputs``."""
-    return _predict(model_inputs(_remember(history), model), model)
+    return _score(history, model, lambda gappy: model_inputs(gappy, model))
 
 
-def _remember(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_given", F.struct("*"))
-
-
-def _predict(inputs: DataFrame, model: Predictor) -> DataFrame:
-    level = hazard_level("prediction").alias("hazard_level")
-    return model.transform(inputs).select("_given.*", "prediction", level)
+def _score(rows: DataFrame, model: Predictor, fill: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    features = features_of(model)
+    require_features(rows, features)
+    # One struct of all the originals would make the optimiser's constraints grow exponentially.
+    copied = rows.selectExpr("*", *(f"`{name}` AS `_given_{name}`" for name in features))
+    originals = (f"`_given_{c}` AS `{c}`" if c in features else f"`{c}`" for c in rows.columns)
+    predicted = model.transform(fill(copied)).selectExpr(*originals, "prediction")
+    return predicted.withColumn("hazard_level", hazard_level("prediction"))

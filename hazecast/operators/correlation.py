@@ -118,10 +118,14 @@ def target_correlations(
     narrower = "least(max(x) - min(x), max(y) - min(y))"
     varies = f"{narrower} > 0 AND {narrower} >= {least_range}"
     coefficient = _coefficient("covar_pop(x, y)", "stddev_pop(x) * stddev_pop(y)")
-    return pairs.groupBy(*keys, "feature").agg(
+    correlations = pairs.groupBy(*keys, "feature").agg(
         F.count("x").alias("pair_count"),
         F.expr(f"if({varies}, {coefficient}, NULL) AS correlation"),
     )
+    if keys:
+        return correlations
+    names = small_frame(rows.sparkSession, zip(features), "feature string")
+    return names.join(correlations, "feature", "left").fillna(0, ["pair_count"])
 
 
 def strongest(

@@ -52,8 +52,9 @@ def missing_profile(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]
 
 
 def hourly_profile(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The mean index and fine particles by hour of the day."""
-    return rows.groupBy(*keys, "hour").agg(
+    """The mean index and fine particles by hour of the day, of the rows that state one."""
+    hours = rows.dropna(subset="hour").groupBy(*keys, "hour")
+    return hours.agg(
         F.count("*").alias("row_count"),
         F.avg(TARGET).alias("mean_aqi"),
         F.avg("pm2_5").alias("mean_pm2_5"),

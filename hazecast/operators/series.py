@@ -9,7 +9,7 @@ from a table with one summary row per block.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
@@ -79,11 +79,18 @@ class _Whole:
     def trailing(self, columns: Mapping[str, Trailing]) -> _Whole:
         return self.derive({n: c.template.format(w=self.window) for n, c in columns.items()})
 
-    def neighbours(self, columns: Sequence[str]) -> tuple[_Whole, dict[str, str], dict[str, str]]:
-        """SQL for each column's nearest value at or before the row, and after it."""
-        before = {c: f"last({c}, true) OVER ({self.window} {_SO_FAR})" for c in columns}
-        after = {c: f"lead({c}) IGNORE NULLS OVER ({self.window})" for c in columns}
-        return self, before, after
+    def neighbours(self, columns: Sequence[str], everywhere: Collection[str]) -> _Whole:
+        """Add each column's nearest value up to the row as ``_before_*``, and past it as ``_after_*``.
+
+        The latter is right for the columns in ``everywhere``, and for others only in rows without
+        a value before them. There it is the first value of all, which is much cheaper to find.
+        """
+        found = {f"_before_{c}": f"last({c}, true) OVER ({self.window} {_SO_FAR})" for c in columns}
+        for c in columns:
+            next_one = f"lead({c}) IGNORE NULLS OVER ({self.window})"
+            first_one = f"first({c}, true) OVER ({self.window} {_ALL})"
+            found[f"_after_{c}"] = next_one if c in everywhere else first_one
+        return self.derive(found)
 
     def totals(self, values: Mapping[str, str]) -> _Whole:
         columns = {}
@@ -129,33 +136,30 @@ class _Blocked(_Whole):
         overlapping = _Whole.trailing(self.derive({"_block": needed_by}), columns)
         return replace(self, rows=overlapping.rows.where(f"_block = _at div {self.block_rows}"))
 
-    def neighbours(self, columns: Sequence[str]) -> tuple[_Whole, dict[str, str], dict[str, str]]:
-        across = {}
+    def neighbours(self, columns: Sequence[str], everywhere: Collection[str]) -> _Whole:
+        across, nearest = {}, {}
         for c in columns:
-            given_at = f"if({c} IS NULL, NULL, _at)"
-            across[f"_into_{c}"] = f"lag(max_by({c}, {given_at})) IGNORE NULLS OVER ({self._ACROSS})"
-            across[f"_past_{c}"] = f"lead(min_by({c}, {given_at})) IGNORE NULLS OVER ({self._ACROSS})"
-        _, before, after = _Whole.neighbours(self, columns)
-        return (
-            self._with_block_summary(across),
-            {c: f"coalesce({before[c]}, _into_{c})" for c in columns},
-            {c: f"coalesce({after[c]}, _past_{c})" for c in columns},
-        )
+            given = f"{c}, if({c} IS NULL, NULL, _at)"
+            across[f"_into_{c}"] = f"lag(max_by({given})) IGNORE NULLS OVER ({self._ACROSS})"
+            across[f"_past_{c}"] = f"lead(min_by({given})) IGNORE NULLS OVER ({self._ACROSS})"
+            nearest[f"_before_{c}"] = f"coalesce(_before_{c}, _into_{c})"
+            nearest[f"_after_{c}"] = f"coalesce(_after_{c}, _past_{c})"
+        within = super().neighbours(columns, everywhere)
+        return self._add_block_summary(within, across).derive(nearest)
 
     def totals(self, values: Mapping[str, str]) -> _Whole:
         across, columns = {}, {}
         for name, value in values.items():
             across[f"_into_{name}"] = f"sum(sum({value})) OVER ({self._ACROSS} {_EARLIER})"
             across[f"{name}_total"] = f"sum(sum({value})) OVER ({self._ACROSS} {_ALL})"
-            in_block = f"sum({value}) OVER ({self.window} {_SO_FAR})"
-            columns[f"{name}_so_far"] = f"coalesce(_into_{name}, 0) + {in_block}"
-        return self._with_block_summary(across).derive(columns)
+            columns[f"{name}_so_far"] = f"coalesce(_into_{name}, 0) + {name}_so_far"
+        return self._add_block_summary(super().totals(values), across).derive(columns)
 
-    def _with_block_summary(self, columns: Mapping[str, str]) -> _Blocked:
+    def _add_block_summary(self, part: _Whole, columns: Mapping[str, str]) -> _Whole:
+        """Join ``part`` to ``columns``, which are computed from one aggregated row per block."""
         block = ["_series", "_block"]
         summary = self.rows.groupBy(block).agg(*(F.expr(s).alias(n) for n, s in columns.items()))
-        joined = self.rows.drop(*columns).join(summary.hint("shuffle_hash"), block)
-        return replace(self, rows=joined)
+        return replace(part, rows=part.rows.drop(*columns).join(summary.hint("shuffle_hash"), block))
 
 
 @dataclass(frozen=True)
@@ -235,11 +239,12 @@ def _fill(
     given_at = {f"_at_{c}": f"if({c} IS NULL, NULL, _at)" for c in interpolate}
     if interpolate:
         part = part.positioned().derive(given_at)
-    part, before, after = part.neighbours([*interpolate, *given_at, *carry, *forward])
-    filled = {c: before[c] for c in forward}
-    filled |= {c: f"coalesce({before[c]}, {after[c]})" for c in carry}
+    lined = [*interpolate, *given_at]
+    part = part.neighbours([*lined, *carry, *forward], everywhere=lined)
+    filled = {c: f"_before_{c}" for c in forward}
+    filled |= {c: f"coalesce(_before_{c}, _after_{c})" for c in carry}
     for c in interpolate:
-        left, right = before[f"_at_{c}"], after[f"_at_{c}"]
-        line = f"{before[c]} + ({after[c]} - {before[c]}) / ({right} - {left}) * (_at - {left})"
-        filled[c] = f"coalesce({c}, {line}, {before[c]}, {after[c]})"
+        slope = f"try_divide(_after_{c} - _before_{c}, _after__at_{c} - _before__at_{c})"
+        line = f"_before_{c} + {slope} * (_at - _before__at_{c})"
+        filled[c] = f"coalesce({c}, {line}, _before_{c}, _after_{c})"
     return part.derive(filled)

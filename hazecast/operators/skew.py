@@ -16,6 +16,9 @@ DEFAULT_SAFE_GROUP_ROWS = 100_000
 # Beyond this many safe sizes a group is hot, however small its share of the table.
 ALWAYS_HOT_FACTOR = 20
 
+# Hot groups are cut much finer than the safe size, so that hashing deals the pieces out evenly.
+PIECES_PER_SAFE_GROUP = 50
+
 # Rows of one or two longs; this many take some tens of megabytes on an executor.
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -60,7 +63,7 @@ class HotGroups:
         hot = materialize(sizes.where(F.col("_size") > limit))
         if total // limit <= MAX_BROADCAST_IDS:
             hot = F.broadcast(hot)
-        return cls(keys, groups, hot, largest, piece_rows=max(safe // 10, 1))
+        return cls(keys, groups, hot, largest, piece_rows=max(safe // PIECES_PER_SAFE_GROUP, 1))
 
     def __bool__(self) -> bool:
         return self.sizes is not None

@@ -25,6 +25,12 @@ from hazecast.session import concurrently, materialize
 REPORTED_FEATURES = 10
 INSIGHT_FEATURES = 3
 
+HEADLINE = (
+    *("row_count", "first_time", "last_time", "null_cells"),
+    *("mean_aqi", "median_aqi", "std_aqi", "min_aqi", "max_aqi", "hazardous_rows", "hazardous_pct"),
+    *("peak_hour", "lowest_hour", "highest_day", "lowest_day", "top_features"),
+)
+
 # Trailing means of a stuck sensor differ by rounding noise, which is no basis for a correlation.
 _NOISE_RANGE = 1e-9
 
@@ -72,7 +78,7 @@ def write_store_report(store: DataFrame, folder: str) -> DataFrame:
         return top.agg(ranked_names().alias("top_features"))
 
     sections = union_by_name(concurrently(spark, [size, distribution, rhythm, correlates]))
-    headline = sections.selectExpr(*(f"first({c}, true) AS {c}" for c in sections.columns))
+    headline = sections.selectExpr(*(f"first({name}, true) AS {name}" for name in HEADLINE))
     return written("summary", headline)
 
 

@@ -20,7 +20,7 @@ from hazecast.models.base import Predictor
 from hazecast.models.scoring import score
 from hazecast.operators.features import build_features
 from hazecast.operators.readings import newest_fetch_series
-from hazecast.operators.selection import top_rows
+from hazecast.operators.selection import top_rows, where_computed
 from hazecast.operators.series import Series
 from hazecast.operators.validation import DEFAULT_FORECAST_HOURS
 from hazecast.schemas import FEATURE_STORE, HOUR_KEY
@@ -74,7 +74,7 @@ def city_status(newest: DataFrame, registry: DataFrame) -> DataFrame:
 
 def first_alerts(scored: DataFrame, count: int = ALERTS_PER_FORECAST) -> DataFrame:
     """The earliest hours of each forecast that reach the alert limit, with their ``alert_no``."""
-    hazardous = scored.where(F.col("prediction") >= ALERT_LIMIT)
+    hazardous = where_computed(scored, f"prediction >= {ALERT_LIMIT}")
     return top_rows(hazardous, ["fetch_id"], ["time"], count, "alert_no")
 
 

@@ -87,15 +87,6 @@ def decode(fetches: DataFrame) -> DataFrame:
     return decoded
 
 
-def usable(decoded: DataFrame) -> DataFrame:
-    """The fetches with a usable air payload.
-
-    A plain filter would be pushed below the decoding, and parse the payload again for each list.
-    """
-    kept = decoded.withColumn("_usable", F.expr("explode(if(air IS NULL, NULL, array(true)))"))
-    return kept.drop("_usable")
-
-
 def hourly_rows(decoded: DataFrame, feeds: Sequence[str] = ("air", "weather")) -> DataFrame:
     """One row per fetch and air hour, with the weather of the same fetch and instant.
 

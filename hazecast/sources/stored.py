@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from hazecast.errors import JobRefused
 from hazecast.functions.numbers import nan_to_null, rounded
@@ -43,19 +43,18 @@ class StoredTable:
         """All rows, or only the partitions of ``dates``. An absent table reads as empty."""
         if not self.folder.count("[^_.]*"):
             return small_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.folder.path)
+        with_date = StructType(list(self.schema)).add("date", DateType())
+        rows = self.spark.read.schema(with_date).parquet(self.folder.path)
         if dates is not None:
             rows = rows.where(F.col("date").isin(list(dates)))
         return nan_to_null(rows, self.schema.names)
 
-    def append(self, rows: DataFrame, write_id: str | None = None) -> str:
-        """Add ``rows`` and return the folder that holds them.
+    def has_write(self, write_id: str) -> bool:
+        """Whether the append with this id went through, which tells a retry what is left to do."""
+        return self.folder.has(f"write={write_id}")
 
-        A write whose ``write_id`` is in the table already is skipped, which makes retries safe.
-        """
-        name = f"write={write_id or uuid.uuid4()}"
-        if self.folder.has(name):
-            return self.folder.child(name)
+    def append(self, rows: DataFrame, write_id: str | None = None) -> str:
+        """Add ``rows`` and return the folder that holds them. An id can be used only once."""
         self._require_own_layout()
         rows = rows.select(*self.schema.names).to(self.schema)
         if self.dated_by:
@@ -66,7 +65,7 @@ class StoredTable:
             writer = rows.write
         pending = self.folder.pending()
         writer.parquet(pending)
-        return self.folder.publish(pending, name)
+        return self.folder.publish(pending, f"write={write_id or uuid.uuid4()}")
 
     def insert_absent(self, rows: DataFrame) -> DataFrame:
         """Add those of the uniquely keyed ``rows`` whose key is new, and read them back.

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.functions.levels import hazard_level
 from hazecast.models.base import Predictor
-from hazecast.operators.selection import last_wins
+from hazecast.operators.selection import last_wins, where_computed
 from hazecast.plans.deployment import Deployment
 from hazecast.plans.forecasts import first_alerts, forecast_summary, score_series
 from hazecast.plans.ingest import store_fetches
@@ -63,7 +63,7 @@ def start_status(
     """Keep each city's ``status`` at that of its newest usable fetch, in whatever order they come."""
 
     def refresh(batch: DataFrame, _: int) -> None:
-        usable = payloads.usable(payloads.decode(only_supported(batch, registry)))
+        usable = where_computed(payloads.decode(only_supported(batch, registry)), "air IS NOT NULL")
         summary = forecast_summary(_score(last_wins(usable, ["city"], FETCH_ORDER), model))
         status.upsert(summary.withColumn("hazard_level", hazard_level("current_aqi")), FETCH_ORDER)
 

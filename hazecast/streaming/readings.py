@@ -3,6 +3,8 @@
 Files are expected in the order of their rows' ``landed_at``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,6 +63,20 @@ def first_arrivals(readings: DataFrame, late_days: int = LATE_DAYS) -> DataFrame
     return seen.where("is_new AND reading IS NOT NULL").select(*HOUR_KEY, "reading.*")
 
 
+def _write_each_batch_once(
+    landing: Landing, stream: DataFrame, write: Callable[[DataFrame, str], object], table: StoredTable
+) -> StreamingQuery:
+    def handle(batch: DataFrame, number: int) -> None:
+        write_id = f"batch-{number}"
+        if table.has_write(write_id):
+            # A replayed batch must still be run through, or its state would not be saved.
+            batch.count()
+        else:
+            write(batch, write_id)
+
+    return landing.start(stream, handle, table.folder.path)
+
+
 def reading_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, READINGS, HOUR_KEY, dated_by="time")
 
@@ -68,9 +84,7 @@ def reading_table(spark: SparkSession, path: str) -> StoredTable:
 def start_dedup(landing: Landing, output: StoredTable, late_days: int = LATE_DAYS) -> StreamingQuery:
     """Pass the first timely reading of each city and hour on to ``output``."""
     firsts = first_arrivals(landing.read(output.spark, READINGS), late_days)
-    return landing.start(
-        firsts, lambda batch, number: output.append(batch, f"batch-{number}"), output.folder.path
-    )
+    return _write_each_batch_once(landing, firsts, output.append, output)
 
 
 class DailyTable:
@@ -90,8 +104,8 @@ class DailyTable:
             "max_aqi",
         )
 
-    def add(self, new_hours: DataFrame, batch_number: int) -> None:
-        """Count hours in that were not counted before. Adding the same batch again does nothing."""
+    def add(self, new_hours: DataFrame, write_id: str) -> None:
+        """Count in hours that were not counted before, touching only their days."""
         days = new_hours.groupBy("city", F.to_date("time").alias("reading_date"))
         gains = materialize(
             days.agg(
@@ -107,7 +121,7 @@ class DailyTable:
         both = before.join(gains, DAILY_KEY, "left_semi").unionByName(gains)
         sums = (F.sum(c).alias(c) for c in ("hours", "known_hours", "hazard_hours", "total_aqi"))
         after = both.groupBy(*DAILY_KEY).agg(*sums, F.max("max_aqi").alias("max_aqi"))
-        self.updates.append(after, f"batch-{batch_number}")
+        self.updates.append(after, write_id)
 
 
 def start_daily_exceedance(
@@ -116,4 +130,4 @@ def start_daily_exceedance(
     """Keep ``daily`` up to date with the hazardous hours of each city."""
     readings = landing.read(daily.updates.spark, READINGS)
     firsts = first_arrivals(readings.select(*HOUR_KEY, *ARRIVAL_ORDER, "us_aqi"), late_days)
-    return landing.start(firsts, daily.add, daily.updates.folder.path)
+    return _write_each_batch_once(landing, firsts, daily.add, daily.updates)
