@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast import schemas
 from hazecast.errors import JobRefused
+from hazecast.explain import shapley
 from hazecast.functions.times import utc_now
 from hazecast.operators.metrics import QualityGate
 from hazecast.plans import audit, exploration, forecasts, ingest, lifecycle, monitoring, training
@@ -124,6 +125,14 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"model_name": saved.name, "documents": documents.count()}
 
 
+def _explain(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Write the features that drove the model in service over each city's latest hours."""
+    deployment = Deployment(spark, args.home)
+    saved, background = deployment.models.load(), deployment.models.load_background()
+    shapley.recent_importance(deployment.store.read(), saved, background).write.parquet(args.output)
+    return {"model_name": saved.name}
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Check the integrity of a Parquet table, by batch_id if it has one."""
     rows = spark.read.parquet(args.input)
@@ -155,6 +164,7 @@ JOBS: dict[str, tuple[Job, str]] = {
     "full": (_full, "fetches home registry cities min-r2 max-rmse candidates"),
     "ensure": (_ensure, "fetches home registry force candidates"),
     "forecast": (_forecast, "readings home output"),
+    "explain": (_explain, "home output"),
     "audit": (_audit, "input output"),
     "report": (_report, "home output"),
     "status": (_status, "home"),

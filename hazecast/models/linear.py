@@ -109,19 +109,22 @@ class LeastSquares:
         return self._model(np.linalg.solve(shrunk, self.products[:-1, -1]))
 
     def lasso(self, penalty: float = LASSO_PENALTY) -> LinearModel:
-        """Minimise ``lasso_objective`` by coordinate descent, until the duality gap has closed."""
+        """Minimise ``lasso_objective`` by coordinate descent.
+
+        It stops when the duality gap has closed, or when doubles can show no further progress.
+        """
         gram, target = self.products[:-1, :-1] / self.count, self.products[:-1, -1] / self.count
-        weights = np.zeros(len(self.features))
+        weights, objective = np.zeros(len(self.features)), np.inf
         for _ in range(_LASSO_MAX_SWEEPS):
             for j in np.flatnonzero(gram.diagonal() > 0):
                 pull = target[j] - gram[j] @ weights + gram[j, j] * weights[j]
                 weights[j] = np.sign(pull) * max(abs(pull) - penalty, 0.0) / gram[j, j]
-            objective = self.lasso_objective(weights, penalty)
+            before, objective = objective, self.lasso_objective(weights, penalty)
             # The residuals, scaled until they are dual feasible, bound the minimum from below.
             scale = penalty / max(np.abs(target - gram @ weights).max(), penalty)
             with_label = self.products[-1, -1] / self.count - target @ weights
             bound = scale * with_label - scale**2 * self._mean_squared_error(weights) / 2
-            if objective - bound <= _LASSO_TOLERANCE * objective:
+            if objective - bound <= _LASSO_TOLERANCE * objective or objective >= before:
                 return self._model(weights)
         raise ArithmeticError("The lasso did not converge.")
 

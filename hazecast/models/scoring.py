@@ -27,6 +27,16 @@ def model_inputs(history: DataFrame, model: Predictor) -> DataFrame:
     return carry_within_cities(history, features_of(model)).fillna(fallback_of(model))
 
 
+def latest_inputs(history: DataFrame, model: Predictor) -> DataFrame:
+    """The last row of each city's ``model_inputs``, by an aggregate instead of a full sort."""
+    last_given = (
+        F.expr(f"max_by(`{name}`, if(`{name}` IS NULL, NULL, time)) AS `{name}`")
+        for name in features_of(model)
+    )
+    latest = history.groupBy("city").agg(F.max("time").alias("time"), *last_given)
+    return latest.fillna(fallback_of(model))
+
+
 def score(rows: DataFrame, model: Predictor) -> DataFrame:
     """Add ``prediction`` and ``hazard_level``, judging each row alone."""
     return _score(rows, model, lambda gappy: gappy.fillna(fallback_of(model)))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.operators.distributions import long_values
+from hazecast.operators.distributions import cells, name_of_place
 from hazecast.operators.selection import top_rows
 from hazecast.session import materialize, small_frame
 
@@ -109,19 +109,21 @@ def target_correlations(
 
     A column whose values span less than ``least_range`` counts as constant.
     """
-    pairs = long_values(rows, features, [*keys, target], keep_nulls=True).selectExpr(
+    pairs = cells(rows, features, [*keys, target]).selectExpr(
         *keys,
-        "column_name AS feature",
+        "place",
         f"if({target} IS NULL, NULL, value) AS x",
         f"if(value IS NULL, NULL, {target}) AS y",
     )
     narrower = "least(max(x) - min(x), max(y) - min(y))"
     varies = f"{narrower} > 0 AND {narrower} >= {least_range}"
     coefficient = _coefficient("covar_pop(x, y)", "stddev_pop(x) * stddev_pop(y)")
-    correlations = pairs.groupBy(*keys, "feature").agg(
+    per_place = pairs.groupBy(*keys, "place").agg(
+        name_of_place(features).alias("feature"),
         F.count("x").alias("pair_count"),
         F.expr(f"if({varies}, {coefficient}, NULL) AS correlation"),
     )
+    correlations = per_place.drop("place")
     if keys:
         return correlations
     names = small_frame(rows.sparkSession, zip(features), "feature string")

@@ -6,9 +6,10 @@ Unlike Spark's ``percentile``, this never holds the values of a group in the mem
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.numbers import constant
 from hazecast.operators.series import Series
 from hazecast.operators.skew import HotGroups, salted_join
 from hazecast.session import materialize, small_frame
@@ -20,13 +21,17 @@ FENCE_RANGES = 1.5
 FENCE_SLACK = 1e-9
 
 
-def long_values(
-    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), keep_nulls: bool = False
-) -> DataFrame:
-    """One row ``keys, column_name, value`` for each cell of the numeric ``columns``."""
-    doubles = rows.selectExpr(*keys, *(f"double({name}) AS {name}" for name in columns))
-    cells = doubles.unpivot(list(keys), list(columns), "column_name", "value")
-    return cells if keep_nulls else cells.where("value IS NOT NULL")
+def cells(rows: DataFrame, columns: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+    """One row ``kept, place, value`` per cell of the numeric ``columns``.
+
+    Grouping by a column's place is about twice as fast as grouping by its name.
+    """
+    values = ", ".join(f"double(`{name}`)" for name in columns)
+    return rows.selectExpr(*kept, f"posexplode(array({values})) AS (place, value)")
+
+
+def name_of_place(columns: Sequence[str]) -> Column:
+    return constant(list(columns), "array<string>")[F.col("place")]
 
 
 class ValueCounts:
@@ -34,8 +39,10 @@ class ValueCounts:
 
     def __init__(self, rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()):
         self.groups = [*keys, "column_name"]
-        values = long_values(rows, columns, keys).groupBy(*self.groups, "value")
-        self.counts = materialize(values.agg(F.count("*").alias("frequency")))
+        values = cells(rows, columns, keys).dropna(subset="value").groupBy(*keys, "place", "value")
+        counts = values.agg(F.count("*").alias("frequency"))
+        named = counts.withColumn("column_name", name_of_place(columns))
+        self.counts = materialize(named.drop("place"))
         self.hot = HotGroups.measure(self.counts, self.groups)
 
     def summary(self) -> DataFrame:
@@ -125,10 +132,10 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
 def outliers(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The cells beyond their group's box-plot fences, with the row's other columns."""
     others = [name for name in rows.columns if name not in columns]
-    cells = long_values(rows, columns, others)
+    named = cells(rows, columns, others).withColumn("column_name", name_of_place(columns))
     values = ValueCounts(rows, columns, keys)
     hot = HotGroups.measure(values.counts, values.groups, "sum(frequency)")
-    fenced = salted_join(cells, values.fences(), hot, others)
+    fenced = salted_join(named, values.fences(), hot, others)
     beyond = fenced.where("value NOT BETWEEN low_fence AND high_fence")
     return beyond.select(*others, "column_name", "value", "low_fence", "high_fence")
 

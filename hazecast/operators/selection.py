@@ -12,15 +12,6 @@ def union_by_name(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
 
 
-def where_computed(rows: DataFrame, condition: str) -> DataFrame:
-    """Filter on columns that are costly to compute, after they have been computed.
-
-    Spark would push a plain filter below their projection, repeating their expressions for each
-    mention. It cannot do that with a generator that yields one row or none.
-    """
-    return rows.withColumn("_kept", F.expr(f"explode(if({condition}, array(1), NULL))")).drop("_kept")
-
-
 def first_wins(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:

@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.operators.skew import HotGroups
-from hazecast.session import materialize
+from hazecast.session import core_count, materialize
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+# Adaptive execution sizes tasks by bytes, and would leave cores idle on tables of this size.
+_MODEST_ROWS_PER_CORE = range(1_000, 100_000)
+
 
 @dataclass(frozen=True)
 class Trailing:
@@ -186,6 +189,9 @@ class Series:
         """
         hot = keys if isinstance(keys, HotGroups) else HotGroups.measure(rows, keys)
         ordinary, large = hot.separate(rows) if hot else (rows, None)
+        cores = core_count(rows.sparkSession)
+        if hot.keys and hot.total // cores in _MODEST_ROWS_PER_CORE:
+            ordinary = ordinary.repartition(cores, *hot.keys)
         sorting = ", ".join(f"{column} DESC" if descending else column for column in order)
         window = f"PARTITION BY {', '.join(hot.keys) or 'true'} ORDER BY {sorting}"
         if drop_copies:
@@ -198,6 +204,11 @@ class Series:
             parts.append(_Blocked.cut(large, hot, order, descending))
         return cls(tuple(rows.columns), tuple(parts))
 
+    @classmethod
+    def daily(cls, days: DataFrame, date: str) -> Series:
+        """A table with one row per ``date`` as a single series, which the calendar keeps short."""
+        return cls.of(days, HotGroups([]), [date])
+
     @property
     def rows(self) -> DataFrame:
         return reduce(DataFrame.union, (part.rows.select(*self.columns) for part in self.parts))

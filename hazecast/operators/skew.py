@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.session import materialize
+from hazecast.session import core_count, materialize
 
 SAFE_GROUP_SETTING = "spark.hazecast.safeGroupRows"
 DEFAULT_SAFE_GROUP_ROWS = 100_000
@@ -39,6 +39,7 @@ class HotGroups:
 
     keys: Sequence[str]
     groups: int = 0
+    total: int = 0
     sizes: DataFrame | None = None
     largest: int = 0
     piece_rows: int = 0
@@ -54,16 +55,16 @@ class HotGroups:
         safe = int(spark.conf.get(SAFE_GROUP_SETTING, str(DEFAULT_SAFE_GROUP_ROWS)))
         sizes = rows.groupBy(_group_hash(keys).alias("_group")).agg(F.expr(f"{size} AS _size"))
         [(groups, largest, total)] = sizes.selectExpr(
-            "count(*)", "max(_size)", "sum(_size)"
+            "count(*)", "nvl(max(_size), 0)", "nvl(sum(_size), 0)"
         ).collect()
-        share = (total or 0) // spark.sparkContext.defaultParallelism
+        share = total // core_count(spark)
         limit = min(max(safe, share), safe * ALWAYS_HOT_FACTOR)
-        if (largest or 0) <= limit:
-            return cls(keys, groups)
+        if largest <= limit:
+            return cls(keys, groups, total)
         hot = materialize(sizes.where(F.col("_size") > limit))
         if total // limit <= MAX_BROADCAST_IDS:
             hot = F.broadcast(hot)
-        return cls(keys, groups, hot, largest, piece_rows=max(safe // PIECES_PER_SAFE_GROUP, 1))
+        return cls(keys, groups, total, hot, largest, piece_rows=max(safe // PIECES_PER_SAFE_GROUP, 1))
 
     def __bool__(self) -> bool:
         return self.sizes is not None
@@ -75,7 +76,7 @@ class HotGroups:
     def with_pieces(self, rows: DataFrame) -> DataFrame:
         """Add ``_pieces``, the number of pieces to cut the row's group into."""
         pieces = F.coalesce(F.ceil(F.col("_size") / self.piece_rows), F.lit(1))
-        most = 4 * rows.sparkSession.sparkContext.defaultParallelism
+        most = 4 * core_count(rows.sparkSession)
         tagged = self._match(rows, "left")
         return tagged.withColumn("_pieces", F.least(pieces, F.lit(most))).drop("_size")
 

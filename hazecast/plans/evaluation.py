@@ -59,7 +59,7 @@ def daily_accuracy(
 ) -> DataFrame:
     """The model's accuracy on each date's hours, the gate's verdict, and the trend of its rmse."""
     scored = score_history(store, model).withColumn("scored_date", F.to_date("time"))
-    days = Series.of(accuracy(scored, ["scored_date"]), HotGroups([]), ["scored_date"])
+    days = Series.daily(accuracy(scored, ["scored_date"]), "scored_date")
     compared = days.trailing(baseline=oldest("rmse", TREND_RUNS), before=previous("scored_date"))
     rmse_trend = F.when(F.col("before").isNotNull(), trend("rmse", "baseline", "rmse"))
     return gate.judge(compared.rows).select(

@@ -18,9 +18,10 @@ from hazecast.functions.numbers import rounded
 from hazecast.functions.times import minute_text, time_literal
 from hazecast.models.base import Predictor
 from hazecast.models.scoring import score
+from hazecast.operators.barriers import where_computed
 from hazecast.operators.features import build_features
 from hazecast.operators.readings import newest_fetch_series
-from hazecast.operators.selection import top_rows, where_computed
+from hazecast.operators.selection import top_rows
 from hazecast.operators.series import Series
 from hazecast.operators.validation import DEFAULT_FORECAST_HOURS
 from hazecast.schemas import FEATURE_STORE, HOUR_KEY
@@ -110,8 +111,14 @@ def publish_documents(
     model_name: str,
     generated_at: datetime,
     hours: int = DEFAULT_FORECAST_HOURS,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Write one nested JSON document per city, and return the documents read back."""
+    """Write one nested JSON document per city, and return the documents read back.
+
+    A document starts at its fetch's first hour, which lies in the past, or else at ``as_of``.
+    """
+    if as_of:
+        newest = newest.where(F.col("time") >= time_literal(as_of))
     documents = hourly_lists(newest, hours).select(
         "city",
         *(value.alias(name) for name, value in current_values().items()),

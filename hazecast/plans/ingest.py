@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.operators.features import build_features
 from hazecast.operators.selection import union_by_name
 from hazecast.operators.series import Series
-from hazecast.operators.skew import HotGroups
 from hazecast.plans.deployment import Deployment
 from hazecast.schemas import ARRIVAL_ORDER, HOUR_KEY, INT, LONG, TEXT, declare
 from hazecast.session import concurrently, materialize, small_frame, spread
@@ -45,7 +44,7 @@ class IngestResult:
         return counts.asDict() | {"rows_added": added, "total_rows": total}
 
 
-def _city_tally() -> list:
+def _city_tally() -> list[Column]:
     return [
         F.count("*").alias("total_cities"),
         F.count_if("succeeded").alias("successful"),
@@ -168,6 +167,6 @@ def outcome_by_day(fetches: DataFrame, registry: DataFrame, stored: DataFrame) -
     first_day = F.expr("if(count(run_date) = count(*), min(run_date), NULL) AS run_date")
     hours = union_by_name([brought, stored.select(*HOUR_KEY)]).groupBy(*HOUR_KEY).agg(first_day)
     days = runs.join(hours.groupBy("run_date").count(), "run_date", "full")
-    grown = Series.of(days, HotGroups([]), ["run_date"]).totals(hours="coalesce(count, 0)").rows
+    grown = Series.daily(days, "run_date").totals(hours="coalesce(count, 0)").rows
     reported = grown.dropna(subset="run_date")
     return reported.select(*runs.columns, F.col("hours_so_far").alias("total_rows"))

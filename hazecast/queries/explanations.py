@@ -1,13 +1,11 @@
 """Why the models in service predict what they do."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hazecast.explain import kernel, shapley, surrogate
+from hazecast.explain import sampling, shapley, surrogate
 from hazecast.models.base import Predictor
-from hazecast.models.scoring import model_inputs
-from hazecast.operators.selection import latest_rows, union_by_name
-from hazecast.queries.inputs import FOREST, HOURLY, load_forest, load_linear
+from hazecast.models.scoring import latest_inputs, model_inputs
+from hazecast.queries.inputs import FOREST, load_forest, load_linear, load_models
 from hazecast.sources.tables import read_table
 
 
@@ -32,29 +30,23 @@ def shap_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_kernel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated Shapley values of each city's latest hour, asking the forest only to predict."""
     model = load_forest(spark, data_dir)
-    inputs = _stored_inputs(spark, data_dir, model)
-    background = kernel.background_rows(inputs, model.features)
-    explained = kernel.explain_by_sampling(latest_rows(inputs, ["city"], 1), model, background)
+    store = read_table(spark, data_dir, "feature_store")
+    background = sampling.stored_background(store, model)
+    explained = sampling.explain_by_sampling(latest_inputs(store, model), model, background)
     values = shapley.by_feature(explained, model.features, ["city", "time", "prediction"])
     return values.select("city", "feature", "time", "contribution", "base_value", "prediction")
 
 
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight features that matter most to each model over the whole feature table."""
-    rankings = []
-    for name, load in ((HOURLY, load_linear), (FOREST, load_forest)):
-        model = load(spark, data_dir)
-        explained = shapley.explain(_stored_inputs(spark, data_dir, model), model)
-        ranked = shapley.importance(explained, model.features).drop("row_count")
-        rankings.append(ranked.select(F.lit(name).alias("model_name"), "*"))
-    return union_by_name(rankings)
+    models = load_models(spark, data_dir)
+    return shapley.importance_by_model(_stored_inputs(spark, data_dir, models[FOREST]), models)
 
 
 def recent_city_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features that drove each city's latest 100 linear predictions."""
     model = load_linear(spark, data_dir)
-    recent = latest_rows(_stored_inputs(spark, data_dir, model), ["city"], 100)
-    return shapley.importance(shapley.explain(recent, model), model.features, 10, ["city"])
+    return shapley.recent_importance(read_table(spark, data_dir, "feature_store"), model)
 
 
 def lime_explain(spark: SparkSession, data_dir: str) -> DataFrame:

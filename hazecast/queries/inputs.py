@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from hazecast.errors import ModelUnavailable
+from hazecast.models.base import Regressor
 from hazecast.models.linear import LinearModel
 from hazecast.models.trees import TreeEnsemble
 from hazecast.sources.tables import read_table
@@ -32,3 +33,8 @@ def load_linear(spark: SparkSession, data_dir: str, name: str = HOURLY) -> Linea
 def load_forest(spark: SparkSession, data_dir: str) -> TreeEnsemble:
     with _loading(FOREST):
         return TreeEnsemble(read_table(spark, data_dir, "model_trees"))
+
+
+def load_models(spark: SparkSession, data_dir: str) -> dict[str, Regressor]:
+    """Both models of the feature table, by name."""
+    return {FOREST: load_forest(spark, data_dir), HOURLY: load_linear(spark, data_dir)}

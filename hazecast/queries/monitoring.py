@@ -2,19 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.models.base import Predictor
 from hazecast.operators.metrics import QualityGate
 from hazecast.plans import evaluation, monitoring
-from hazecast.queries.inputs import FOREST, HOURLY, load_forest, load_linear
+from hazecast.queries.inputs import load_linear, load_models
 from hazecast.session import fresh_folder
 from hazecast.sources.stored import RunHistory
 from hazecast.sources.tables import read_table, read_tables
 
 
-def _both_models(spark: SparkSession, data_dir: str) -> dict[str, Predictor]:
-    return {FOREST: load_forest(spark, data_dir), HOURLY: load_linear(spark, data_dir)}
-
-
 def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new run history after logging all reported runs in it."""
     history = RunHistory(spark, fresh_folder(spark, "runs"))
@@ -53,7 +48,7 @@ def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of the forest and of the linear model in each city, and which is better."""
-    models = _both_models(spark, data_dir)
+    models = load_models(spark, data_dir)
     return evaluation.compare_models(read_table(spark, data_dir, "feature_store"), models, ["city"])
 
 
@@ -65,7 +60,7 @@ def daily_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model stays in range and scores dirty air above clean air."""
-    models = _both_models(spark, data_dir)
+    models = load_models(spark, data_dir)
     return evaluation.acceptance(read_table(spark, data_dir, "feature_store"), models)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -34,6 +35,7 @@ ARRIVAL_ORDER = ("landed_at", "fetch_id")
 FETCH_ORDER = ("fetched_at", "fetch_id")
 RUN_ORDER = ("timestamp", "run_id")
 
+DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
 LONG = LongType()

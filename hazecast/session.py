@@ -22,6 +22,9 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs share much of their generated code, which the default cache of 100 soon forgets.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -66,9 +69,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
     """Enough tasks to use every core, while each gets between ``least`` and ``most`` rows."""
-    return max(1, min(spark.sparkContext.defaultParallelism, rows // least), -(-rows // most))
+    return max(1, min(core_count(spark), rows // least), -(-rows // most))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -76,9 +83,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     The count is explicit because adaptive execution would merge such small partitions again.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, core_count(rows.sparkSession)), *keys)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

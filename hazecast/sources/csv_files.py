@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions import csv_text
 from hazecast.functions.cells import to_integer, to_number, to_time
+from hazecast.operators.barriers import computed
 from hazecast.schemas import DOUBLE, FEATURE_STORE, HOUR_KEY, INT, TEXT, TIME
-from hazecast.session import spread
+from hazecast.session import core_count, spread
 
 _CELL_READERS = {TEXT: str, TIME: to_time, DOUBLE: to_number, INT: to_integer}
 
@@ -50,15 +51,13 @@ def feature_records(files: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (record_no, record)")
         .where("record_no > 0")
     )
+    if files.rdd.getNumPartitions() < core_count(files.sparkSession):
+        records = spread(records, "file_id", "record_no")
     origin = ("file_id", "written_at", "record_no", "record")
-    texts = (
-        spread(records, "file_id", "record_no")
-        .selectExpr("*", f"{csv_text.cells('record')} AS cells")
-        .selectExpr(
-            *origin,
-            "size(cells) = width AS complete",
-            *(f"get(cells, places[{place}]) AS {name}_text" for place, name in enumerate(names)),
-        )
+    texts = records.selectExpr("*", f"{csv_text.cells('record')} AS cells").selectExpr(
+        *origin,
+        "size(cells) = width AS complete",
+        *(f"get(cells, places[{place}]) AS {name}_text" for place, name in enumerate(names)),
     )
     values = (f"{_CELL_READERS[f.dataType](f'{f.name}_text')} AS {f.name}" for f in FEATURE_STORE)
     unreadable = " OR ".join(
@@ -68,10 +67,8 @@ def feature_records(files: DataFrame) -> DataFrame:
         "CASE WHEN NOT complete THEN 'cell_count' WHEN coalesce(city, '') = '' THEN 'no_city'"
         f" WHEN time IS NULL THEN 'bad_time' WHEN {unreadable} THEN 'bad_number' END"
     )
-    # A filter cannot pass a generator. Pushed down, it would split each record once per column.
-    return texts.selectExpr("*", *values).selectExpr(
-        *origin, *names, f"explode(array({problem})) AS problem"
-    )
+    typed = texts.selectExpr("*", *values)
+    return computed(typed.selectExpr(*origin, *names, f"{problem} AS problem"))
 
 
 def uploaded_cities(uploads: DataFrame) -> DataFrame:

@@ -6,24 +6,32 @@ writer at a time and can be read by any Parquet reader.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from hazecast.errors import JobRefused
 from hazecast.functions.numbers import nan_to_null, rounded
 from hazecast.operators.selection import first_wins, last_wins
-from hazecast.schemas import FEATURE_STORE, HOUR_KEY, METRICS, RUN_ORDER, TRAINING_RUNS
+from hazecast.schemas import DATE, FEATURE_STORE, HOUR_KEY, METRICS, RUN_ORDER, TRAINING_RUNS
 from hazecast.session import materialize, small_frame
 from hazecast.sources.files import Folder
 from hazecast.sources.tables import read_parquet
 
 
+def _date_list(dates: Iterable[date]) -> str:
+    return f"({', '.join(f'DATE {day.isoformat()!r}' for day in dates) or 'NULL'})"
+
+
 class StoredTable:
-    """An append-only table, partitioned by the date of ``dated_by`` if that is given."""
+    """An append-only table, laid out by the date of ``dated_by`` if that is given.
+
+    It then has a folder per month, whose files are clustered by date. Readers skip other months
+    by name and other dates by Parquet's statistics, and a long history needs few folders.
+    """
 
     def __init__(
         self,
@@ -40,13 +48,14 @@ class StoredTable:
         self.dated_by = dated_by
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
-        """All rows, or only the partitions of ``dates``. An absent table reads as empty."""
+        """All rows, or only those of ``dates``. An absent table reads as empty."""
         if not self.folder.count("[^_.]*"):
             return small_frame(self.spark, [], self.schema)
-        with_date = StructType(list(self.schema)).add("date", DateType())
-        rows = self.spark.read.schema(with_date).parquet(self.folder.path)
+        dated = StructType(list(self.schema)).add("date", DATE).add("period", DATE)
+        rows = self.spark.read.schema(dated).parquet(self.folder.path)
         if dates is not None:
-            rows = rows.where(F.col("date").isin(list(dates)))
+            months = {day.replace(day=1) for day in dates}
+            rows = rows.where(f"period IN {_date_list(months)} AND date IN {_date_list(dates)}")
         return nan_to_null(rows, self.schema.names)
 
     def has_write(self, write_id: str) -> bool:
@@ -60,7 +69,8 @@ class StoredTable:
         if self.dated_by:
             # Rebalancing gives a small date one file and splits a large one over many tasks.
             dated = rows.withColumn("date", F.to_date(self.dated_by)).hint("rebalance", "date")
-            writer = dated.write.partitionBy("date")
+            monthly = dated.withColumn("period", F.trunc("date", "month"))
+            writer = monthly.sortWithinPartitions("period", "date").write.partitionBy("period")
         else:
             writer = rows.write
         pending = self.folder.pending()
@@ -81,7 +91,7 @@ class StoredTable:
         return read_parquet(self.spark, self.append(rows), self.schema)
 
     def dates_in(self, rows: DataFrame) -> list[date] | None:
-        """The partitions that ``rows`` belong to, or None for a table without partitions."""
+        """The dates that ``rows`` belong to, or None for a table that is not dated."""
         if not self.dated_by:
             return None
         return [day for (day,) in rows.select(F.to_date(self.dated_by)).distinct().collect()]

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.functions.levels import hazard_level
 from hazecast.models.base import Predictor
-from hazecast.operators.selection import last_wins, where_computed
+from hazecast.operators.barriers import where_computed
+from hazecast.operators.selection import last_wins
 from hazecast.plans.deployment import Deployment
 from hazecast.plans.forecasts import first_alerts, forecast_summary, score_series
 from hazecast.plans.ingest import store_fetches

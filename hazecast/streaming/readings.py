@@ -8,11 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
 
 from hazecast.operators.profiles import exceedance_counts
 from hazecast.operators.selection import last_wins
-from hazecast.schemas import ARRIVAL_ORDER, DOUBLE, HOUR_KEY, LONG, READINGS, TEXT, declare
+from hazecast.schemas import ARRIVAL_ORDER, DATE, DOUBLE, HOUR_KEY, LONG, READINGS, TEXT, declare
 from hazecast.session import materialize
 from hazecast.sources.stored import StoredTable
 from hazecast.streaming.runner import Landing
@@ -23,7 +22,7 @@ LATE_DAYS = 7
 DAILY_KEY = ["city", "reading_date"]
 DAILY_TOTALS = declare(
     city=TEXT,
-    reading_date=DateType(),
+    reading_date=DATE,
     hours=LONG,
     known_hours=LONG,
     hazard_hours=LONG,

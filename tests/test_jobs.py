@@ -83,6 +83,8 @@ def test_the_command_line_runs_a_deployment(spark, sample_dir, tmp_path, capsys)
     assert run(f"report --output {tmp_path}/report")["row_count"] == outcome["total_rows"] + 1
     sizes = {"column_statistics": 18, "hourly_means": 24, "target_histogram": 30, "top_correlations": 81}
     assert {name: len(pd.read_parquet(tmp_path / "report" / name)) for name in sizes} == sizes
+    run(f"explain --output {tmp_path}/why")
+    assert set(pd.read_parquet(tmp_path / "why")["rank"]) == set(range(1, 11))
     published = run(f"forecast --readings {sample_dir}/readings.parquet --output {tmp_path}/out")
     lines = [line for path in tmp_path.glob("out/*.json") for line in path.read_text().splitlines()]
     assert len(lines) == published["documents"]
