@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from hazecast.functions.times import calendar_parts
-from hazecast.operators.series import Series, history, mean, mean_step, previous
+from hazecast.functions.trailing import history, mean, mean_step, previous
+from hazecast.operators.series import Series
 from hazecast.schemas import AIR_MEASURES, HOUR_KEY, MEASURES, TARGET, TRENDS, WEATHER_MEASURES
 
 # The measures that stand in for the target, best first.

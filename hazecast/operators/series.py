@@ -9,14 +9,16 @@ from a table with one summary row per block.
 from __future__ import annotations
 
 import math
+from collections import ChainMap
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.trailing import Trailing
 from hazecast.operators.skew import HotGroups
 from hazecast.session import core_count, materialize
 
@@ -28,40 +30,6 @@ _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _MODEST_ROWS_PER_CORE = range(1_000, 100_000)
 
 
-@dataclass(frozen=True)
-class Trailing:
-    """A window expression that looks back at most ``reach`` rows; ``{w}`` stands for the window."""
-
-    reach: int
-    template: str
-
-
-def mean(column: str, rows: int) -> Trailing:
-    """The mean of the given values in the last ``rows`` rows, this one included."""
-    return Trailing(rows - 1, f"avg({column}) OVER ({{w}} ROWS {rows - 1} PRECEDING)")
-
-
-def mean_step(column: str, rows: int) -> Trailing:
-    """The mean of the last ``rows`` differences between neighbours that both have a value."""
-    return Trailing(rows, mean(f"{column} - {previous(column).template}", rows).template)
-
-
-def previous(column: str) -> Trailing:
-    """The value in the row before."""
-    return Trailing(1, f"lag({column}) OVER ({{w}})")
-
-
-def oldest(column: str, rows: int) -> Trailing:
-    """The value in the first of the last ``rows`` rows, this one included."""
-    return Trailing(rows - 1, f"first_value({column}) OVER ({{w}} ROWS {rows - 1} PRECEDING)")
-
-
-def history(column: str, rows: int) -> Trailing:
-    """The given values in the ``rows`` rows before this one, oldest first."""
-    frame = f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING"
-    return Trailing(rows, f"collect_list({column}) OVER ({{w}} {frame})")
-
-
 def _with_sql(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
@@ -80,7 +48,12 @@ class _Whole:
         return self.derive({"_at": f"row_number() OVER ({self.window})"})
 
     def trailing(self, columns: Mapping[str, Trailing]) -> _Whole:
-        return self.derive({n: c.template.format(w=self.window) for n, c in columns.items()})
+        levels = zip_longest(*(column.stages for column in columns.values()), fillvalue={})
+        stages = [ChainMap(*level) for level in levels]
+        part = self
+        for stage in (*stages, {name: column.sql for name, column in columns.items()}):
+            part = part.derive({name: sql.format(w=self.window) for name, sql in stage.items()})
+        return part
 
     def neighbours(self, columns: Sequence[str], everywhere: Collection[str]) -> _Whole:
         """Add each column's nearest value up to the row as ``_before_*``, and past it as ``_after_*``.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hazecast.errors import JobRefused
 from hazecast.functions.levels import hazard_level, prediction_band
+from hazecast.functions.trailing import oldest, previous
 from hazecast.models.base import Predictor
 from hazecast.models.preparation import carry_within_cities
 from hazecast.models.scoring import score, score_history
@@ -15,7 +16,7 @@ from hazecast.operators.metrics import TREND_RUNS, QualityGate, accuracy, error_
 from hazecast.operators.quality import VALID_RANGES
 from hazecast.operators.readings import fetch_series
 from hazecast.operators.selection import last_wins, union_by_name
-from hazecast.operators.series import Series, oldest, previous
+from hazecast.operators.series import Series
 from hazecast.operators.skew import HotGroups, salted_join
 from hazecast.plans.forecasts import score_series
 from hazecast.schemas import FETCH_ORDER, HOUR_KEY, METRICS, TARGET

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.times import minute_text
+from hazecast.functions.trailing import oldest, previous
 from hazecast.operators.metrics import TREND_RUNS, QualityGate, trend
 from hazecast.operators.selection import last_wins, top_rows
-from hazecast.operators.series import Series, oldest, previous
+from hazecast.operators.series import Series
 from hazecast.schemas import METRICS, RUN_ORDER, TRAINING_RUNS
 from hazecast.sources import exports
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.operators import series as ordered
+from hazecast.functions import trailing
 from hazecast.operators.asof import join_as_of
 from hazecast.operators.series import Series
 from hazecast.operators.skew import SAFE_GROUP_SETTING, HotGroups, salted_join
@@ -28,7 +28,7 @@ def gappy_series() -> pd.DataFrame:
 def expected_steps(table: pd.DataFrame) -> pd.DataFrame:
     table = table.sort_values("time").reset_index(drop=True)
     return table.assign(
-        mean=table["dense"].rolling(24, min_periods=1).mean(),
+        mean=table["dense"].rolling(20, min_periods=1).mean(),
         step=table["dense"].diff().rolling(6, min_periods=1).mean().ffill().bfill(),
         before=table["dense"].shift(),
         line=table["sparse"].interpolate(limit_direction="both"),
@@ -49,9 +49,9 @@ def test_steps_match_pandas(spark, splitting_spark, block_rows):
         Series.of(rows.union(rows), replace(hot, largest=0, piece_rows=block_rows), drop_copies=True)
         .derive(line="sparse", held="sparse")
         .trailing(
-            mean=ordered.mean("dense", 24),
-            step=ordered.mean_step("dense", 6),
-            before=ordered.previous("dense"),
+            mean=trailing.mean("dense", 20),
+            step=trailing.mean_step("dense", 6),
+            before=trailing.previous("dense"),
         )
         .fill(interpolate=["line"], carry=["sparse", "step"], forward=["held"])
         .totals(n="time")
