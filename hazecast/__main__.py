@@ -34,8 +34,8 @@ OPTIONS = {
     "cities": {"nargs": "+", "help": "only these cities"},
     "city": {"help": "only this city"},
     "days": {"type": int, "default": ingest.BACKFILL_DAYS, "help": "number of past days"},
-    "min-r2": {"type": float, "default": QualityGate.min_r2, "help": "limit of the quality gate"},
-    "max-rmse": {"type": float, "default": QualityGate.max_rmse, "help": "limit of the quality gate"},
+    "min-r2": {"type": float, "default": QualityGate.min_r2, "help": "lowest r2 to pass"},
+    "max-rmse": {"type": float, "default": QualityGate.max_rmse, "help": "highest rmse to pass"},
     "candidates": {
         "nargs": "+",
         "choices": list(training.CANDIDATES_WITH_NETWORK),
@@ -86,14 +86,16 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Ingest fetches as they land, resuming where the last run stopped."""
-    landing, deployment = Landing(args.fetches, interval=args.interval), Deployment(spark, args.home)
+    deployment = Deployment(spark, args.home)
+    landing = Landing(args.fetches, interval=args.interval)
     start_ingest(landing, _registry(spark, args), deployment).awaitTermination()
     return {"total_rows": deployment.store.read().count()}
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Add the new hours of CSV feature files to the store."""
-    files, deployment = csv_files.scan_feature_files(spark, args.input), Deployment(spark, args.home)
+    deployment = Deployment(spark, args.home)
+    files = csv_files.scan_feature_files(spark, args.input)
     added = ingest.append_files(files, deployment.store, f"{deployment.home}/rejected_records")
     return {"rows_added": added.count()}
 

@@ -100,7 +100,8 @@ class Lstm:
             for t in reversed(range(len(steps))):
                 d_hidden, shown = d_hidden + from_above[t], np.tanh(cell[t + 1])
                 d_cell = d_cell + d_hidden * (show[t] - hidden[t + 1] * shown)
-                d_write[t], d_keep[t], d_show[t] = d_cell * news[t], d_cell * cell[t], d_hidden * shown
+                d_write[t], d_keep[t] = d_cell * news[t], d_cell * cell[t]
+                d_show[t] = d_hidden * shown
                 d_gates[t, : 3 * units] *= gates[t, : 3 * units] * (1 - gates[t, : 3 * units])
                 d_news[t] = d_cell * write[t] * (1 - news[t] ** 2)
                 d_hidden, d_cell = recurrent @ d_gates[t], d_cell * keep[t]

@@ -118,7 +118,8 @@ class Scaler:
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler:
         """A constant column gets a deviation of 1, and so becomes exactly 0."""
         figures = (
-            f"if(min({c}) < max({c}), array(avg({c}), stddev_pop({c})), array(nvl(min({c}), 0D), 1))"
+            f"if(min({c}) < max({c}), array(avg({c}), stddev_pop({c})),"
+            f" array(coalesce(min({c}), 0D), 1))"
             for c in columns
         )
         means, deviations = zip(*rows.selectExpr(*figures).collect()[0])

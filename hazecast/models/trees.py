@@ -36,7 +36,8 @@ class FlatTrees(NamedTuple):
         total = np.zeros(len(matrix))
         for node in self.roots:
             for _ in range(self.depth):
-                goes_right = cells.take(starts + self.feature.take(node)) > self.threshold.take(node)
+                tested = cells.take(starts + self.feature.take(node))
+                goes_right = tested > self.threshold.take(node)
                 node = self.children.take(2 * node + goes_right)
             total += self.value.take(node)
         return total / len(self.roots)
@@ -91,5 +92,7 @@ def _flatten(nodes: pd.DataFrame, features: tuple[str, ...]) -> FlatTrees:
     depth, level = 0, roots
     while len(level := children[level[~is_leaf[level]]].ravel()):
         depth += 1
-    threshold, value, cover = (nodes[c].to_numpy(float) for c in ("threshold", "node_value", "cover"))
+    threshold, value, cover = (
+        nodes[name].to_numpy(float) for name in ("threshold", "node_value", "cover")
+    )
     return FlatTrees(roots, feature, threshold, children, value, cover, depth)

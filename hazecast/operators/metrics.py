@@ -19,7 +19,8 @@ def error_sizes(predicted: str, actual: str) -> list[Column]:
     """Aggregates for ``rmse`` and ``mae``. Rounding never puts the first below the second."""
     error = f"({predicted} - {actual})"
     mae = f"avg(abs({error}))"
-    return [F.expr(f"greatest(sqrt(avg({error} * {error})), {mae}) AS rmse"), F.expr(f"{mae} AS mae")]
+    rmse = f"greatest(sqrt(avg({error} * {error})), {mae})"
+    return [F.expr(rmse).alias("rmse"), F.expr(mae).alias("mae")]
 
 
 def accuracy(scored: DataFrame, keys: Sequence[str] = (), label: str = TARGET) -> DataFrame:

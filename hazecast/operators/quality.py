@@ -5,7 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.cells import MISSING_SPELLINGS, TRUE_NULL, base_form, missing_form, to_number
+from hazecast.functions.cells import (
+    MISSING_SPELLINGS,
+    TRUE_NULL,
+    base_form,
+    missing_form,
+    to_number,
+)
 from hazecast.operators.correlation import target_correlations
 from hazecast.schemas import HOUR_KEY, TARGET
 

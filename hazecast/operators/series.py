@@ -56,7 +56,7 @@ class _Whole:
         return part
 
     def neighbours(self, columns: Sequence[str], everywhere: Collection[str]) -> _Whole:
-        """Add each column's nearest value up to the row as ``_before_*``, and past it as ``_after_*``.
+        """Add each column's nearest value up to the row as ``_before_*``, past it as ``_after_*``.
 
         The latter is right for the columns in ``everywhere``, and for others only in rows without
         a value before them. There it is the first value of all, which is much cheaper to find.
@@ -85,7 +85,9 @@ class _Blocked(_Whole):
     _ACROSS = "PARTITION BY _series ORDER BY _block"
 
     @classmethod
-    def cut(cls, rows: DataFrame, hot: HotGroups, order: Sequence[str], descending: bool) -> _Blocked:
+    def cut(
+        cls, rows: DataFrame, hot: HotGroups, order: Sequence[str], descending: bool
+    ) -> _Blocked:
         sorting = [*hot.keys, *map(F.desc if descending else F.asc, order)]
         ranged = rows.repartitionByRange(*sorting).sortWithinPartitions(*sorting)
         ranged = materialize(ranged.withColumn("_at", F.monotonically_increasing_id()))
@@ -135,7 +137,9 @@ class _Blocked(_Whole):
         """Join ``part`` to ``columns``, which are computed from one aggregated row per block."""
         block = ["_series", "_block"]
         summary = self.rows.groupBy(block).agg(*(F.expr(s).alias(n) for n, s in columns.items()))
-        return replace(part, rows=part.rows.drop(*columns).join(summary.hint("shuffle_hash"), block))
+        # A hash join keeps the rows in the order that the next window needs.
+        joined = part.rows.drop(*columns).join(summary.hint("shuffle_hash"), block)
+        return replace(part, rows=joined)
 
 
 @dataclass(frozen=True)

@@ -64,7 +64,7 @@ class HotGroups:
         hot = materialize(sizes.where(F.col("_size") > limit))
         if total // limit <= MAX_BROADCAST_IDS:
             hot = F.broadcast(hot)
-        return cls(keys, groups, total, hot, largest, piece_rows=max(safe // PIECES_PER_SAFE_GROUP, 1))
+        return cls(keys, groups, total, hot, largest, max(safe // PIECES_PER_SAFE_GROUP, 1))
 
     def __bool__(self) -> bool:
         return self.sizes is not None

@@ -25,6 +25,7 @@ from hazecast.operators.selection import top_rows
 from hazecast.operators.series import Series
 from hazecast.operators.validation import DEFAULT_FORECAST_HOURS
 from hazecast.schemas import FEATURE_STORE, HOUR_KEY
+from hazecast.session import materialize
 from hazecast.sources import exports
 
 ALERTS_PER_FORECAST = 5
@@ -132,6 +133,7 @@ def publish_documents(
 
 def export_predictions(newest: DataFrame, path: str) -> DataFrame:
     """Write features and predictions as CSV, city by city in time order, and read them back."""
-    table = newest.select(*FEATURE_STORE.names, "prediction", "hazard_level")
+    # The sort samples its input first, which would otherwise score everything twice.
+    table = materialize(newest.select(*FEATURE_STORE.names, "prediction", "hazard_level"))
     exports.write_csv(table, path, HOUR_KEY)
     return exports.read_csv(newest.sparkSession, path, table.schema, required_text=["city"])

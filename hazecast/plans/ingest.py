@@ -162,7 +162,8 @@ def outcome_by_day(fetches: DataFrame, registry: DataFrame, stored: DataFrame) -
         .groupBy("run_date")
         .agg(*_city_tally(), failed.alias("failed_cities"))
     )
-    brought = classified.where("succeeded").select("run_date", "city", F.explode("times").alias("time"))
+    succeeded = classified.where("succeeded")
+    brought = succeeded.select("run_date", "city", F.explode("times").alias("time"))
     # Hours that were stored before get no date, which sorts ahead of every run.
     first_day = F.expr("if(count(run_date) = count(*), min(run_date), NULL) AS run_date")
     hours = union_by_name([brought, stored.select(*HOUR_KEY)]).groupBy(*HOUR_KEY).agg(first_day)

@@ -42,7 +42,7 @@ def metric_trends(runs: DataFrame, span: int = TREND_RUNS) -> DataFrame:
 def history_report(
     runs: DataFrame, gate: QualityGate = QualityGate(), span: int = TREND_RUNS
 ) -> DataFrame:
-    """A summary of each deployment's runs, its recent trends and the verdict on its latest model."""
+    """Each deployment's runs in summary, its recent trends and the verdict on its latest model."""
     per_model = runs.groupBy("deployment_id", "model_name").agg(
         F.count("*").alias("runs"),
         F.min("timestamp").alias("first_run"),
@@ -70,7 +70,8 @@ def history_report(
         F.when(F.col("has_past"), trend(m, f"{m}_baseline", m)).alias(f"{m}_trend")
         for m in ("rmse", "r2")
     )
-    lately = gate.judge(ends).select("deployment_id", *trends, F.col("passed").alias("latest_passed"))
+    verdict = F.col("passed").alias("latest_passed")
+    lately = gate.judge(ends).select("deployment_id", *trends, verdict)
     return overall.join(lately, "deployment_id")
 
 

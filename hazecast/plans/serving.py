@@ -72,7 +72,7 @@ class ForecastService:
             "string(NULL) AS error",
         )
         entry = F.struct(
-            (F.col("place") + 1).alias("position"), "city", "error", *current_values(), "predictions"
+            F.expr("place + 1 AS position"), "city", "error", *current_values(), "predictions"
         )
         responses = (
             self._with_predictions(asks, ["request_id", "place"])
@@ -104,7 +104,8 @@ class ForecastService:
         """For each distinct city of each file, the prediction for the end of its fetch's day."""
         routed = self._route(uploaded_cities(uploads), "uploaded_at")
         same_day = self.readings.where(F.to_date("time") <= F.to_date("fetched_at"))
-        last_hours = forecast_summary(self._score(same_day, routed)).select("fetch_id", "current_aqi")
+        summaries = forecast_summary(self._score(same_day, routed))
+        last_hours = summaries.select("fetch_id", "current_aqi")
         answers = self._attach(routed, last_hours, ["upload_id"])
         no_hours = F.when(F.col("current_aqi").isNull(), "no_data")
         return answers.select(
@@ -126,7 +127,8 @@ class ForecastService:
     def _route(self, asks: DataFrame, asked_at: str) -> DataFrame:
         """Give each ask either the fetch that answers it or its first ``error``."""
         looked_up = look_up_cities(asks, self.registry).drop("latitude", "longitude")
-        matched = join_as_of(looked_up, fetch_catalog(self.readings), ["city"], asked_at, FETCH_ORDER)
+        fetches = fetch_catalog(self.readings)
+        matched = join_as_of(looked_up, fetches, ["city"], asked_at, FETCH_ORDER)
         failure = F.when(~F.col("supported"), "unsupported_city")
         failure = failure.when(F.col("fetch_id").isNull(), "no_data")
         judged = matched.withColumn("error", F.coalesce("error", failure))

@@ -14,7 +14,8 @@ FROM {long_form(MODEL_INPUTS, FEATURES)} JOIN terms ON term = column_name
 RECENT_CITY_IMPORTANCE = f"""
 SELECT *, row_number() OVER (PARTITION BY city ORDER BY round(importance, 9) DESC, feature) AS rank
 FROM (SELECT city, feature, avg(abs(contribution)) AS importance, count(*) AS row_count
-    FROM (FROM ({SHAP_LINEAR}) QUALIFY dense_rank() OVER (PARTITION BY city ORDER BY time DESC) <= 100)
+    FROM (FROM ({SHAP_LINEAR})
+        QUALIFY dense_rank() OVER (PARTITION BY city ORDER BY time DESC) <= 100)
     GROUP BY city, feature)
 QUALIFY rank <= 10
 """

@@ -49,7 +49,8 @@ SELECT city, time, fetch_id, row_number() OVER (PARTITION BY city ORDER BY time
 FROM {NEWEST_READINGS} QUALIFY recency <= 48
 """
 
-_LAGS = each("coalesce(lag(target_aqi, @) OVER w, first(target_aqi) OVER w)", map(str, range(24, 0, -1)))
+_LAG = "coalesce(lag(target_aqi, @) OVER w, first(target_aqi) OVER w)"
+_LAGS = each(_LAG, map(str, range(24, 0, -1)))
 
 SEQUENCE_WINDOWS = f"""
 SELECT city, time, [{_LAGS}] AS history, target_aqi, row_number() OVER w <= 24 AS padded

@@ -55,7 +55,8 @@ def ingest_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a backfill of two days adds to the feature table."""
     deployment = deployment_with_store(spark, data_dir)
-    return ingest.backfill(*read_tables(spark, data_dir, "feed_fetches", "cities"), deployment).added
+    fetches, registry = read_tables(spark, data_dir, "feed_fetches", "cities")
+    return ingest.backfill(fetches, registry, deployment).added
 
 
 def ingest_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:

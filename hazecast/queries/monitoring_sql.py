@@ -19,7 +19,8 @@ SELECT * REPLACE ({each("coalesce(round_even(@ * 1e4, 0) / 1e4, 0) AS @", METRIC
 
 EXPORT_RUN_HISTORY_CSV = f"""
 SELECT * EXCLUDE (timestamp), strftime(timestamp, '%Y-%m-%d %H:%M') AS training_time,
-    row_number() OVER (PARTITION BY deployment_id ORDER BY timestamp DESC, run_id DESC) AS "position"
+    row_number() OVER (
+        PARTITION BY deployment_id ORDER BY timestamp DESC, run_id DESC) AS "position"
 FROM {RUNS}
 """
 
@@ -36,7 +37,7 @@ FROM (SELECT *, column_name AS metric, row_number() OVER w AS n,
 """
 
 _LATEST_RUNS = f"""(FROM {RUNS}
-    QUALIFY row_number() OVER (PARTITION BY deployment_id ORDER BY timestamp DESC, run_id DESC) = 1)"""
+    QUALIFY rank() OVER (PARTITION BY deployment_id ORDER BY timestamp DESC, run_id DESC) = 1)"""
 
 MODEL_MONITORING_REPORT = f"""
 FROM (SELECT deployment_id, count(*) AS total_runs, min(timestamp) AS first_run,
@@ -62,7 +63,8 @@ FROM {_LATEST_RUNS}
 
 _ACCURACY = """count(*) AS row_count, sqrt(avg(pow(prediction - target_aqi, 2))) AS rmse,
     avg(abs(prediction - target_aqi)) AS mae,
-    if(count(DISTINCT target_aqi) = 1, (mae = 0)::double, 1 - rmse * rmse / var_pop(target_aqi)) AS r2"""
+    if(count(DISTINCT target_aqi) = 1, (mae = 0)::double,
+        1 - rmse * rmse / var_pop(target_aqi)) AS r2"""
 
 
 def _both_models(inputs: str) -> str:
@@ -79,7 +81,8 @@ def _polluted(fine: int, coarse: int, us_index: int, european_index: int) -> str
 
 REGRESSION_METRICS = f"""
 SELECT *, row_number() OVER (PARTITION BY city ORDER BY rmse, model_name) = 1 AS is_best
-FROM (SELECT city, model_name, {_ACCURACY} FROM {_both_models(MODEL_INPUTS)} GROUP BY city, model_name)
+FROM (SELECT city, model_name, {_ACCURACY}
+    FROM {_both_models(MODEL_INPUTS)} GROUP BY city, model_name)
 """
 
 DAILY_MODEL_ACCURACY = f"""

@@ -60,7 +60,8 @@ FROM {STORE} GROUP BY ALL
 """
 
 WEEKDAY_PROFILE = """
-SELECT city, dayname(time) AS day_name, dayofweek, count(*) AS row_count, avg(target_aqi) AS mean_aqi
+SELECT city, dayname(time) AS day_name, dayofweek, count(*) AS row_count,
+    avg(target_aqi) AS mean_aqi
 FROM feature_store GROUP BY ALL
 """
 

@@ -39,7 +39,8 @@ WITH records AS {csv_records("request_uploads", "regexp_replace(content, '^' ||
 judged AS (
     SELECT u.upload_id, list_position(cells, 'city') AS place,
         CASE WHEN NOT coalesce(u.file_name LIKE '%.csv', false) THEN 'not_csv'
-            WHEN cells IS NULL THEN 'empty_file' WHEN place IS NULL THEN 'no_city_column' END AS error
+            WHEN cells IS NULL THEN 'empty_file'
+            WHEN place IS NULL THEN 'no_city_column' END AS error
     FROM request_uploads AS u LEFT JOIN (FROM records WHERE record_no = 0) USING (upload_id))
 SELECT upload_id, 0 AS "position", NULL AS city, error FROM judged WHERE error IS NOT NULL
 UNION ALL
@@ -56,7 +57,8 @@ SELECT *, len(missing_fields) + len(out_of_range_fields) = 0 AS valid FROM (
         lambda name: name IS NOT NULL) AS missing_fields,
     list_filter([if(pm2_5 < 0, 'pm2_5', NULL), if(pm10 < 0, 'pm10', NULL),
         if(relative_humidity_2m NOT BETWEEN 0 AND 100, 'relative_humidity_2m', NULL),
-        if(wind_speed_10m < 0, 'wind_speed_10m', NULL), if("hour" NOT BETWEEN 0 AND 23, 'hour', NULL),
+        if(wind_speed_10m < 0, 'wind_speed_10m', NULL),
+        if("hour" NOT BETWEEN 0 AND 23, 'hour', NULL),
         if(day_of_week NOT BETWEEN 0 AND 6, 'day_of_week', NULL)],
         lambda name: name IS NOT NULL) AS out_of_range_fields
     FROM {OBSERVATIONS})
@@ -84,7 +86,8 @@ def _routed(asks: str) -> str:
         SELECT *, CASE WHEN fault IS NOT NULL THEN fault
             WHEN city IS NULL OR city NOT IN (SELECT city FROM cities) THEN 'unsupported_city'
             WHEN newest IS NULL THEN 'no_data' END AS error
-        FROM (SELECT *, (SELECT fetch_id FROM (SELECT DISTINCT fetch_id, city, fetched_at FROM readings)
+        FROM (SELECT *, (SELECT fetch_id
+                FROM (SELECT DISTINCT fetch_id, city, fetched_at FROM readings)
                 WHERE city = ask.city AND fetched_at <= ask.asked_at
                 ORDER BY fetched_at DESC, fetch_id DESC LIMIT 1) AS newest
             FROM ({asks}) AS ask)))"""
@@ -94,7 +97,8 @@ _NUMBERED_HOURS = f"""(SELECT fetch_id AS answering, time, prediction,
     row_number() OVER (PARTITION BY fetch_id ORDER BY time) AS n FROM {SCORED_FETCHES})"""
 _SINGLE_ASKS = f"""SELECT request_id, city, requested_at AS asked_at, effective_hours,
     if(valid, NULL, 'invalid_request') AS fault FROM {_CHECKED_REQUESTS} WHERE kind = 'single'"""
-_BATCH_ASKS = f"""SELECT request_id, unnest(cities) AS city, requested_at AS asked_at, effective_hours,
+_BATCH_ASKS = f"""SELECT request_id, requested_at AS asked_at, effective_hours,
+    unnest(cities) AS city,
     unnest(range(len(cities))) + 1 AS "position", NULL::text AS fault
     FROM {_CHECKED_REQUESTS} WHERE kind = 'batch' AND valid"""
 _UPLOAD_ASKS = f"""SELECT upload_id, "position", city, uploaded_at AS asked_at, error AS fault

@@ -126,7 +126,8 @@ def payload_status(feed: str) -> str:
     """The distinct fetches with the ``status`` of one feed's payload, its JSON and its times."""
     sound_list = """(coalesce(json_type(body, '$.hourly.@'), 'NULL') = 'NULL'
         OR json_array_length(body, '$.hourly.@') = len(times)
-        AND list_has_all(['DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'], json_type(body, '$.hourly.@[*]')))"""
+        AND json_type(body, '$.hourly.@[*]').list_filter(
+            lambda kind: kind NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')) = [])"""
     shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?"
     return f"""(SELECT *, CASE WHEN {feed}_json IS NULL THEN 'no_answer'
         WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'not_json'
@@ -140,7 +141,8 @@ def payload_status(feed: str) -> str:
 
 
 def payload_hours(feed: str) -> str:
-    lists = each("unnest(json_extract_string(body, '$.hourly.@[*]'))::double AS @", FEED_MEASURES[feed])
+    entries = "unnest(json_extract_string(body, '$.hourly.@[*]'))::double AS @"
+    lists = each(entries, FEED_MEASURES[feed])
     return f"""(SELECT * EXCLUDE (entry) FROM (
         SELECT fetch_id, city, fetched_at, landed_at, unnest(times) AS time,
             unnest(range(len(times))) AS entry, {lists}
@@ -162,7 +164,8 @@ def first_features(hours: str) -> str:
 def csv_records(source: str, content: str) -> str:
     """The rows of a table of CSV files, once per record, with its ``record_no`` and ``cells``."""
     cell = r'(?:"(?:[^"]|"")*"?)?[^,\r\n]*'
-    return rf"""(SELECT *, list_transform(regexp_extract_all(',' || record, ',({cell})', 1), lambda c:
+    return rf"""(SELECT *,
+        list_transform(regexp_extract_all(',' || record, ',({cell})', 1), lambda c:
             if(c LIKE '"%', replace(regexp_replace(c[2:], '"$', ''), '""', '"'), c)) AS cells
     FROM (SELECT * EXCLUDE (lines), unnest(lines) AS record, unnest(range(len(lines))) AS record_no
         FROM (SELECT * EXCLUDE (content), list_filter(

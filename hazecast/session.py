@@ -87,7 +87,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, core_count(rows.sparkSession)), *keys)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few summary rows as a DataFrame that needs no Python workers to be read."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

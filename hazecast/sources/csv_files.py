@@ -40,7 +40,7 @@ def feature_records(files: DataFrame) -> DataFrame:
 
     Columns are matched by name: absent ones are null and unknown ones are ignored. Each row also
     has its ``file_id``, ``written_at``, ``record_no`` and raw ``record``, and a ``problem`` that is
-    null for a good record and otherwise ``cell_count``, ``no_city``, ``bad_time`` or ``bad_number``.
+    null for a good record, else ``cell_count``, ``no_city``, ``bad_time`` or ``bad_number``.
     """
     names = FEATURE_STORE.names
     places = f"transform(array{tuple(names)}, name -> int(array_position(header, name)) - 1)"

@@ -104,7 +104,8 @@ class HttpCall:
     timeout_seconds: float = 20.0
 
     def url_for(self, request: dict[str, Any]) -> str:
-        query = {key: request[key] for key in ("latitude", "longitude", "past_days", "forecast_days")}
+        names = ("latitude", "longitude", "past_days", "forecast_days")
+        query = {name: request[name] for name in names}
         query["hourly"] = request["variables"]
         return f"{self.urls[request['feed']]}?{urlencode(query, doseq=True)}"
 

@@ -61,7 +61,7 @@ def _decode_feed(fetches: DataFrame, feed: str) -> DataFrame:
     typed = ", ".join(["_times AS time", *(f"_hourly.{name} AS {name}" for name in measures)])
     return (
         fetches.selectExpr("*", f"{parsed} AS _parsed")
-        .selectExpr("*", f"if({_conforms('_parsed')}, get(_parsed.body, 0).hourly, NULL) AS _hourly")
+        .selectExpr("*", f"if({_conforms('_parsed')}, _parsed.body[0].hourly, NULL) AS _hourly")
         .selectExpr("*", f"{times} AS _times")
         .selectExpr("*", f"if({usable}, struct({typed}), NULL) AS {feed}")
         .selectExpr("*", f"if({feed} IS NULL, {_fault(payload)}, 'ok') AS {feed}_status")

@@ -61,7 +61,7 @@ def start_alerts(
 def start_status(
     landing: Landing, registry: DataFrame, model: Predictor, status: CurrentTable
 ) -> StreamingQuery:
-    """Keep each city's ``status`` at that of its newest usable fetch, in whatever order they come."""
+    """Keep each city's ``status`` at that of its newest usable fetch, whenever that arrives."""
 
     def refresh(batch: DataFrame, _: int) -> None:
         usable = where_computed(payloads.decode(only_supported(batch, registry)), "air IS NOT NULL")

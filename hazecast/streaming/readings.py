@@ -63,7 +63,10 @@ def first_arrivals(readings: DataFrame, late_days: int = LATE_DAYS) -> DataFrame
 
 
 def _write_each_batch_once(
-    landing: Landing, stream: DataFrame, write: Callable[[DataFrame, str], object], table: StoredTable
+    landing: Landing,
+    stream: DataFrame,
+    write: Callable[[DataFrame, str], object],
+    table: StoredTable,
 ) -> StreamingQuery:
     def handle(batch: DataFrame, number: int) -> None:
         write_id = f"batch-{number}"
@@ -80,7 +83,9 @@ def reading_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, READINGS, HOUR_KEY, dated_by="time")
 
 
-def start_dedup(landing: Landing, output: StoredTable, late_days: int = LATE_DAYS) -> StreamingQuery:
+def start_dedup(
+    landing: Landing, output: StoredTable, late_days: int = LATE_DAYS
+) -> StreamingQuery:
     """Pass the first timely reading of each city and hour on to ``output``."""
     firsts = first_arrivals(landing.read(output.spark, READINGS), late_days)
     return _write_each_batch_once(landing, firsts, output.append, output)

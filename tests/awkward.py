@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. All of it, the corrupted text too, is made up for tests."""
+"""Small input tables full of edge cases. All of it, corrupted text too, is made up for tests."""
 
 import csv
 import io
@@ -167,7 +167,8 @@ def _feature_files(rng: Random) -> Iterator[dict]:
             cells = ["" if row.get(name) is nan else row.get(name) for name in header]
             if rng.random() < 0.3:
                 cells[rng.randrange(20)] = rng.choice(["7d", " 1", "NaN", "1e2", "+.5", "3.0", "x"])
-            writer.writerows(rng.choice([[cells]] * 8 + [[cells[:-1]], [header], [[], cells, cells]]))
+            mishaps = [[cells[:-1]], [header], [[], cells, cells]]
+            writer.writerows(rng.choice([[cells]] * 8 + mishaps))
         content = text.getvalue()[: rng.choice([None, -2, -30])]
         yield {"file_id": file_id, "written_at": hour(-file_id // 2), "content": content}
     yield {"file_id": 20, "written_at": hour(0), "content": ""}
@@ -187,7 +188,8 @@ def _staged_features(rng: Random) -> Iterator[dict]:
             }
             city = rng.choice(names) if dirt else f"Town {number}"
             row = {"batch_id": batch_id, "time": str(hour(number % 20)), "city": city} | cells
-            row |= {5: {"pm10": row["target_aqi"]}, 7: {"pm10": "0.1", "hour": None}}.get(batch_id, {})
+            faults = {5: {"pm10": row["target_aqi"]}, 7: {"pm10": "0.1", "hour": None}}
+            row |= faults.get(batch_id, {})
             yield from [row] * (2 if number == 3 else 1)
 
 
@@ -208,15 +210,15 @@ def _forecast_requests(rng: Random) -> Iterator[dict]:
 
 
 def _request_uploads(rng: Random) -> Iterator[dict]:
-    contents = [None, "", "\r\n\n", "﻿", "city", "City\nAlder", " city\nAlder", 'city\n""\n']
+    contents = [None, "", "\r\n\n", "\ufeff", "city", "City\nAlder", " city\nAlder", 'city\n""\n']
     contents += [
-        '﻿"city"\r\n\r\nAlder\r\n"Birch, Old Town"\r\nAlder\r\n padded \r\nNever Fetched',
+        '\ufeff"city"\r\n\r\nAlder\r\n"Birch, Old Town"\r\nAlder\r\n padded \r\nNever Fetched',
         '\nnote,city,city\n"a\nb",#hash,x\n5" pipe,"Quo""te\\"\nshort\n,"two\r\nlines",1,2,3\n,\n',
     ]
     for upload_id, content in enumerate(contents * 3):
         name = rng.choice(["a.csv"] * 6 + [None, "a.CSV", "a.csv.txt"])
         uploaded = hour((24, 48, 200)[upload_id // len(contents)])
-        yield {"upload_id": upload_id, "uploaded_at": uploaded, "file_name": name, "content": content}
+        yield dict(upload_id=upload_id, uploaded_at=uploaded, file_name=name, content=content)
 
 
 def _observations(rng: Random) -> Iterator[dict]:
@@ -264,7 +266,7 @@ def _model_trees(rng: Random) -> Iterator[dict]:
         feature = rng.choice(["us_aqi", "pm2_5", "hour", "pm10_roll6", "wind_speed_10m", "pm10"])
         threshold = rng.choice([0.1, 12.0, 60.0, 130.0, 200.0])
         right, left, share = next(ids), next(ids), rng.randrange(1, cover)
-        yield row | {"feature": feature, "threshold": threshold, "left_node": left, "right_node": right}
+        yield dict(row, feature=feature, threshold=threshold, left_node=left, right_node=right)
         yield from grow(tree_id, left, depth - 1, share, ids)
         yield from grow(tree_id, right, depth - 1, cover - share, ids)
 

@@ -50,7 +50,7 @@ def _same(actual: Any, expected: Any) -> bool:
     if isinstance(actual, float) and isinstance(expected, float | int):
         return math.isclose(actual, expected, rel_tol=1e-11, abs_tol=1e-9)
     if isinstance(actual, dict) and isinstance(expected, dict):
-        return actual.keys() == expected.keys() and all(_same(actual[k], expected[k]) for k in actual)
+        return _same(sorted(actual.items()), sorted(expected.items()))
     if isinstance(actual, list | tuple) and isinstance(expected, list | tuple):
         return len(actual) == len(expected) and all(map(_same, actual, expected))
     return actual == expected

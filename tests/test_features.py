@@ -18,7 +18,8 @@ from tests.support import frame, hour, values
 
 def fetch(spark, **columns):
     rows = [dict(zip(columns, cells)) for cells in zip(*columns.values())]
-    return frame(spark, (r | {"fetch_id": 1, "time": hour(n)} for n, r in enumerate(rows)), READINGS)
+    hours = (row | {"fetch_id": 1, "time": hour(n)} for n, row in enumerate(rows))
+    return frame(spark, hours, READINGS)
 
 
 def test_trends_see_the_gaps_that_are_filled_afterwards(spark):
@@ -34,7 +35,8 @@ def test_trends_see_the_gaps_that_are_filled_afterwards(spark):
 
 def test_sequences_can_be_unpadded_and_hold_several_features(spark):
     series = Series.of(fetch(spark, pm10=[1, 2, 3], pm2_5=[4, 5, 6]), ["fetch_id"])
-    assert values(features.sequence_windows(series, "pm10", 2), "history") == [[1, 1], [1, 1], [1, 2]]
+    padded = features.sequence_windows(series, "pm10", 2)
+    assert values(padded, "history") == [[1, 1], [1, 1], [1, 2]]
     wide = features.sequence_windows(series, "array(pm10, pm2_5)", 2, pad=False)
     assert values(wide, "history") == [[[1, 4], [2, 5]]]
 
@@ -73,7 +75,8 @@ def test_both_scales_at_their_limits(spark):
 
 def test_rounding_goes_half_to_even_and_leaves_huge_values_alone(spark):
     rows = small_frame(spark, zip([0.125, 0.375, -1.234, 1e308, None]), "x double")
-    assert [x for (x,) in rows.select(rounded("x", 2)).collect()] == [0.12, 0.38, -1.23, 1e308, None]
+    found = [x for (x,) in rows.select(rounded("x", 2)).collect()]
+    assert found == [0.12, 0.38, -1.23, 1e308, None]
 
 
 def test_time_formats(spark):

@@ -81,7 +81,7 @@ def test_the_command_line_runs_a_deployment(spark, sample_dir, tmp_path, capsys)
     assert run(f"import --input {tmp_path}/old.csv") == {"rows_added": 1}
     assert list(pd.read_parquet(tmp_path / "home/rejected_records")["record"]) == ["A,never,5"]
     assert run(f"report --output {tmp_path}/report")["row_count"] == outcome["total_rows"] + 1
-    sizes = {"column_statistics": 18, "hourly_means": 24, "target_histogram": 30, "top_correlations": 81}
+    sizes = dict(column_statistics=18, hourly_means=24, target_histogram=30, top_correlations=81)
     assert {name: len(pd.read_parquet(tmp_path / "report" / name)) for name in sizes} == sizes
     run(f"explain --output {tmp_path}/why")
     assert set(pd.read_parquet(tmp_path / "why")["rank"]) == set(range(1, 11))
@@ -92,10 +92,12 @@ def test_the_command_line_runs_a_deployment(spark, sample_dir, tmp_path, capsys)
 
 
 def test_each_valid_batch_request_gets_one_response(spark, awkward_dir, tmp_path):
-    readings, cities, requests = read_tables(spark, awkward_dir, "readings", "cities", "forecast_requests")
+    readings, cities = read_tables(spark, awkward_dir, "readings", "cities")
+    requests = read_table(spark, awkward_dir, "forecast_requests")
     service = serving.ForecastService(readings, cities, load_linear(spark, awkward_dir))
     service.answer_batches(requests, str(tmp_path / "out"))
-    responses = spark.read.parquet(str(tmp_path / "out")).selectExpr("request_id", "size(entries) AS n")
+    written = spark.read.parquet(str(tmp_path / "out"))
+    responses = written.selectExpr("request_id", "size(entries) AS n")
     entries = f"FROM ({requests_sql.FORECAST_BATCH_REQUESTS}) WHERE position > 0"
     expected = run_sql(f"SELECT request_id, count(*) AS n {entries} GROUP BY ALL", awkward_dir)
     assert_same_table(responses, expected)
@@ -126,10 +128,11 @@ def test_advice_depends_only_on_the_band(spark, awkward_dir):
 def test_a_model_that_does_not_repeat_itself_is_refused(spark, awkward_dir):
     class Erratic:
         def transform(self, rows):
-            return rows.withColumn("prediction", F.expr("double(reflect('java.lang.Math', 'random'))"))
+            unseeded = F.expr("double(reflect('java.lang.Math', 'random'))")
+            return rows.withColumn("prediction", unseeded)
 
     with pytest.raises(JobRefused):
-        evaluation.acceptance(read_table(spark, awkward_dir, "feature_store"), {"erratic": Erratic()})
+        evaluation.acceptance(read_table(spark, awkward_dir, "feature_store"), {"odd": Erratic()})
 
 
 def test_the_audit_reports_missing_columns_and_still_runs(spark, awkward_dir):
@@ -138,7 +141,8 @@ def test_the_audit_reports_missing_columns_and_still_runs(spark, awkward_dir):
     assert result.problems == ["The column city is missing.", "The column target_aqi is missing."]
     verdict = result.batches.first()
     failed = [check for check in CHECKS if not verdict[check]]
-    assert failed == ["structure_ok", "keys_ok", "spellings_ok", "leakage_ok"] and not verdict.passed
+    assert failed == ["structure_ok", "keys_ok", "spellings_ok", "leakage_ok"]
+    assert not verdict.passed
     assert audit(staged.where("false")).problems == ["The table is empty."]
 
 
@@ -153,4 +157,5 @@ def test_a_typed_table_can_be_audited_as_a_whole(spark):
     )
     result = audit(sound_but_leaky, keys=[])
     [verdict] = result.batches.collect()
-    assert not result.problems and [check for check in CHECKS if not verdict[check]] == ["leakage_ok"]
+    assert [check for check in CHECKS if not verdict[check]] == ["leakage_ok"]
+    assert not result.problems

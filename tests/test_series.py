@@ -1,4 +1,4 @@
-"""Ordered computations equal pandas on each series, whether or not the series is cut into blocks."""
+"""Ordered computations equal pandas on each series, whether or not it is cut into blocks."""
 
 from dataclasses import replace
 
@@ -46,7 +46,9 @@ def test_steps_match_pandas(spark, splitting_spark, block_rows):
     hot = HotGroups.measure(rows, ["key"])
     assert bool(hot) == bool(block_rows)
     result = (
-        Series.of(rows.union(rows), replace(hot, largest=0, piece_rows=block_rows), drop_copies=True)
+        Series.of(
+            rows.union(rows), replace(hot, largest=0, piece_rows=block_rows), drop_copies=True
+        )
         .derive(line="sparse", held="sparse")
         .trailing(
             mean=trailing.mean("dense", 20),
@@ -103,4 +105,5 @@ def test_as_of_join_matches_a_search_of_all_versions(request, session):
     assert len(matched) == len(events)
     for row in matched:
         earlier = versions[(versions["key"] == row.key) & (versions["since"] <= row.at)]
-        assert (row.since, row.id) == max(zip(earlier["since"], earlier["id"]), default=(None, None))
+        newest = max(zip(earlier["since"], earlier["id"]), default=(None, None))
+        assert (row.since, row.id) == newest

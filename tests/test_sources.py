@@ -102,7 +102,8 @@ def test_uploads_can_come_from_a_folder(spark, tmp_path):
 
 
 def hours(spark, offsets, pm10):
-    return frame(spark, ({"city": "A", "time": hour(n), "pm10": pm10} for n in offsets), FEATURE_STORE)
+    rows = ({"city": "A", "time": hour(offset), "pm10": pm10} for offset in offsets)
+    return frame(spark, rows, FEATURE_STORE)
 
 
 def test_a_stored_hour_is_never_replaced_or_filled(spark, tmp_path):
@@ -141,7 +142,8 @@ def test_the_run_history_rounds_defaults_and_only_grows(spark, tmp_path):
     history = RunHistory(spark, tmp_path / "runs")
     assert history.read().isEmpty()
     history.log(frame(spark, [{"run_id": 1, "timestamp": hour(5), "r2": -0.123456}], TRAINING_RUNS))
-    history.log(frame(spark, [{"run_id": 2, "timestamp": hour(1), "r2": float("nan")}], TRAINING_RUNS))
+    earlier = {"run_id": 2, "timestamp": hour(1), "r2": float("nan")}
+    history.log(frame(spark, [earlier], TRAINING_RUNS))
     logged = history.oldest_first().select("run_id", "rmse", "r2").collect()
     assert logged == [(2, 0, 0), (1, 0, -0.1235)]
 

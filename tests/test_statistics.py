@@ -86,7 +86,7 @@ def test_redelivery_estimates_are_close_and_ignore_row_order(spark):
 
 
 def test_a_constant_label_scores_one_only_if_met_exactly(spark):
-    rows = [("met", 0.1, 0.1)] * 3 + [("missed", 0.1, 0.2), ("varied", 1.0, 2.0), ("varied", 3.0, 2.0)]
+    rows = [("met", 0.1, 0.1)] * 3 + [("missed", 0.1, 0.2), ("varied", 1, 2), ("varied", 3, 2)]
     scored = small_frame(spark, rows, "key string, target_aqi double, prediction double")
     found = dict(accuracy(scored, ["key"]).select("key", "r2").collect())
     assert found == {"met": 1, "missed": 0, "varied": 0}

@@ -57,7 +57,8 @@ def run_with_a_stop(start: Callable[[Landing], StreamingQuery], folder: str) ->
 
 
 def test_ingest(spark, awkward_dir, tmp_path):
-    registry, deployment = read_table(spark, awkward_dir, "cities"), Deployment(spark, tmp_path / "home")
+    registry = read_table(spark, awkward_dir, "cities")
+    deployment = Deployment(spark, tmp_path / "home")
     folder = in_three_parts(awkward_dir, "feed_fetches", tmp_path / "in")
     run_with_a_stop(lambda landing: fetches.start_ingest(landing, registry, deployment), folder)
     assert_same_table(deployment.store.read(), run_sql(streams_sql.STREAM_INGEST, awkward_dir))
@@ -68,7 +69,9 @@ def test_ingest(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize(
     ("table_at", "start", "sql"),
     [
-        pytest.param(fetches.alert_table, fetches.start_alerts, streams_sql.STREAM_ALERTS, id="alerts"),
+        pytest.param(
+            fetches.alert_table, fetches.start_alerts, streams_sql.STREAM_ALERTS, id="alerts"
+        ),
         pytest.param(
             fetches.status_table, fetches.start_status, streams_sql.STREAM_CITY_STATUS, id="status"
         ),
@@ -101,7 +104,8 @@ def test_hours_are_forgotten_by_the_landing_clock_and_not_by_far_forecasts(spark
         stamps = {"city": "A", "fetch_id": landed, "landed_at": hour(landed)}
         return arrow_table((stamps | {"time": hour(offset)} for offset in offsets), READINGS)
 
-    parts = [fetch(0, 0, 2000), fetch(1, 1), fetch(170, 0, 2), fetch(900, 0, 900), fetch(2001, 2000)]
+    parts = [fetch(0, 0, 2000), fetch(1, 1), fetch(170, 0, 2)]
+    parts += [fetch(900, 0, 900), fetch(2001, 2000)]
     output = readings.reading_table(spark, tmp_path / "out")
     stream = readings.start_dedup(Landing(land(tmp_path / "in", parts), files_per_batch=1), output)
     assert stream.awaitTermination(300)

@@ -42,16 +42,19 @@ def experiment(spark, sample_dir) -> training.Experiment:
 def test_every_city_and_date_gives_about_a_fifth_to_testing(spark, larger_sample_dir):
     rows = holdout_split(spark, larger_sample_dir).toArrow().to_pandas()
     for groups in (rows["city"], rows["time"].dt.date, np.zeros(len(rows))):
-        shares = (rows["split"] == "test").groupby(groups).agg(["mean", "size"]).query("size >= 100")
+        shares = (rows["split"] == "test").groupby(groups).agg(["mean", "size"])
+        shares = shares.query("size >= 100")
         assert ((shares["mean"] - 0.2).abs() <= 6 * np.sqrt(0.16 / shares["size"])).all()
 
 
 def test_the_split_follows_the_seed_and_nothing_else(spark):
     def tested(rows, seed):
-        return set(Holdout.draw(rows, seed).assign(rows).where("split = 'test'").select("time").collect())
+        divided = Holdout.draw(rows, seed).assign(rows)
+        return {row.time for row in divided.where("split = 'test'").collect()}
 
     rows = labelled(spark, 100)
-    assert tested(rows, 42) == tested(labelled(spark, 100, 7.0).repartition(5), 42) != tested(rows, 43)
+    reshuffled = labelled(spark, 100, label=7.0).repartition(5)
+    assert tested(rows, 42) == tested(reshuffled, 42) != tested(rows, 43)
     assert all(0 < len(tested(labelled(spark, 10), seed)) < 10 for seed in range(8))
 
 
@@ -82,7 +85,8 @@ def test_an_ensemble_is_accurate_reloads_and_explains_itself(spark, experiment,
 def test_a_forest_repeats_whatever_the_order_of_its_rows(experiment):
     train, features = experiment.rows("train"), experiment.matrix.features
     first, second = (
-        fit_random_forest(rows, features, trees=2, depth=3) for rows in (train, train.repartition(3))
+        fit_random_forest(rows, features, trees=2, depth=3)
+        for rows in (train, train.repartition(3))
     )
     assert_same_table(first.nodes, second.nodes)
 
@@ -96,7 +100,9 @@ def test_broken_trees_are_refused(spark, awkward_dir):
         TreeEnsemble(nodes, ["hour"])
 
 
-def test_the_job_skips_failures_saves_the_winner_and_logs_once(spark, sample_dir, experiment, tmp_path):
+def test_the_job_skips_failures_saves_the_winner_and_logs_once(
+    spark, sample_dir, experiment, tmp_path
+):
     def broken(train, features):
         raise MemoryError
 
@@ -104,9 +110,11 @@ def test_the_job_skips_failures_saves_the_winner_and_logs_once(spark, sample_dir
         assert train.select("split").distinct().collect() == [("train",)]
         return LinearModel(("hour",), (0.0,), 50.0, (0.0,))
 
-    deployment, store = Deployment(spark, tmp_path, 7), read_table(spark, sample_dir, "feature_store")
+    deployment = Deployment(spark, tmp_path, deployment_id=7)
+    store = read_table(spark, sample_dir, "feature_store")
     candidates = {"flat": flat, "broken": broken, "ridge": fit_ridge, "twin": fit_ridge}
-    result = training.train(store, deployment, QualityGate(min_r2=2), candidates, now=lambda: hour(1))
+    unreachable = QualityGate(min_r2=2)
+    result = training.train(store, deployment, unreachable, candidates, now=lambda: hour(1))
 
     board = result.leaderboard.select("model_name", "is_best").collect()
     assert board == [("flat", False), ("ridge", True), ("twin", False)]
@@ -116,7 +124,8 @@ def test_the_job_skips_failures_saves_the_winner_and_logs_once(spark, sample_dir
     again = accuracy(saved.transform(experiment.rows("test"))).select(*METRICS).first()
     assert again.asDict() == pytest.approx(saved.metrics)
     [run] = deployment.history.read().collect()
-    assert run[1:] == (7, hour(1), "ridge", *(round(value, 4) for value in again), store.count(), 17)
+    logged_metrics = (round(value, 4) for value in again)
+    assert run[1:] == (7, hour(1), "ridge", *logged_metrics, store.count(), 17)
 
 
 def test_a_new_model_replaces_the_old_and_outlives_its_explainer_data(spark, tmp_path):
@@ -129,7 +138,8 @@ def test_a_new_model_replaces_the_old_and_outlives_its_explainer_data(spark, tmp
     assert models.is_usable()
     (version / BACKGROUND).write_text("damaged on purpose")
     assert models.load_background() is None and not models.is_usable()
-    assert score(labelled(spark, 1), models.load()).select("pm10", "prediction").first() == (None, 11)
+    scored = score(labelled(spark, 1), models.load()).first()
+    assert (scored.pm10, scored.prediction) == (None, 11)
     with pytest.raises(FeatureMismatch):
         score(labelled(spark, 1).drop("pm10"), models.load())
     (version / MANIFEST).write_text("{}")
