@@ -53,22 +53,21 @@ class Network(Regressor):
 
     def write(self, folder: Folder) -> None:
         saved = {
-            "scaler": asdict(self.scaler),
             "layers": [(type(layer).__name__, asdict(layer)) for layer in self.stack.layers],
             "held_back_losses": self.held_back_losses,
             "predicts_change": self.predicts_change,
             "weights": self.weights.tolist(),
         }
         folder.write_json("network.json", saved)
+        self.scaler.write(folder)
 
     @classmethod
     def read(cls, folder: Folder, features: tuple[str, ...]) -> Network:
         saved = folder.read_json("network.json")
-        scaler = Scaler(**{name: tuple(values) for name, values in saved["scaler"].items()})
         stack = Stack([_LAYER_TYPES[name](**settings) for name, settings in saved["layers"]])
         weights = np.array(saved["weights"], np.float32)
         losses = saved["held_back_losses"]
-        return cls(features, scaler, stack, weights, losses, saved["predicts_change"])
+        return cls(features, Scaler.read(folder), stack, weights, losses, saved["predicts_change"])
 
 
 def fit_perceptron(
@@ -98,8 +97,8 @@ def fit_recurrent(
 ) -> Network:
     """Stacked LSTM layers and a small ReLU head that predict the target from its ``history``.
 
-    They learn the change since the last hour. Having to reproduce the level itself through
-    dropout would leave them behind the naive forecast that nothing changes.
+    They learn the change since the last hour. Having to carry the level itself through dropout
+    would leave the network behind the naive forecast that nothing changes.
     """
     layers = []
     for level, (inputs, units) in enumerate(pairwise([1, *hidden]), start=1):

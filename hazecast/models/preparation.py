@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from hazecast.operators.distributions import medians
 from hazecast.operators.series import Series
 from hazecast.schemas import FEATURES, HOUR_KEY, TARGET
 from hazecast.session import materialize
+from hazecast.sources.files import Folder
 
 SEED = 42
 MIN_TRAINING_ROWS = 10
@@ -132,3 +133,11 @@ class Scaler:
                 for name, mean, deviation in zip(self.columns, self.means, self.deviations)
             }
         )
+
+    def write(self, folder: Folder) -> None:
+        folder.write_json("scaler.json", asdict(self))
+
+    @classmethod
+    def read(cls, folder: Folder) -> Scaler:
+        saved = folder.read_json("scaler.json")
+        return cls(**{name: tuple(values) for name, values in saved.items()})

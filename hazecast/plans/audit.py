@@ -73,7 +73,7 @@ def _findings(
         *keys,
         f"{complete} AND NOT is_empty AS structure_ok",
         "NOT is_constant AS variety_ok",
-        "in_range AS ranges_ok",
+        f"if(column_name IN {tuple(quality.VALID_RANGES)}, in_range, NULL) AS ranges_ok",
         "one_null_spelling AS nulls_ok",
         "one_type AS types_ok",
         f"{'city' in columns} AS spellings_ok",

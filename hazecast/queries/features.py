@@ -7,6 +7,8 @@ from hazecast.operators import features, readings
 from hazecast.operators.selection import latest_rows
 from hazecast.operators.series import Series
 from hazecast.schemas import FEATURE_STORE, HOUR_KEY, MEASURES, TARGET
+from hazecast.session import fresh_folder
+from hazecast.sources.files import Folder
 from hazecast.sources.tables import read_table
 
 
@@ -56,9 +58,11 @@ def impute_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filled feature table, with every feature at mean 0 and deviation 1."""
+    """The filled feature table, brought to mean 0 and deviation 1 by a scaler saved for reuse."""
     matrix = TrainingMatrix.of(read_table(spark, data_dir, "feature_store"))
-    return Scaler.fit(matrix.rows, matrix.features).transform(matrix.rows)
+    folder = Folder(spark, fresh_folder(spark, "scaler"))
+    Scaler.fit(matrix.rows, matrix.features).write(folder)
+    return Scaler.read(folder).transform(matrix.rows)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

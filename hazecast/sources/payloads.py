@@ -1,6 +1,6 @@
 """Decoding the feeds' JSON answers, in which each measure is a list parallel to a list of times."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,21 +93,27 @@ def hourly_rows(decoded: DataFrame, feeds: Sequence[str] = ("air", "weather")) -
     A time that is listed twice keeps its first position. The entries of both feeds are stacked
     and grouped by time, which left-joins and deduplicates them without leaving their partition.
     """
-    entries = ", ".join(f"coalesce({feed}.time, array())" for feed in feeds)
+    measures = {name: feed for feed in feeds for name in FEED_MEASURES[feed]}
+    entries = ", ".join(_entries(feed, measures) for feed in feeds)
     stacked = decoded.selectExpr(
-        *FETCH_COLUMNS, *feeds, f"posexplode(concat({entries})) AS (entry, time)"
+        *FETCH_COLUMNS, f"inline(concat({entries})) AS (time, feed, place, {', '.join(measures)})"
     )
-    cells, firsts, start = [], [], "0"
-    for feed in feeds:
-        end = f"{start} + coalesce(array_size({feed}.time), 0)"
-        cells.append(f"if(entry >= {start} AND entry < {end}, entry, NULL) AS {feed}_entry")
-        for name in FEED_MEASURES[feed]:
-            cells.append(f"get({feed}.{name}, entry - ({start})) AS {name}")
-            firsts.append(F.expr(f"min_by({name}, {feed}_entry) AS {name}"))
-        start = end
-    hours = stacked.selectExpr(*FETCH_COLUMNS, "time", *cells).groupBy(*FETCH_COLUMNS, "time")
-    joined = hours.agg(*firsts, F.count("air_entry").alias("air_entries"))
-    return joined.where("air_entries > 0").drop("air_entries")
+    firsts = (
+        F.expr(f"min_by({name}, if(feed = '{feed}', place, NULL)) AS {name}")
+        for name, feed in measures.items()
+    )
+    has_air = F.expr("bool_or(feed = 'air') AS has_air")
+    hours = stacked.groupBy(*FETCH_COLUMNS, "time").agg(*firsts, has_air)
+    return hours.where("has_air").drop("has_air")
+
+
+def _entries(feed: str, measures: Mapping[str, str]) -> str:
+    """SQL that zips a feed's lists into entries. Measures that it lacks are padded with nulls."""
+    count, nothing = f"size({feed}.time)", "CAST(array() AS array<double>)"
+    lists = [f"{feed}.time", f"array_repeat('{feed}', {count})", f"sequence(1, {count})"]
+    for name, owner in measures.items():
+        lists.append(f"coalesce({feed}.{name}, {nothing})" if owner == feed else nothing)
+    return f"if({feed} IS NULL, array(), arrays_zip({', '.join(lists)}))"
 
 
 def payload_series(hours: DataFrame) -> Series:

@@ -61,6 +61,7 @@ def test_a_cold_start_does_only_what_is_missing(spark, sample_dir, deployment):
     files = set(Path(deployment.home).rglob("*"))
     assert ensure() == (False, False, 1)
     assert set(Path(deployment.home).rglob("*")) == files
+    # The corrupted content is made up for the test.
     Path(deployment.models.folder.latest_version(), BACKGROUND).write_text("damaged on purpose")
     assert ensure() == (False, True, 2)
     assert ensure(force=True) == (False, True, 3)

@@ -136,6 +136,7 @@ def test_a_new_model_replaces_the_old_and_outlives_its_explainer_data(spark, tmp
         model = SavedModel("m", LinearModel(("pm10",), (weight,), 1.0, (0.0,)), {"pm10": 5.0})
         version = Path(models.save(model, np.ones((3, 1))))
     assert models.is_usable()
+    # The corrupted content is made up for the test.
     (version / BACKGROUND).write_text("damaged on purpose")
     assert models.load_background() is None and not models.is_usable()
     scored = score(labelled(spark, 1), models.load()).first()
