@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.numbers import constant
+from hazecast.functions.numbers import constant, sql_double
 from hazecast.operators.series import Series
 from hazecast.operators.skew import HotGroups, salted_join
 from hazecast.session import materialize, small_frame
@@ -123,12 +123,36 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return described.fillna(0, ["value_count"])
 
 
-def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The exact median of each column, or 0 for one without values."""
+def medians(
+    rows: DataFrame, columns: Sequence[str], narrow_from: int = 2_000_000
+) -> dict[str, float]:
+    """The exact median of each column, or 0 for one without values.
+
+    From ``narrow_from`` rows on, it pays to spend a pass on shrinking the value counts first.
+    """
+    if rows.count() >= narrow_from:
+        rows = _clamped_around_medians(rows, columns)
     found = ValueCounts(rows, columns).summary().select("column_name", "median").collect()
     return dict.fromkeys(columns, 0.0) | dict(found)
 
 
+def _clamped_around_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Clamp each column to about its middle hundredth, which leaves the median as it is.
+
+    The sketch is off by at most 0.1% of the ranks. From 1,000 values on, its 49.5th and 50.5th
+    percentiles therefore enclose both middle values.
+    """
+    middle = "if(count({0}) >= 1000, percentile_approx({0}, array(0.495, 0.505), 1000), NULL)"
+    [bounds] = rows.selectExpr(*map(middle.format, columns)).collect()
+    clamped = {}
+    for name, span in zip(columns, bounds):
+        if span:
+            low, high = map(sql_double, span)
+            inside = f"least(greatest({name}, {low}), {high})"
+            clamped[name] = F.expr(f"if({name} IS NULL, NULL, {inside})")
+    return rows.withColumns(clamped)
+
+
 def outliers(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The cells beyond their group's box-plot fences, with the row's other columns."""
     others = [name for name in rows.columns if name not in columns]

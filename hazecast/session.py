@@ -1,5 +1,6 @@
 """The Spark session, its shared folder, and small helpers for running work in it."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -84,7 +85,7 @@ def core_count(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
     """Enough tasks to use every core, while each gets between ``least`` and ``most`` rows."""
-    return max(1, min(core_count(spark), rows // least), -(-rows // most))
+    return max(1, min(core_count(spark), rows // least), math.ceil(rows / most))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

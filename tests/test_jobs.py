@@ -18,7 +18,9 @@ from hazecast.plans.audit import CHECKS, audit
 from hazecast.plans.deployment import Deployment
 from hazecast.queries import forecasts, forecasts_sql, ingest_sql, requests_sql
 from hazecast.queries.inputs import load_linear
+from hazecast.sources import feeds
 from hazecast.sources.tables import read_table, read_tables
+from tests.awkward import payload
 from tests.support import assert_same_table, run_sql
 
 RIDGE_ONLY = {"ridge": fit_ridge}
@@ -92,6 +94,23 @@ def test_the_command_line_runs_a_deployment(spark, sample_dir, tmp_path, capsys)
     assert json.loads(lines[0])["predictions"][0]["timestamp"][10] == "T"
 
 
+def test_the_command_line_fetches_and_audits(spark, sample_dir, tmp_path, capsys, monkeypatch):
+    def run(command: str) -> dict:
+        main(command.split())
+        return json.loads(capsys.readouterr().out)
+
+    answer = payload([0, 1], us_aqi=[40, 60])
+    monkeypatch.setattr(feeds, "HttpCall", lambda urls: lambda request: answer)
+    landing = f"--fetches {tmp_path}/landing"
+    assert run(f"fetch {landing} --air-url a --weather-url w") == {"calls": 50, "failed_calls": 0}
+    assert run(f"stream {landing} --home {tmp_path}/home") == {"total_rows": 50}
+    again = run(f"backfill {landing} --home {tmp_path}/home --city Delhi")
+    assert (again["total_cities"], again["successful"], again["rows_added"]) == (1, 1, 0)
+    audited = run(f"audit --input {sample_dir}/staged_features.parquet --output {tmp_path}/audit")
+    failed = ~pd.read_parquet(tmp_path / "audit")["passed"]
+    assert audited == {"problems": [], "failed_batches": failed.sum()}
+
+
 def test_each_valid_batch_request_gets_one_response(spark, awkward_dir, tmp_path):
     readings, cities = read_tables(spark, awkward_dir, "readings", "cities")
     requests = read_table(spark, awkward_dir, "forecast_requests")

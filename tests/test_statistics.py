@@ -43,6 +43,22 @@ def test_a_summary_of_many_distinct_values_is_exact_when_split(splitting_spark):
     assert found == pytest.approx([*column.describe(), column.skew(), column.kurt()], abs=1e-9)
 
 
+def test_medians_stay_exact_when_narrowed_by_a_sketch(spark):
+    rng = np.random.default_rng(2)
+    table = pd.DataFrame(
+        {
+            "smooth": rng.lognormal(size=20_000),
+            "two_camps": np.repeat([-5.0, 8.0], 10_000),
+            "gappy": pd.Series(rng.normal(size=1_000)),
+            "few": pd.Series([1.0, 2.0]),
+        },
+        index=range(20_000),
+    )
+    rows = spark.createDataFrame(pa.table(table.assign(blank=np.nan)))
+    found = distributions.medians(rows, [*table, "blank"], narrow_from=0)
+    assert found == pytest.approx(table.median().to_dict() | {"blank": 0}, abs=1e-12)
+
+
 def test_a_constant_column_is_binned_over_a_widened_range(spark):
     rows = small_frame(spark, [(7.0, None)] * 3, "x double, blank double")
     bins = histograms.histogram(rows, histograms.Bins.spanning(rows, ["x", "blank"], 2))
