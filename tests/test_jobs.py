@@ -16,12 +16,13 @@ from hazecast.operators.validation import split_observations
 from hazecast.plans import evaluation, ingest, lifecycle, serving
 from hazecast.plans.audit import CHECKS, audit
 from hazecast.plans.deployment import Deployment
+from hazecast.plans.forecasts import newest_forecasts, publish_documents
 from hazecast.queries import forecasts, forecasts_sql, ingest_sql, requests_sql
 from hazecast.queries.inputs import load_linear
 from hazecast.sources import feeds
 from hazecast.sources.tables import read_table, read_tables
 from tests.awkward import payload
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, hour, run_sql
 
 RIDGE_ONLY = {"ridge": fit_ridge}
 
@@ -123,6 +124,15 @@ def test_each_valid_batch_request_gets_one_response(spark, awkward_dir, tmp_path
     assert_same_table(responses, expected)
 
 
+def test_a_document_can_start_at_a_given_hour(spark, awkward_dir, tmp_path):
+    readings, model = read_table(spark, awkward_dir, "readings"), load_linear(spark, awkward_dir)
+    newest, path = newest_forecasts(readings, model), str(tmp_path / "out")
+    documents = publish_documents(newest, path, "hourly", hour(0), hours=1, as_of=hour(50))
+    later = f"FROM ({forecasts_sql.EXPORT_PREDICTIONS_CSV}) WHERE time >= '{hour(50)}'"
+    expected = run_sql(f"SELECT city, [min(time)] AS timestamp {later} GROUP BY city", awkward_dir)
+    assert_same_table(documents.select("city", "predictions.timestamp"), expected)
+
+
 def test_services_refuse_missing_and_mismatched_models(spark, awkward_dir, tmp_path):
     for data_dir, name in ((awkward_dir, "unknown"), (str(tmp_path), "hourly")):
         with pytest.raises(ModelUnavailable):

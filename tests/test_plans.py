@@ -7,7 +7,11 @@ import pytest
 
 from hazecast.errors import JobRefused
 from hazecast.queries import audits, features, forecasts, ingest, profiles, requests
+from hazecast.schemas import FEATURE_STORE
 from hazecast.session import shared_folder
+from hazecast.sources.registry import look_up_cities
+from hazecast.sources.stored import FeatureStore
+from tests.support import frame, hour
 
 
 @pytest.fixture
@@ -55,6 +59,31 @@ def test_repeated_hours_are_reduced_before_the_shuffle(plan_of):
     assert "partial_min" in plan_of(features.dedup_first_wins)
 
 
+def test_a_much_asked_city_is_split_when_the_registry_is_too_large_to_broadcast(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "50")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    asks = session.range(0, 200_000, 1, 8).selectExpr("id", "string(id * sign(id % 3)) AS city")
+    registry = session.range(1000).selectExpr(
+        "string(double(id)) AS city", "0D AS latitude", "0D AS longitude"
+    )
+    joined = look_up_cities(asks, registry)
+    assert len(joined.toArrow()) == 200_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_looking_up_stored_dates_prunes_months_and_row_groups(spark, tmp_path, capsys):
+    store = FeatureStore(spark, tmp_path)
+    store.append(frame(spark, [{"city": "A", "time": hour(0)}], FEATURE_STORE))
+    store.read([hour(0).date()]).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search("PartitionFilters: .*2024-03-01", plan)
+    assert re.search("PushedFilters: .*2024-03-04", plan)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
