@@ -21,9 +21,8 @@ def _cast_if_shaped(cell: str, shape: str, kind: str) -> str:
 
 def to_number(cell: str) -> str:
     """The finite decimal number in a cell, else NULL."""
-    number = f"try_cast({cell} AS double)"
-    finite = f"abs({_cast_if_shaped(cell, DECIMAL_SHAPE, 'double')}) < double('Infinity')"
-    return f"if({finite}, {number}, NULL)"
+    number = _cast_if_shaped(cell, DECIMAL_SHAPE, "double")
+    return f"nullif(nullif({number}, double('Infinity')), double('-Infinity'))"
 
 
 def to_integer(cell: str) -> str:

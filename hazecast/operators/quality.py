@@ -13,6 +13,7 @@ from hazecast.functions.cells import (
     to_number,
 )
 from hazecast.operators.correlation import target_correlations
+from hazecast.operators.distributions import name_of_place
 from hazecast.schemas import HOUR_KEY, TARGET
 
 # The values that each column may take.
@@ -41,24 +42,26 @@ def column_profile(
 
     Each check selects its own figures, and Spark computes only those.
     """
-    texts = rows.selectExpr(*keys, *(f"string(`{name}`) AS `{name}`" for name in columns))
-    cells = texts.unpivot(list(keys), None, "column_name", "cell").selectExpr(
+    texts = ", ".join(f"string(`{name}`)" for name in columns)
+    cells = rows.selectExpr(*keys, f"posexplode(array({texts})) AS (place, cell)").selectExpr(
         "*", f"{missing_form('cell')} AS form", f"{to_number('trim(cell)')} AS number"
     )
-    allowed = " ".join(f"WHEN '{name}' THEN number {rule}" for name, rule in ranges.items())
+    limited = ((place, ranges[name]) for place, name in enumerate(columns) if name in ranges)
+    violation = " OR ".join(f"place = {place} AND NOT number {rule}" for place, rule in limited)
     form_bit = " ".join(f"WHEN '{form}' THEN {1 << bit}" for bit, form in enumerate(_MISSING_FORMS))
-    profile = cells.groupBy(*keys, "column_name").agg(
+    profile = cells.groupBy(*keys, "place").agg(
+        name_of_place(columns).alias("column_name"),
         F.expr("count(form) AS missing_cells"),
         F.expr("count_if(form IS NULL) AS filled_cells"),
         F.expr("count(DISTINCT if(form IS NULL, cell, NULL)) AS distinct_values"),
         F.expr(f"bit_or(CASE form {form_bit} ELSE 0 END) AS form_bits"),
         F.expr("count(number) AS number_cells"),
-        F.expr(f"count_if(NOT CASE column_name {allowed} END) AS violations"),
+        F.expr(f"count_if({violation or 'false'}) AS violations"),
         F.expr("min(number) AS min_value"),
         F.expr("max(number) AS max_value"),
     )
     return profile.selectExpr(
-        "* EXCEPT (form_bits)",
+        "* EXCEPT (place, form_bits)",
         f"filter(array{_MISSING_FORMS}, (form, bit) -> getbit(form_bits, bit) = 1) AS spellings",
         "filled_cells - number_cells AS text_cells",
         "try_divide(number_cells, filled_cells) AS number_share",
@@ -70,6 +73,13 @@ def column_profile(
     )
 
 
+def variety(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Whether each group ``has_constant`` columns, without a shuffle of their distinct values."""
+    values = (f"if({missing_form(f'`{name}`')} IS NULL, `{name}`, NULL)" for name in columns)
+    constant = " OR ".join(f"min({value}) = max({value})" for value in values)
+    return rows.groupBy(*keys).agg(F.expr(f"({constant}) IS TRUE AS has_constant"))
+
+
 def duplicates(
     rows: DataFrame,
     columns: Sequence[str],

@@ -72,12 +72,12 @@ def _findings(
     yield quality.column_profile(rows, columns, keys).selectExpr(
         *keys,
         f"{complete} AND NOT is_empty AS structure_ok",
-        "NOT is_constant AS variety_ok",
         f"if(column_name IN {tuple(quality.VALID_RANGES)}, in_range, NULL) AS ranges_ok",
         "one_null_spelling AS nulls_ok",
         "one_type AS types_ok",
         f"{'city' in columns} AS spellings_ok",
     )
+    yield quality.variety(rows, columns, keys).selectExpr(*keys, "NOT has_constant AS variety_ok")
     has_key = set(HOUR_KEY) <= set(columns)
     repeats = quality.duplicates(rows, columns, keys, HOUR_KEY if has_key else ())
     yield repeats.selectExpr(*keys, f"{has_key} AND keys_ok AS keys_ok", "rows_ok")
