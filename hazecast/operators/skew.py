@@ -34,6 +34,8 @@ class HotGroups:
     Groups are known by a hash of their keys, which covers null keys and gives the table a fixed
     width. A collision only makes an ordinary group take the path for hot ones.
 
+    ``groups`` and ``total`` count all groups and rows, ``sizes`` lists the hot groups, ``largest``
+    is the size of the hottest, and ``piece_rows`` the size of the pieces to cut them into.
     ``HotGroups(keys)`` states that no group is hot, for groups that are small by construction.
     """
 

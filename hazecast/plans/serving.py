@@ -120,7 +120,7 @@ class ForecastService:
     def _with_predictions(self, asks: DataFrame, ask_key: Sequence[str]) -> DataFrame:
         routed = self._route(asks, "requested_at")
         lists = hourly_lists(self._score(self.readings, routed), MAX_FORECAST_HOURS, ["fetch_id"])
-        answers = self._attach(routed, lists, ask_key)
+        answers = self._attach(routed, lists, ask_key, "nvl2(error, 1, effective_hours)")
         horizon = F.slice("predictions", 1, F.col("effective_hours"))
         return answers.withColumn("predictions", horizon).withColumns(current_values())
 
@@ -139,8 +139,11 @@ class ForecastService:
         return score_series(fetch_series(readings, needed), self.model)
 
     @staticmethod
-    def _attach(routed: DataFrame, per_fetch: DataFrame, ask_key: Sequence[str]) -> DataFrame:
-        popular = HotGroups.measure(routed, ["fetch_id"])
+    def _attach(
+        routed: DataFrame, per_fetch: DataFrame, ask_key: Sequence[str], answer_rows: str = "1"
+    ) -> DataFrame:
+        """Join each ask to its fetch's result. A fetch is as hot as its answers are long."""
+        popular = HotGroups.measure(routed, ["fetch_id"], f"sum({answer_rows})")
         return salted_join(routed, per_fetch, popular, ask_key, "left")
 
 

@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.functions import trailing
+from hazecast.operators import readings, skew
 from hazecast.operators.asof import join_as_of
 from hazecast.operators.series import Series
 from hazecast.operators.skew import SAFE_GROUP_SETTING, HotGroups, salted_join
-from tests.support import assert_same_table
+from hazecast.queries.shared_sql import NEWEST_READINGS
+from hazecast.sources.tables import read_table
+from tests.support import assert_same_table, run_sql
 
 
 def gappy_series() -> pd.DataFrame:
@@ -93,6 +96,14 @@ def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(lopsided):
     assert largest_share(joined.where("name IS DISTINCT FROM 0.5")) < 0.25
 
 
+def test_id_lists_too_long_to_broadcast_are_joined(splitting_spark, awkward_dir, monkeypatch):
+    for module in (readings, skew):
+        monkeypatch.setattr(module, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.delattr(F, "broadcast")
+    newest = readings.newest_fetch_series(read_table(splitting_spark, awkward_dir, "readings"))
+    assert_same_table(newest.rows, run_sql(f"FROM {NEWEST_READINGS}", awkward_dir))
+
+
 @pytest.mark.parametrize("session", ["spark", "splitting_spark"])
 def test_as_of_join_matches_a_search_of_all_versions(request, session):
     spark, rng = request.getfixturevalue(session), np.random.default_rng(5)

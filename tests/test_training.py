@@ -5,6 +5,9 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from hazecast.errors import FeatureMismatch, ModelUnavailable, NotEnoughData
 from hazecast.explain.shapley import explain
@@ -91,6 +94,23 @@ def test_a_forest_repeats_whatever_the_order_of_its_rows(experiment):
     assert_same_table(first.nodes, second.nodes)
 
 
+def test_test_labels_never_reach_a_model(spark, sample_dir, experiment):
+    store = read_table(spark, sample_dir, "feature_store")
+    spoiled = F.when(experiment.holdout.is_test, -1e6).otherwise(F.col(TARGET))
+    other = training.Experiment.on(store.withColumn(TARGET, spoiled))
+    assert_same_table(other.rows("train"), experiment.rows("train"))
+    assert other.matrix.medians == experiment.matrix.medians
+
+
+def test_boosted_trees_predict_what_mllib_does(experiment, monkeypatch):
+    fitted, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *args: fitted.append(fit(*args)) or fitted[0])
+    features = list(experiment.matrix.features)
+    ours = fit_gradient_boosting(experiment.rows("train"), features, stages=3)
+    rows = VectorAssembler(inputCols=features, outputCol="features").transform(experiment.rows())
+    assert_same_table(*(model.transform(rows).drop("features") for model in (ours, *fitted)))
+
+
 def test_broken_trees_are_refused(spark, awkward_dir):
     nodes = read_table(spark, awkward_dir, "model_trees")
     for broken in (nodes.where("false"), nodes.where("node <> 5")):
