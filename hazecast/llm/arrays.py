@@ -4,15 +4,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 # Texts are worked on in slices of about this many bytes, which keeps temporary arrays small.
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
+_ROW_BYTES = 512
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -58,18 +60,27 @@ def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def to_binaries(records: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Consecutive runs of ``counts`` records, each run as one binary value."""
-    offsets = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]) * records.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
-    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
+def to_binaries(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of an array, cut into binary values of the given sizes."""
+    offsets = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
 
 
-def text_slices(texts: pa.Array, row_bytes: int = 0) -> Iterator[pa.Array]:
-    """Consecutive slices of whole texts. Each row counts as ``row_bytes`` longer than it is."""
-    _, offsets = flat_bytes(texts)
-    starts, lengths = runs((offsets[:-1] + row_bytes * np.arange(len(texts))) // SLICE_BYTES)
-    return (texts.slice(start, length) for start, length in zip(starts, lengths))
+def to_lists(values: np.ndarray | pa.Array, counts: np.ndarray | pa.Array) -> pa.ListArray:
+    """Consecutive runs of ``counts`` values, each run as one list."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts, dtype=np.int64)), values)
+
+
+def slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
+    """Consecutive slices of entries, each costing less than ``budget`` without its last entry."""
+    starts, lengths = runs((np.cumsum(costs, dtype=np.int64) - costs) // budget)
+    return (slice(start, start + length) for start, length in zip(starts, lengths))
+
+
+def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
+    """Slices of whole texts. Each also counts for some bytes of its own, so no slice has many."""
+    return slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, budget)
 
 
 def octets(data: np.ndarray) -> np.ndarray:
@@ -78,19 +89,24 @@ def octets(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
+def marked_runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The starts and ends of the runs of marked bytes within texts, and their count per text."""
+    joined = np.zeros(len(marked) + 1, bool)
+    joined[1:-1] = marked[1:] & marked[:-1]
+    joined[offsets] = False
+    starts, ends = np.flatnonzero(marked & ~joined[:-1]), np.flatnonzero(marked & ~joined[1:]) + 1
+    return starts, ends, np.diff(np.searchsorted(starts, offsets))
+
+
 def word_hashes(
     data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The text and a 64-bit hash of every word, a word being a run of bytes marked ``in_word``."""
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = in_word[1:] & in_word[:-1]
-    joined[offsets] = False
-    starts = np.flatnonzero(in_word & ~joined[:-1])
-    lengths = np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
+    starts, ends, counts = marked_runs(in_word, offsets)
+    lengths = ends - starts
     word, step = expand((lengths + 7) >> 3)
     chunks = octets(data)[starts[word] + 8 * step]
-    chunks &= _LOW_BYTES[np.minimum(lengths[word] - 8 * step, 8)]
+    chunks &= LOW_BYTES[np.minimum(lengths[word] - 8 * step, 8)]
     chunks += step.view(np.uint64) * GOLDEN
     hashes = np.add.reduceat(mix(chunks), np.flatnonzero(step == 0)) + lengths.view(np.uint64)
-    counts = np.diff(np.searchsorted(starts, offsets))
     return np.repeat(np.arange(len(counts)), counts), hashes

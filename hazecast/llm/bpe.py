@@ -3,65 +3,60 @@
 The next merge is always the leftmost pair of the lowest rank. A segment tree over the byte
 positions of a piece holds that pair at its root, and a merge changes three of its leaves, so a
 piece of n bytes costs n log n, where rescanning it after every merge would cost n squared.
+
+Leaf ``i`` holds ``rank * size + i`` for the pair of live parts that starts at byte ``i``, and every
+other node the lesser of its children. ``after`` and ``before`` link the live parts.
 """
 
-from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.llm.arrays import expand, flat_bytes, text_slices, to_lists
 from hazecast.llm.columns import text_or_empty
 from hazecast.llm.shipping import ship
 from hazecast.llm.vocabulary import Vocabulary
 
-# A worker remembers the ids of this many pieces, of up to this many bytes: about 100 MB at most.
-CACHED_PIECES = 500_000
-CACHED_PIECE_BYTES = 32
+# Each distinct piece is merged once per this many bytes of text.
+_ROUND_BYTES = 8 << 20
+
+# Pieces up to these widths are merged side by side, this many at a time.
+_WIDTHS = (8, 16, 32, 64)
+_TREES = 8192
 
 _NO_PAIR = 1 << 62
 
 
 def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The token ids of one piece.
-
-    Leaf ``i`` holds ``rank * size + i`` for the pair of live parts that starts at byte ``i``, so
-    the minimum is the leftmost pair of the lowest rank. ``after`` and ``before`` link live parts.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
+    """The token ids of one piece of any length."""
     size, rank_of = len(piece), ranks.get
     after, before = list(range(1, size + 2)), list(range(-1, size))
     tree = [_NO_PAIR] * (2 * size + 2)
-    for start in range(size - 1):
-        if (rank := rank_of(piece[start : start + 2])) is not None:
-            tree[size + start] = rank * size + start
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
 
     def update(start: int, rank: int | None) -> None:
         node = size + start
         least = _NO_PAIR if rank is None else rank * size + start
         while node and tree[node] != least:
             tree[node] = least
-            if (sibling := tree[node ^ 1]) < least:
-                least = sibling
+            least = min(least, tree[node ^ 1])
             node >>= 1
 
+    for start in range(size - 1):
+        update(start, rank_of(piece[start : start + 2]))
     while tree[1] != _NO_PAIR:
         start = tree[1] % size
         absorbed = after[start]
         end = after[start] = after[absorbed]
         before[end] = start
         update(absorbed, None)
+        update(start, rank_of(piece[start : after[end]]) if end < size else None)
         if start:
             update(before[start], rank_of(piece[before[start] : end]))
-        update(start, rank_of(piece[start : after[end]]) if end < size else None)
 
     ids, start = [], 0
     while start < size:
@@ -70,37 +65,112 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
-class Codec(dict[str, bytes]):
-    """Encodes and decodes Arrow arrays. As a mapping, it caches the packed ids of recent pieces."""
+class PairTable:
+    """The token that two tokens join into, or -1, for whole arrays of ids. -1 joins nothing."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        joins = sorted(
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        self._pairs, self._ranks = np.array([*joins, (_NO_PAIR, -1)]).T.copy()
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        places = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[places] == pairs, self._ranks[places], -1)
+
+
+def merge_pieces(pieces: pa.Array, width: int, table: PairTable) -> pa.ListArray:
+    """``merge_piece`` for many pieces of at most ``width`` bytes, a power of two, in lockstep.
+
+    Each piece has a stretch of ``2 * width`` entries, from its ``base``, in every array. A round
+    makes one merge in every piece whose root still holds a pair.
+    """
+    data, offsets = flat_bytes(pieces)
+    piece, place = expand(np.diff(offsets))
+    ids = np.full((len(pieces), 2 * width), -1)
+    ids[piece, place] = table.byte_ids[data]
+    places = np.tile(np.arange(2 * width), len(pieces))
+    after, before = places + 1, places - 1
+
+    def leaf(start: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        return np.where(rank < 0, _NO_PAIR, rank * width + start)
+
+    tree = np.full(ids.shape, _NO_PAIR)
+    tree[piece, width + place] = leaf(place, table.join(ids[piece, place], ids[piece, place + 1]))
+    for node in range(width - 1, 0, -1):
+        tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])
+    tree, parts = tree.ravel(), ids.ravel()
+
+    def update(base: np.ndarray, start: np.ndarray, rank: np.ndarray) -> None:
+        node, least = width + start, leaf(start, rank)
+        for _ in range(width.bit_length() - 1):
+            at = base + node
+            tree[at] = least
+            least = np.minimum(least, tree[at ^ 1])
+            node >>= 1
+        tree[base + 1] = least
+
+    base = 2 * width * np.arange(len(pieces))
+    while len(base := base[tree[base + 1] != _NO_PAIR]):
+        token, start = np.divmod(tree[base + 1], width)
+        absorbed = after[base + start]
+        end = after[base + start] = after[base + absorbed]
+        before[base + end] = start
+        parts[base + start], parts[base + absorbed] = token, -1
+        update(base, absorbed, parts[base + absorbed])
+        update(base, start, table.join(token, parts[base + end]))
+        inner = start > 0
+        previous = before[base + start][inner]
+        update(base[inner], previous, table.join(parts[base[inner] + previous], token[inner]))
+    return to_lists(ids[ids >= 0].astype(np.int32), (ids >= 0).sum(axis=1))
+
+
+class Codec:
+    """Encodes and decodes Arrow arrays."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
         self.vocabulary = vocabulary
 
-    def __missing__(self, piece: str) -> bytes:
-        raw = piece.encode()
-        packed = array("i", merge_piece(raw, self.vocabulary.ranks)).tobytes()
-        if len(raw) <= CACHED_PIECE_BYTES:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = regex.compile(self.vocabulary.pattern).findall
-        ids, offsets = array("i"), [0]
-        for text in texts:
-            ids.frombytes(b"".join(map(self.__getitem__, split(text.as_py(), concurrent=False))))
-            offsets.append(len(ids))
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
+        rounds = [self._encode_round(texts[some]) for some in text_slices(texts, _ROUND_BYTES)]
+        return pa.chunked_array(rounds, pa.list_(pa.int32())).combine_chunks()
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten()
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
         parts = self._tokens.take(pc.if_else(known, ids, None))
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-        grouped = pa.ListArray.from_arrays(np.append(0, ends), parts, mask=lists.is_null())
-        return pc.binary_join(grouped, b"")
+        joined = pc.binary_join(to_lists(parts, lists.value_lengths().fill_null(0)), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
+
+    def _encode_round(self, texts: pa.Array) -> pa.ListArray:
+        split = [pa.array(self.vocabulary.split(text.as_py()), pa.binary()) for text in texts]
+        pieces = pa.concat_arrays(split).dictionary_encode()
+        encoded = self._encode_distinct(pieces.dictionary).take(pieces.indices)
+        firsts = np.cumsum([0, *map(len, split)])
+        return pa.ListArray.from_arrays(encoded.offsets.take(firsts), encoded.values)
+
+    def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece. One that is a token already is not merged at all."""
+        whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
+        tier = np.where(whole < 0, np.searchsorted(_WIDTHS, pc.binary_length(pieces)), -1)
+        encoded = [to_lists(whole[tier < 0], np.ones((tier < 0).sum()))]
+        for number, width in enumerate(_WIDTHS):
+            short = pieces.filter(tier == number)
+            for first in range(0, len(short), _TREES):
+                encoded.append(merge_pieces(short.slice(first, _TREES), width, self._pairs))
+        long = pieces.filter(tier == len(_WIDTHS)).to_pylist()
+        merged = [merge_piece(piece, self.vocabulary.ranks) for piece in long]
+        encoded.append(pa.array(merged, pa.list_(pa.int32())))
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(tier, kind="stable")))
+
+    @cached_property
+    def _pairs(self) -> PairTable:
+        return PairTable(self.vocabulary.ranks)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -117,8 +187,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     codec = ship(docs.sparkSession, Codec(vocabulary))
 
     @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(codec.value.encode, batches)
+    def token_ids(texts: pa.Array) -> pa.Array:
+        return codec.value.encode(texts)
 
     return docs.withColumn("token_ids", token_ids(text_or_empty(text)))
 

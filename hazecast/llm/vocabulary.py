@@ -2,15 +2,33 @@
 
 import base64
 import os
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from typing import Self
 
+import numpy as np
+import regex
+import tiktoken
+
+from hazecast.llm.arrays import runs
+
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 
 # How these vocabularies cut a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+
+# A private-use character, which no version of Unicode will make a letter or a number.
+_NEVER_A_LETTER = ""
+
+
+def _encoding(ranks: Mapping[bytes, int], pattern: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -20,7 +38,7 @@ class Vocabulary:
     pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
-        if any(bytes([byte]) not in self.ranks for byte in range(256)):
+        if not SINGLE_BYTES.keys() <= self.ranks.keys():
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
 
     @classmethod
@@ -32,3 +50,28 @@ class Vocabulary:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         entries = (line.split() for line in file.read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
+
+    def to_tiktoken(self) -> tiktoken.Encoding:
+        return _encoding(self.ranks, self.pattern)
+
+    def split(self, text: str) -> list[str]:
+        """The pieces of a text, cut exactly where tiktoken cuts."""
+        masked = self._newer_letters.sub(_NEVER_A_LETTER, text)
+        if masked == text:
+            return self._splitter.findall(text, concurrent=False)
+        return [text[match.start() : match.end()] for match in self._splitter.finditer(masked)]
+
+    @cached_property
+    def _splitter(self) -> "regex.Pattern":
+        return regex.compile(self.pattern)
+
+    @cached_property
+    def _newer_letters(self) -> re.Pattern:
+        """The letters and numbers that ``regex`` has from a later Unicode than tiktoken's."""
+        letter = r"[\p{L}\p{N}]"
+        ours = "".join(regex.findall(f"{letter}+", "".join(map(chr, range(0x40000)))))
+        theirs = bytes(_encoding(SINGLE_BYTES, letter).encode_ordinary(ours)).decode()
+        points = np.array(sorted(map(ord, {*ours, _NEVER_A_LETTER} - set(theirs))))
+        starts, lengths = runs(points - np.arange(len(points)))
+        spans = "".join(f"{chr(p)}-{chr(p + n - 1)}" for p, n in zip(points[starts], lengths))
+        return re.compile(f"[{chr(points[0])}-{chr(points[-1])}](?<=[{spans}])")

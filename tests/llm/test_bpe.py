@@ -10,21 +10,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hazecast.llm import bpe, queries
-from hazecast.llm.vocabulary import Vocabulary
+from hazecast.llm.vocabulary import SINGLE_BYTES, Vocabulary
 from hazecast.session import small_frame
 from tests.llm import corpus
 
-BYTES = {bytes([byte]): byte for byte in range(256)}
-
 
 @pytest.fixture(scope="module")
 def library(vocabulary) -> tiktoken.Encoding:
-    ranks, pattern = vocabulary.ranks, vocabulary.pattern
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return vocabulary.to_tiktoken()
 
 
 def merge_by_rescanning(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    parts = [piece] if piece in ranks else [bytes([byte]) for byte in piece]
+    parts = [bytes([byte]) for byte in piece]
     while True:
         pairs = [left + right for left, right in zip(parts, parts[1:])]
         known = [(ranks[pair], place) for place, pair in enumerate(pairs) if pair in ranks]
@@ -35,14 +32,19 @@ def merge_by_rescanning(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=1))
-def test_the_tree_merges_like_a_rescan(tokens, piece):
-    ranks = BYTES | {token.encode(): 256 + place for place, token in enumerate(tokens)}
-    assert bpe.merge_piece(piece.encode(), ranks) == merge_by_rescanning(piece.encode(), ranks)
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5).map(str.encode), unique=True),
+    st.lists(st.text("ab", min_size=1, max_size=16).map(str.encode), min_size=1),
+)
+def test_the_trees_merge_like_a_rescan_alone_and_in_lockstep(tokens, pieces):
+    ranks = SINGLE_BYTES | {token: 256 + place for place, token in enumerate(tokens)}
+    expected = [merge_by_rescanning(piece, ranks) for piece in pieces]
+    assert [bpe.merge_piece(piece, ranks) for piece in pieces] == expected
+    assert bpe.merge_pieces(pa.array(pieces), 16, bpe.PairTable(ranks)).to_pylist() == expected
 
 
 def test_equal_ranks_merge_from_the_left():
-    assert bpe.merge_piece(b"aaaaa", BYTES | {b"aa": 256}) == [256, 256, ord("a")]
+    assert bpe.merge_piece(b"aaaaa", SINGLE_BYTES | {b"aa": 256}) == [256, 256, ord("a")]
 
 
 def test_any_text_encodes_as_in_the_library(vocabulary, library):
@@ -66,11 +68,11 @@ def test_every_character_is_split_off_as_in_the_library(vocabulary, library):
     assert same
 
 
-def test_a_full_cache_changes_nothing(vocabulary, library, monkeypatch):
-    monkeypatch.setattr(bpe, "CACHED_PIECES", 5)
-    codec, text = bpe.Codec(vocabulary), corpus.prose(200, 0)
-    assert codec.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
-    assert len(codec) <= 5
+def test_pieces_of_every_width_over_several_rounds(vocabulary, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_ROUND_BYTES", 20_000)
+    texts = ["".join(corpus.words(40, width))[:width] for width in range(140)]
+    encoded = bpe.Codec(vocabulary).encode(pa.array(texts))
+    assert encoded.to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_corpus_dir", "empty_corpus_dir"])
