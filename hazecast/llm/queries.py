@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm import bpe, licenses, mixing, quality, secrets, sharding
+from hazecast.llm import bpe, licenses, mixing, neighbours, passages, quality, secrets, sharding
 from hazecast.llm.license_texts import starter_catalog
+from hazecast.llm.near_duplicates import NearDuplicates
 from hazecast.llm.vocabulary import Vocabulary
 from hazecast.sources.tables import table_path
 
@@ -113,3 +114,25 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*secrets.SHAPES)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by the smallest id in it."""
+    return NearDuplicates().classify(read_documents(spark, data_dir)).select("doc_id", "class_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return passages.remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all vectors, by inner product, for each one whose id is divisible by 20."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
