@@ -98,15 +98,11 @@ def marked_runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     return starts, ends, np.diff(np.searchsorted(starts, offsets))
 
 
-def word_hashes(
-    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The text and a 64-bit hash of every word, a word being a run of bytes marked ``in_word``."""
-    starts, ends, counts = marked_runs(in_word, offsets)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, none of them empty, read eight bytes at a time."""
     lengths = ends - starts
-    word, step = expand((lengths + 7) >> 3)
-    chunks = octets(data)[starts[word] + 8 * step]
-    chunks &= LOW_BYTES[np.minimum(lengths[word] - 8 * step, 8)]
+    span, step = expand((lengths + 7) >> 3)
+    chunks = octets(data)[starts[span] + 8 * step]
+    chunks &= LOW_BYTES[np.minimum(lengths[span] - 8 * step, 8)]
     chunks += step.view(np.uint64) * GOLDEN
-    hashes = np.add.reduceat(mix(chunks), np.flatnonzero(step == 0)) + lengths.view(np.uint64)
-    return np.repeat(np.arange(len(counts)), counts), hashes
+    return np.add.reduceat(mix(chunks), np.flatnonzero(step == 0)) + lengths.view(np.uint64)

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hazecast.llm.arrays import GOLDEN, expand, flat_bytes, mix, run_heads, runs, word_hashes
+from hazecast.llm import arrays
+from hazecast.llm.arrays import GOLDEN, expand, mix, run_heads, runs
 
 # The weight of a shingle that occurs so many times. Weights are multiples of 1/64, so that sums of
 # them are exact in any order.
@@ -43,9 +44,9 @@ class Bags(NamedTuple):
 
 def shingle(texts: pa.Array, words: int, weighting: str) -> Bags:
     """The runs of ``words`` lower-cased words in each text. A shorter text is a single shingle."""
-    data, offsets = flat_bytes(pc.utf8_lower(texts))
-    word_text, hashes = word_hashes(data, offsets, (data != 32) & ((data < 9) | (data > 13)))
-    counts = np.bincount(word_text, minlength=len(texts))
+    data, offsets = arrays.flat_bytes(pc.utf8_lower(texts))
+    *spans, counts = arrays.marked_runs((data != 32) & ((data < 9) | (data > 13)), offsets)
+    word_text, hashes = np.repeat(np.arange(len(texts)), counts), arrays.span_hashes(data, *spans)
     # Each text's words are followed by zeros, which fill the shingle of a short one.
     spaced = np.zeros(len(hashes) + words * (len(texts) + 1), np.uint64)
     spaced[np.arange(len(hashes)) + words * word_text] = hashes

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hazecast.llm import bpe, licenses, mixing, neighbours, passages, quality, secrets, sharding
 from hazecast.llm.license_texts import starter_catalog
 from hazecast.llm.near_duplicates import NearDuplicates
+from hazecast.llm.toxicity import ToxicityModel
 from hazecast.llm.vocabulary import Vocabulary
 from hazecast.sources.tables import table_path
 
@@ -25,6 +26,15 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that has seen no label of the ``held_out`` fifth."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    scored = ToxicityModel.fit(docs, labels).transform(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def _ids_sha256(token_ids: str) -> Column:
     @F.arrow_udf("string")
     def ids_sha256(lists: pa.Array) -> pa.Array:

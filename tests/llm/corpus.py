@@ -40,7 +40,7 @@ ODD_TEXTS = [
     "a a a a",
     "x y z x y z x",
     "line\nline\n\n \nline\r\nline\n \n",
-    "no break spaces \x1c\x85 stay\x00within words",
+    "no\N{NO-BREAK SPACE}break\N{EM SPACE}spaces \x1c\x85 stay\x00within words",
     "\U0001f600 \U0001d4b3\U0001d4b4 é 中文 İstanbul <|endoftext|> #*$%&|<>",
     prose(49, 1),
     prose(50, 2),
