@@ -23,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 # A private-use character, which no version of Unicode will make a letter or a number.
-_NEVER_A_LETTER = ""
+_NEVER_A_LETTER = chr(0xE000)
 
 
 def _encoding(ranks: Mapping[bytes, int], pattern: str) -> tiktoken.Encoding:

@@ -99,7 +99,7 @@ def test_repeated_rows_broken_bytes_and_clashing_columns(spark, vocabulary):
     docs = corpus.with_clashes(docs, "token_ids", "decoded")
     result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     corpus.assert_bystanders_kept(result)
-    assert [row.decoded for row in result.collect()] == ["A�".encode()] * 2
+    assert [row.decoded for row in result.collect()] == ["A\N{REPLACEMENT CHARACTER}".encode()] * 2
 
 
 def test_a_vocabulary_must_cover_every_byte():
