@@ -6,7 +6,7 @@ about one in fourteen, need sorting, and they can be partitioned by their seed.
 
 Documents are dealt once into blocks of a few megabytes, which then talk twice to as many buckets:
 
-1. Blocks send their seeds, and learn which occur more than once in the corpus.
+1. Blocks send their seeds, and learn which occur in more than one document.
 2. Blocks send the text around those anchors. A bucket sorts the suffixes that lead away from them,
    forwards and backwards, and answers how far an earlier document covers each.
 
@@ -15,6 +15,7 @@ sent one by one, each to the bucket of its own hash.
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -37,9 +38,25 @@ _WINDOWS_AT_ONCE = 1 << 15
 _FRAGMENTS_AT_ONCE = 1 << 18
 _POSITION = np.uint64((1 << 20) - 1)
 
-_SEED_COUNTS = Parcels(tag="u4", count="u4")
+_SEED_COUNTS = Parcels(tag="u4", count="u4", in_several="?")
 _REPEATED_SEEDS = Parcels(tag="u4", hot="?")
-_VERDICTS = Parcels(ticket="i4", back="u2", ahead="u2")
+_VERDICTS = Parcels(ticket="i4", back="u1", ahead="u1")
+
+
+def _number_rows(matrix: np.ndarray) -> np.ndarray:
+    """A number for each row of bytes: equal for equal rows, and rising as new ones appear."""
+    rows = arrays.to_binaries(matrix, np.full(len(matrix), matrix.shape[1]))
+    return rows.dictionary_encode().indices.to_numpy()
+
+
+def _pack_notes(notes: np.ndarray) -> bytes:
+    """Rows of three numbers. They mostly rise in small steps, and so compress to a byte or two."""
+    return zlib.compress(np.diff(notes, axis=0, prepend=0).astype("i4").tobytes(), 1)
+
+
+def _unpack_notes(packed: pa.ChunkedArray) -> np.ndarray:
+    parts = [b"", *map(zlib.decompress, packed.drop_null().to_pylist())]
+    return np.vstack([np.frombuffer(part, "i4").reshape(-1, 3).cumsum(axis=0) for part in parts])
 
 
 class _Fragments(NamedTuple):
@@ -122,19 +139,23 @@ class _Search:
     @property
     def contexts(self) -> Parcels:
         width = f"({self.reach + self.length},)u1"
-        return Parcels(tag="u4", doc_id="i8", ticket="i4", back="u2", ahead="u2", context=width)
+        return Parcels(doc_id="i8", ticket="i4", back="u1", ahead="u1", context=width)
 
     def count_seeds(self, docs: pa.Table) -> pa.Table:
         block = _Block(docs)
-        keys = self._keys(block, block.fragments(self.length, self.seed).anchor, self.seed)
-        keys, counts = np.unique(keys, return_counts=True)
-        return _SEED_COUNTS.pack(block.number, keys >> 32, keys, counts)
+        anchors = block.fragments(self.length, self.seed).anchor
+        keys = self._keys(block, anchors, self.seed)
+        order = np.argsort(keys)
+        keys, doc_ids = keys[order], block.doc_ids(anchors)[order]
+        starts, counts = arrays.runs(keys)
+        in_several = np.minimum.reduceat(doc_ids, starts) < np.maximum.reduceat(doc_ids, starts)
+        return _SEED_COUNTS.pack(block.number, keys[starts] >> 32, keys[starts], counts, in_several)
 
     def find_repeated_seeds(self, parcels: pa.Table) -> pa.Table:
-        senders, tags, counts = _SEED_COUNTS.unpack(parcels)
+        senders, tags, counts, in_several = _SEED_COUNTS.unpack(parcels)
         _, seed = np.unique(tags, return_inverse=True)
         totals = np.bincount(seed, counts)[seed]
-        repeated = totals > 1
+        repeated = np.bincount(seed, 1 + in_several)[seed] > 1
         answers = senders[repeated], tags[repeated], totals[repeated] > self.hot_count
         return _REPEATED_SEEDS.pack(parcels["target"][0].as_py(), *answers)
 
@@ -157,7 +178,7 @@ class _Search:
         rows, tickets = [], 0
         for portion in chain(portions, self._single_windows(block, fragments.take(is_hot))):
             parcels, notes, tickets = self._send_distinct(block, *portion, tickets)
-            own = {"target": [block.number], "sender": [block.number], "notes": [notes.tobytes()]}
+            own = {"target": [block.number], "sender": [block.number], "notes": [notes]}
             rows += [parcels, pa.table(own)]
         return pa.concat_tables(rows, promote_options="default")
 
@@ -167,10 +188,11 @@ class _Search:
         Two windows that start ``offset`` bytes before their anchors are equal if the backward
         suffixes agree on that many bytes and the forward suffixes on the rest.
         """
-        senders, tags, doc_ids, tickets, back, ahead, contexts = self.contexts.unpack(parcels)
-        forward = sort_suffixes(contexts[:, self.reach :], ahead, tags)
-        backward = sort_suffixes(contexts[:, self.reach - 1 :: -1], back, tags)
-        found_back, found_ahead = np.zeros((2, len(tags)), np.int64)
+        senders, doc_ids, tickets, back, ahead, contexts = self.contexts.unpack(parcels)
+        seeds = _number_rows(contexts[:, self.reach : self.length])
+        forward = sort_suffixes(contexts[:, self.reach :], ahead, seeds)
+        backward = sort_suffixes(contexts[:, self.reach - 1 :: -1], back, seeds)
+        found_back, found_ahead = np.zeros((2, len(seeds)), np.int64)
         for offset in range(self.reach + 1):
             holders = np.flatnonzero((back >= offset) & (ahead >= self.length - offset))
             windows = forward.classes(self.length - offset) << 32 | backward.classes(offset)
@@ -187,7 +209,7 @@ class _Search:
 
     def cut(self, docs: pa.Table, verdicts: pa.Table) -> pa.Table:
         block = _Block(docs)
-        noted, starts, ends = arrays.flat_bytes(verdicts["notes"])[0].view("i4").reshape(-1, 3).T
+        noted, starts, ends = _unpack_notes(verdicts["notes"]).T
         _, tickets, back, ahead = _VERDICTS.unpack(verdicts)
         # The last entry is for the spans without a ticket, which were settled within the block.
         widening = np.zeros((2, noted.max(initial=0) + 2), np.int64)
@@ -224,7 +246,7 @@ class _Search:
 
     def _send_distinct(
         self, block: _Block, fragments: _Fragments, keys: np.ndarray, first_ticket: int
-    ) -> tuple[pa.Table, np.ndarray, int]:
+    ) -> tuple[pa.Table, bytes, int]:
         """Parcels with the first of all equal fragments, notes on them all, and the next ticket."""
         anchor, back, ahead = fragments
         places = np.arange(-self.reach, self.length, dtype=np.int16)
@@ -232,20 +254,18 @@ class _Search:
         contexts = sliding_window_view(padded, len(places))[anchor]
         limits = np.column_stack([-back, ahead]).astype(np.int16)
         contexts *= (places >= limits[:, :1]) & (places < limits[:, 1:])
-        identity = np.hstack([contexts, limits.view(np.uint8)])
-        rows = arrays.to_binaries(identity, np.full(len(anchor), identity.shape[1]))
-        kind = rows.dictionary_encode().indices.to_numpy()
+        kind = _number_rows(np.hstack([contexts, limits.view(np.uint8)]))
         _, firsts = np.unique(kind, return_index=True)
 
         doc_ids, tickets = block.doc_ids(anchor), first_ticket + kind
-        fields = (keys >> 32, keys, doc_ids, tickets, back, ahead, contexts)
+        fields = (keys >> 32, doc_ids, tickets, back, ahead, contexts)
         parcels = self.contexts.pack(block.number, *(field[firsts] for field in fields))
         later = doc_ids > doc_ids[firsts][kind]
         settled = block.covered((anchor - back)[later], (anchor + ahead)[later])
         starts, ends, _ = arrays.marked_runs(settled, block.offsets)
         waiting = np.column_stack([tickets, anchor, anchor])[~later]
         notes = np.vstack([waiting, np.column_stack([np.full_like(starts, -1), starts, ends])])
-        return parcels, notes.astype("i4"), first_ticket + len(firsts)
+        return parcels, _pack_notes(notes), first_ticket + len(firsts)
 
 
 def _by(rows: DataFrame, key: str) -> GroupedData:
@@ -271,8 +291,8 @@ def remove_repeats(
     searched whole, in a few times its size in memory. ``block_bytes`` and ``hot_count``, the
     occurrences beyond which a seed is spread out, set the size of tasks and not the result.
     """
-    if not 2 <= length <= 1000:
-        raise ValueError("The length must be between 2 and 1000 bytes.")
+    if not 2 <= length <= 255:
+        raise ValueError("The length must be between 2 and 255 bytes.")
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     texts = docs.select(F.col(doc_id).cast("long"), content).toDF("doc_id", "content")
     total = texts.agg(F.sum(F.length("content").cast("long") + length)).first()[0] or 0
