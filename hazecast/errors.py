@@ -19,3 +19,7 @@ class NotEnoughData(JobRefused):
 
 class IngestFailed(JobRefused):
     """No city could be ingested."""
+
+
+class OutOfOrder(JobRefused):
+    """Rows have arrived that belong before those which a stream has already worked off."""

@@ -4,9 +4,10 @@ Spark's CSV reader applies one header to all its files and ``from_csv`` takes on
 width, whereas every file here has a header of its own.
 """
 
-# Quotes only count at the start of a cell. Possessive matching keeps long files off the stack.
-_CELL = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+# Quotes only count at the start of a cell, and a carriage return only before a line feed.
+# Possessive matching keeps long files off the stack.
+_CELL = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 _QUOTED_PART = r'\A"((?:[^"]++|"")*+)"?'
 
 

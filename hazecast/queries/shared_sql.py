@@ -127,7 +127,9 @@ def payload_status(feed: str) -> str:
     sound_list = """(coalesce(json_type(body, '$.hourly.@'), 'NULL') = 'NULL'
         OR json_array_length(body, '$.hourly.@') = len(times)
         AND json_type(body, '$.hourly.@[*]').list_filter(
-            lambda kind: kind NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')) = [])"""
+            lambda kind: kind NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')) = []
+        AND json_extract_string(body, '$.hourly.@[*]').list_filter(
+            lambda entry: isinf(try_cast(entry AS double))) = [])"""
     shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?"
     return f"""(SELECT *, CASE WHEN {feed}_json IS NULL THEN 'no_answer'
         WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'not_json'
@@ -163,11 +165,12 @@ def first_features(hours: str) -> str:
 
 def csv_records(source: str, content: str) -> str:
     """The rows of a table of CSV files, once per record, with its ``record_no`` and ``cells``."""
-    cell = r'(?:"(?:[^"]|"")*"?)?[^,\r\n]*'
+    cell = r'(?:"(?:[^"]|"")*"?)?[^,\n]*'
     return rf"""(SELECT *,
         list_transform(regexp_extract_all(',' || record, ',({cell})', 1), lambda c:
             if(c LIKE '"%', replace(regexp_replace(c[2:], '"$', ''), '""', '"'), c)) AS cells
     FROM (SELECT * EXCLUDE (lines), unnest(lines) AS record, unnest(range(len(lines))) AS record_no
-        FROM (SELECT * EXCLUDE (content), list_filter(
-                regexp_extract_all({content}, '{cell}(?:,{cell})*'), lambda r: r <> '') AS lines
+        FROM (SELECT * EXCLUDE (content), regexp_extract_all({content}, '{cell}(?:,{cell})*\n?')
+                .list_transform(lambda r: regexp_replace(r, '\r?\n$', ''))
+                .list_filter(lambda r: r <> '') AS lines
             FROM {source})))"""

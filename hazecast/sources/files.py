@@ -1,7 +1,9 @@
-"""Folders and small files on whatever file system Spark can reach. Nothing here deletes."""
+"""Folders and small files on whatever file system Spark can reach."""
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,18 +29,26 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.child(name)))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries whose name matches a glob."""
-        return len(self._matches(pattern))
+    def names(self, pattern: str) -> list[str]:
+        """The entries whose name matches a glob, in order. Subfolders are not opened."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
 
     def pending(self) -> str:
         """A new hidden path to write to. What a stopped job leaves there is never read."""
         return self.child(f"{_PENDING}/{uuid.uuid4().hex}")
 
+    @contextmanager
+    def drafting(self) -> Iterator[str]:
+        """A ``pending`` path of which whatever was not published is removed at the end."""
+        draft = self.pending()
+        yield draft
+        self._files.delete(self._hadoop_path(draft), True)
+
     def publish(self, pending: str, name: str) -> str:
         """Make a finished ``pending`` folder visible as ``name``, and return its path."""
         target = self.child(name)
         source, destination = self._hadoop_path(pending), self._hadoop_path(target)
+        self._files.mkdirs(destination.getParent())
         if self.has(name) or not self._files.rename(source, destination):
             raise OSError(f"Could not publish {target}; is another job writing to this folder?")
         return target

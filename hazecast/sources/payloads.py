@@ -17,30 +17,33 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'mismatch')"
 )
+_IS_INFINITE = "value -> abs(value) = double('Infinity')"
 
 
 def _parse(payload: str, members: str) -> str:
     """SQL that reads a payload as an object with the declared ``members``.
 
-    ``from_json`` ignores whatever follows the first value. Inside an envelope, trailing text
-    breaks the syntax or keeps the parser from reaching ``complete``.
+    ``from_json`` ignores whatever follows the first value, so the payload is put into a list
+    between two guards. They hold its digest, which it cannot forge by closing the list itself.
     """
-    envelope = f"""concat('{{"body":[', {payload}, '],"complete":true}}')"""
-    schema = f"body array<struct<{members}>>, complete boolean, mismatch string"
+    guard = f"""'{{"guard":"', md5({payload}), '"}}'"""
+    envelope = f"""concat('{{"body":[', {guard}, ',', {payload}, ',', {guard}, ']}}')"""
+    schema = f"body array<struct<{members}, guard string>>, mismatch string"
     return f"from_json({envelope}, '{schema}', {_STRICT_JSON})"
 
 
-def _conforms(parsed: str) -> str:
+def _conforms(parsed: str, payload: str) -> str:
+    guarded = " AND ".join(f"get({parsed}.body, {n}).guard = md5({payload})" for n in (0, 2))
     return (
-        f"({parsed}.mismatch IS NULL AND {parsed}.complete AND array_size({parsed}.body) = 1"
-        f" AND get({parsed}.body, 0) IS NOT NULL) IS TRUE"
+        f"({parsed}.mismatch IS NULL AND array_size({parsed}.body) = 3 AND {guarded}"
+        f" AND get({parsed}.body, 1) IS NOT NULL) IS TRUE"
     )
 
 
 def _fault(payload: str) -> str:
     """SQL that says why a payload is unusable. Only such payloads are parsed a second time."""
-    is_object = f"exists(array({_parse(payload, 'hourly string')}), p -> {_conforms('p')})"
-    times = f"get({_parse(payload, 'hourly struct<time array<string>>')}.body, 0).hourly.time"
+    is_object = f"exists(array({_parse(payload, 'hourly string')}), p -> {_conforms('p', payload)})"
+    times = f"get({_parse(payload, 'hourly struct<time array<string>>')}.body, 1).hourly.time"
     return (
         f"CASE WHEN {payload} IS NULL THEN 'no_answer' WHEN NOT {is_object} THEN 'not_json'"
         f" WHEN array_size({times}) > 0 THEN 'malformed' ELSE 'no_data' END"
@@ -51,17 +54,19 @@ def _decode_feed(fetches: DataFrame, feed: str) -> DataFrame:
     measures, payload = FEED_MEASURES[feed], f"{feed}_json"
     lists = ", ".join(f"{name} array<double>" for name in measures)
     parsed = _parse(payload, f"hourly struct<time array<string>, {lists}>")
+    conforms = _conforms("_parsed", payload)
     times = f"transform(_hourly.time, entry -> {to_time('entry', FEED_TIME_SHAPE)})"
     usable = " AND ".join(
         [
             "array_size(_times) > 0 AND NOT exists(_times, entry -> entry IS NULL)",
             *(f"(array_size(_hourly.{name}) = size(_times)) IS NOT FALSE" for name in measures),
+            *(f"exists(_hourly.{name}, {_IS_INFINITE}) IS NOT TRUE" for name in measures),
         ]
     )
     typed = ", ".join(["_times AS time", *(f"_hourly.{name} AS {name}" for name in measures)])
     return (
         fetches.selectExpr("*", f"{parsed} AS _parsed")
-        .selectExpr("*", f"if({_conforms('_parsed')}, _parsed.body[0].hourly, NULL) AS _hourly")
+        .selectExpr("*", f"if({conforms}, _parsed.body[1].hourly, NULL) AS _hourly")
         .selectExpr("*", f"{times} AS _times")
         .selectExpr("*", f"if({usable}, struct({typed}), NULL) AS {feed}")
         .selectExpr("*", f"if({feed} IS NULL, {_fault(payload)}, 'ok') AS {feed}_status")
@@ -71,7 +76,7 @@ def _decode_feed(fetches: DataFrame, feed: str) -> DataFrame:
 
 def distinct_fetches(fetches: DataFrame) -> DataFrame:
     """Each fetch once, spread over the cores for decoding."""
-    return spread(fetches.dropDuplicates(["fetch_id"]), "fetch_id")
+    return spread(fetches, "fetch_id").dropDuplicates(["fetch_id"])
 
 
 def decode(fetches: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ def decode(fetches: DataFrame) -> DataFrame:
 
     ``air`` and ``weather`` are null for an unusable payload. ``air_status`` and ``weather_status``
     are then ``no_answer``, ``not_json``, ``no_data`` (no times) or ``malformed`` (a bad time, or
-    a list that is ragged or holds anything but numbers and nulls), and otherwise ``ok``.
+    a list that is ragged or holds anything but finite numbers and nulls), and otherwise ``ok``.
     """
     decoded = distinct_fetches(fetches)
     for feed in FEED_MEASURES:

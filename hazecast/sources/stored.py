@@ -1,8 +1,8 @@
 """Parquet tables that jobs add to: the feature store, the run history and their like.
 
-Each write becomes a subfolder of its own, which appears only once it is complete. A job that
-is stopped therefore leaves nothing behind that a rerun could double. Every table expects one
-writer at a time and can be read by any Parquet reader.
+A write becomes a subfolder of each month that it touches, which appears only once it is complete.
+A job that is stopped therefore leaves nothing behind that a rerun could double. Every table expects
+one writer at a time and can be read by any Parquet reader.
 """
 
 import uuid
@@ -21,6 +21,8 @@ from hazecast.session import materialize, small_frame
 from hazecast.sources.files import Folder
 from hazecast.sources.tables import read_parquet
 
+_VISIBLE = "[^_.]*"
+
 
 def _date_list(dates: Iterable[date]) -> str:
     return f"({', '.join(f'DATE {day.isoformat()!r}' for day in dates) or 'NULL'})"
@@ -29,8 +31,8 @@ def _date_list(dates: Iterable[date]) -> str:
 class StoredTable:
     """An append-only table, laid out by the date of ``dated_by`` if that is given.
 
-    It then has a folder per month, whose files are clustered by date. Readers skip other months
-    by name and other dates by Parquet's statistics, and a long history needs few folders.
+    It then has a folder per month, whose files are clustered by date. A reader of some dates never
+    opens the other months' folders, and skips other dates by Parquet's statistics.
     """
 
     def __init__(
@@ -49,46 +51,45 @@ class StoredTable:
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """All rows, or only those of ``dates``. An absent table reads as empty."""
-        if not self.folder.count("[^_.]*"):
-            return small_frame(self.spark, [], self.schema)
-        dated = StructType(list(self.schema)).add("date", DATE).add("period", DATE)
-        rows = self.spark.read.schema(dated).parquet(self.folder.path)
-        if dates is not None:
-            months = {day.replace(day=1) for day in dates}
-            rows = rows.where(f"period IN {_date_list(months)} AND date IN {_date_list(dates)}")
-        return nan_to_null(rows, self.schema.names)
-
-    def has_write(self, write_id: str) -> bool:
-        """Whether the append with this id went through, which tells a retry what is left to do."""
-        return self.folder.has(f"write={write_id}")
-
-    def append(self, rows: DataFrame, write_id: str | None = None) -> str:
-        """Add ``rows`` and return the folder that holds them. An id can be used only once."""
+        if dates is None:
+            return self._scan([self.folder.path] if self.folder.names(_VISIBLE) else [])
+        months = sorted({f"period={day.replace(day=1)}" for day in dates})
+        paths = [self.folder.child(month) for month in months if self.folder.has(month)]
+        return self._scan(paths, f"date IN {_date_list(dates)}")
+
+    def append(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
+        """Add ``rows`` and read back what was added. Without any rows, the table is left as it is.
+
+        Repeating a write under its id adds only the months that the first attempt did not reach.
+        """
         self._require_own_layout()
-        rows = rows.select(*self.schema.names).to(self.schema)
-        if self.dated_by:
-            # Rebalancing gives a small date one file and splits a large one over many tasks.
-            dated = rows.withColumn("date", F.to_date(self.dated_by)).hint("rebalance", "date")
-            monthly = dated.withColumn("period", F.trunc("date", "month"))
-            writer = monthly.sortWithinPartitions("period", "date").write.partitionBy("period")
-        else:
-            writer = rows.write
-        pending = self.folder.pending()
-        writer.parquet(pending)
-        return self.folder.publish(pending, f"write={write_id or uuid.uuid4()}")
+        rows, write = rows.select(*self.schema.names).to(self.schema), write_id or uuid.uuid4()
+        with self.folder.drafting() as draft:
+            if self.dated_by:
+                # Rebalancing gives a small date one file and splits a large one over many tasks.
+                dated = rows.withColumn("date", F.to_date(self.dated_by)).hint("rebalance", "date")
+                monthly = dated.withColumn("period", F.trunc("date", "month"))
+                clustered = monthly.sortWithinPartitions("period", "date")
+                clustered.write.partitionBy("period").parquet(draft)
+                months = Folder(self.spark, draft).names(_VISIBLE)
+                parts = {f"{month}/write={write}": f"{draft}/{month}" for month in months}
+            else:
+                rows.write.parquet(draft)
+                parts = {} if self._scan([draft]).isEmpty() else {f"write={write}": draft}
+            absent = [name for name in parts if not self.folder.has(name)]
+            return self._scan([self.folder.publish(parts[name], name) for name in absent])
 
     def insert_absent(self, rows: DataFrame) -> DataFrame:
         """Add those of the uniquely keyed ``rows`` whose key is new, and read them back.
 
         A key must always come with the same date, as only the dates in ``rows`` are searched.
-        The cost thus follows the size of the batch and not that of the table.
+        The cost thus follows the batch and its months, and not the size of the table.
         """
-        self._require_own_layout()
-        if self.folder.count("write=*"):
+        if self._require_own_layout():
             rows = materialize(rows.select(*self.schema.names))
             stored = self.read(self.dates_in(rows))
             rows = rows.join(stored.select(*self.key), self.key, "left_anti")
-        return read_parquet(self.spark, self.append(rows), self.schema)
+        return self.append(rows)
 
     def dates_in(self, rows: DataFrame) -> list[date] | None:
         """The dates that ``rows`` belong to, or None for a table that is not dated."""
@@ -96,9 +97,19 @@ class StoredTable:
             return None
         return [day for (day,) in rows.select(F.to_date(self.dated_by)).distinct().collect()]
 
-    def _require_own_layout(self) -> None:
-        if self.folder.count("[^_.]*") != self.folder.count("write=*"):
+    def _scan(self, paths: Sequence[str], condition: str = "true") -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("date", DATE))
+        rows = reader.option("recursiveFileLookup", True).parquet(*paths)
+        return nan_to_null(rows.where(condition), self.schema.names)
+
+    def _require_own_layout(self) -> list[str]:
+        """The table's top-level folders. Refuses one that holds anything else."""
+        names = self.folder.names(_VISIBLE)
+        if not all(name.startswith("period=" if self.dated_by else "write=") for name in names):
             raise JobRefused(f"{self.folder.path} holds other files; import them into a new table.")
+        return names
 
 
 class FeatureStore(StoredTable):

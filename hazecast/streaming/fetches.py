@@ -40,10 +40,14 @@ def status_table(spark: SparkSession, path: str) -> CurrentTable:
 
 def start_ingest(landing: Landing, registry: DataFrame, deployment: Deployment) -> StreamingQuery:
     """Store the new hours of each fetch as it arrives, however late, and log the failed ones."""
-    fetches = landing.read(deployment.spark, FEED_FETCHES)
-    return landing.start(
-        fetches, lambda batch, _: store_fetches(batch, registry, deployment), deployment.home
-    )
+
+    def store(batch: DataFrame, _: int) -> None:
+        store_fetches(batch, registry, deployment)
+
+    def start_job(ordered: Landing) -> StreamingQuery:
+        return ordered.start(ordered.read(deployment.spark, FEED_FETCHES), store, deployment.home)
+
+    return landing.in_order(deployment.spark, FEED_FETCHES, start_job, deployment.home)
 
 
 def start_alerts(

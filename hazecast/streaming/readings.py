@@ -1,9 +1,6 @@
-"""Streams over arriving readings, in which each hour of a city counts only the first time.
+"""Streams over arriving readings, in which each hour of a city counts only the first time."""
 
-Files are expected in the order of their rows' ``landed_at``.
-"""
-
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +34,12 @@ def first_arrivals(readings: DataFrame, late_days: int = LATE_DAYS) -> DataFrame
     ``dropDuplicates`` would keep an arbitrary row of a batch. An aggregate keeps the first, and
     is reduced before the shuffle, so a much-repeated hour costs no more than any other.
 
-    State holds an hour until the landing clock has made it too late. Forecast hours run ahead of
-    that clock, so their own watermark would expire hours too early. The clock therefore joins the
-    stream as a second input, and Spark takes the lower of the two watermarks.
+    Batches must come in landing order. State then holds an hour until the landing clock has made
+    it too late. Forecast hours run ahead of that clock, so their own watermark would expire hours
+    too early. The clock therefore joins the stream as a second input, of one column, and Spark
+    takes the lower of the two watermarks.
     """
-    # The extra day covers daylight saving in the cast, and files that arrive slightly out of turn.
+    # The extra day covers daylight saving in the cast.
     horizon = f"{late_days + 1} days"
     others = [name for name in readings.columns if name not in (*HOUR_KEY, *ARRIVAL_ORDER)]
     hours = readings.where(f"time >= landed_at - INTERVAL {late_days} DAYS").select(
@@ -62,21 +60,20 @@ def first_arrivals(readings: DataFrame, late_days: int = LATE_DAYS) -> DataFrame
     return seen.where("is_new AND reading IS NOT NULL").select(*HOUR_KEY, "reading.*")
 
 
-def _write_each_batch_once(
+def _start(
     landing: Landing,
-    stream: DataFrame,
+    columns: Sequence[str],
+    late_days: int,
     write: Callable[[DataFrame, str], object],
     table: StoredTable,
 ) -> StreamingQuery:
-    def handle(batch: DataFrame, number: int) -> None:
-        write_id = f"batch-{number}"
-        if table.has_write(write_id):
-            # A replayed batch must still be run through, or its state would not be saved.
-            batch.count()
-        else:
-            write(batch, write_id)
+    """Write each batch of first arrivals under an id that a replay of it will use again."""
+
+    def start_job(ordered: Landing) -> StreamingQuery:
+        firsts = first_arrivals(ordered.read(table.spark, READINGS).select(*columns), late_days)
+        return ordered.start(firsts, lambda batch, n: write(batch, f"batch-{n}"), table.folder.path)
 
-    return landing.start(stream, handle, table.folder.path)
+    return landing.in_order(table.spark, READINGS, start_job, table.folder.path)
 
 
 def reading_table(spark: SparkSession, path: str) -> StoredTable:
@@ -87,8 +84,7 @@ def start_dedup(
     landing: Landing, output: StoredTable, late_days: int = LATE_DAYS
 ) -> StreamingQuery:
     """Pass the first timely reading of each city and hour on to ``output``."""
-    firsts = first_arrivals(landing.read(output.spark, READINGS), late_days)
-    return _write_each_batch_once(landing, firsts, output.append, output)
+    return _start(landing, READINGS.names, late_days, output.append, output)
 
 
 class DailyTable:
@@ -132,6 +128,5 @@ def start_daily_exceedance(
     landing: Landing, daily: DailyTable, late_days: int = LATE_DAYS
 ) -> StreamingQuery:
     """Keep ``daily`` up to date with the hazardous hours of each city."""
-    readings = landing.read(daily.updates.spark, READINGS)
-    firsts = first_arrivals(readings.select(*HOUR_KEY, *ARRIVAL_ORDER, "us_aqi"), late_days)
-    return _write_each_batch_once(landing, firsts, daily.add, daily.updates)
+    columns = [*HOUR_KEY, *ARRIVAL_ORDER, "us_aqi"]
+    return _start(landing, columns, late_days, daily.add, daily.updates)

@@ -1,36 +1,52 @@
 """Running a job on each micro-batch of the files that land in a folder."""
 
+import logging
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from hazecast.errors import OutOfOrder
 from hazecast.functions.numbers import nan_to_null
-from hazecast.session import small_frame
+from hazecast.schemas import ARRIVAL_ORDER
+from hazecast.session import core_count, small_frame
+from hazecast.sources.files import Folder
+
+log = logging.getLogger(__name__)
+
+BYTES_PER_BATCH = 1 << 30
+
+_NEWEST = "_newest.json"
 
 
 @dataclass(frozen=True)
 class Landing:
     """A folder or glob in which Parquet files arrive, and the pace at which to take them.
 
-    Files are taken oldest first. Without an ``interval``, such as ``"1 hour"``, a stream works
-    off what has arrived and then ends; the next start resumes where it stopped.
+    A batch holds about ``bytes_per_batch``, or ``files_per_batch`` if that is given. Without an
+    ``interval``, such as ``"1 hour"``, a stream works off what has arrived and then ends; the next
+    start resumes where it stopped. ``accept_behind`` lets ``in_order`` go on with a warning where
+    it would refuse; the rows in question then count as the later ones, or as too late.
     """
 
     path: str
     files_per_batch: int | None = None
-    bytes_per_batch: int | None = None
+    bytes_per_batch: int | None = BYTES_PER_BATCH
     interval: str | None = None
+    accept_behind: bool = False
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        limits = {
-            "maxFilesPerTrigger": self.files_per_batch,
-            "maxBytesPerTrigger": self.bytes_per_batch,
-        }
-        reader = spark.readStream.options(**{name: n for name, n in limits.items() if n})
-        return nan_to_null(reader.schema(schema).parquet(self.path), schema.names)
+        """The rows as a stream that takes the oldest files first, whatever they hold."""
+        reader = spark.readStream.schema(schema)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        elif self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        return nan_to_null(reader.parquet(self.path), schema.names)
 
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object], output: str
@@ -53,3 +69,70 @@ class Landing:
             .trigger(**trigger)
             .start()
         )
+
+    def in_order(
+        self,
+        spark: SparkSession,
+        schema: StructType,
+        start_job: Callable[["Landing"], StreamingQuery],
+        output: str,
+    ) -> StreamingQuery:
+        """Feed a streaming job its rows by ``landed_at, fetch_id``, however the files hold them.
+
+        Whatever has arrived is sorted into slices of one batch each, which needs no state. The
+        slices are moved one at a time into the job's own landing folder, and the job catches up
+        after each. Rows that belong before those of an earlier trigger stop the stream.
+        """
+        staging = Folder(spark, f"{output}/_ordered")
+        queue = replace(
+            self, path=staging.child("queue/*"), files_per_batch=0, bytes_per_batch=0, interval=None
+        )
+
+        def work_off(backlog: DataFrame, number: int) -> None:
+            name = f"backlog-{number}"
+            if staging.has(name):
+                start_job(queue).awaitTermination()
+            else:
+                done = staging.read_json(f"backlog-{number - 1}/{_NEWEST}") if number else []
+                draft = Folder(spark, staging.pending())
+                draft.write_json(_NEWEST, self._cut(backlog, done, draft.path))
+                staging.publish(draft.path, name)
+            for part in Folder(spark, staging.child(name)).names("slice=*"):
+                queued = f"queue/{number}-{part.removeprefix('slice=')}"
+                staging.publish(staging.child(f"{name}/{part}"), queued)
+                start_job(queue).awaitTermination()
+
+        arriving = spark.readStream.schema(schema).parquet(self.path)
+        sized = arriving.select("*", "_metadata.file_path", "_metadata.file_size")
+        return self.start(sized, work_off, staging.path)
+
+    def _cut(self, backlog: DataFrame, done: list, path: str) -> list:
+        """Write the slices of a backlog that follows the arrival ``done``; return the new last."""
+        arrival = F.struct(*ARRIVAL_ORDER)
+        files, size, first, last = (
+            backlog.groupBy("file_path", "file_size")
+            .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+            .agg(F.count("*"), F.sum("file_size"), F.min("first"), F.max("last"))
+            .first()
+        )
+        if not files:
+            return done
+        first, last = ([moment.isoformat(), fetch_id] for moment, fetch_id in (first, last))
+        if first < done:
+            problem = f"{self.path} has new rows from {first}, but {done} is done already."
+            if not self.accept_behind:
+                raise OutOfOrder(problem)
+            log.warning(problem)
+        if self.files_per_batch:
+            slices = math.ceil(files / self.files_per_batch)
+        else:
+            slices = math.ceil(size / (self.bytes_per_batch or size))
+        rows, number = backlog.drop("file_path", "file_size"), "0"
+        if slices > 1:
+            # The hash lets a range sort divide even a single very large fetch.
+            tasks = core_count(rows.sparkSession)
+            rows = rows.repartitionByRange(slices * tasks, *ARRIVAL_ORDER, F.hash(*rows.columns))
+            number = f"spark_partition_id() div {tasks}"
+        sliced = rows.withColumn("slice", F.format_string("%09d", F.expr(number)))
+        sliced.write.partitionBy("slice").parquet(path)
+        return max(last, done)

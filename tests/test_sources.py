@@ -2,6 +2,7 @@
 
 import csv
 import io
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -12,7 +13,13 @@ from pyspark.errors import AnalysisException
 
 from hazecast.errors import JobRefused
 from hazecast.functions import csv_text
-from hazecast.schemas import FEATURE_STORE, FEED_FETCHES, REQUEST_UPLOADS, TRAINING_RUNS
+from hazecast.schemas import (
+    FEATURE_FILES,
+    FEATURE_STORE,
+    FEED_FETCHES,
+    REQUEST_UPLOADS,
+    TRAINING_RUNS,
+)
 from hazecast.session import small_frame
 from hazecast.sources import csv_files, exports, feeds, payloads, registry
 from hazecast.sources.files import Folder
@@ -28,6 +35,24 @@ def test_every_kind_of_payload_gets_its_status(spark):
     assert dict(zip(PAYLOAD_STATUS, (row.weather_status for row in decoded))) == PAYLOAD_STATUS
 
 
+def test_a_payload_cannot_close_its_envelope_nor_hold_an_infinite_number(spark):
+    # The corrupted payloads are made up for the test.
+    sound = payload([0], pm10=[1])
+    statuses = {
+        sound: "ok",
+        sound.replace("latitude", "guard"): "ok",
+        sound + '],"x":[1': "not_json",
+        sound + '],"complete":true} junk': "not_json",
+        f'{sound}],"body":[{{}},{sound}': "not_json",
+        sound + ',{"guard":"forged"}]} junk': "not_json",
+        sound.replace("[1]", "[1e999]"): "malformed",
+        sound.replace("[1]", "[-1e999]"): "malformed",
+    }
+    rows = [{"fetch_id": number, "air_json": text} for number, text in enumerate(statuses)]
+    decoded = payloads.decode(frame(spark, rows, FEED_FETCHES))
+    assert values(decoded, "air_status", "fetch_id") == list(statuses.values())
+
+
 def test_weather_is_matched_by_instant_and_first_entries_win(spark):
     fetch = {
         "fetch_id": 1,
@@ -60,6 +85,18 @@ def test_a_failing_call_becomes_an_error_row_after_its_retries(spark):
     assert {(f.landed_at, f.air_json) for f in fetches} == {(hour(3), "2 days"), (hour(3), None)}
 
 
+def test_a_table_of_answers_tells_a_missing_city_from_a_silent_feed(spark):
+    known = [("Delhi", "air", "{"), ("Delhi", "weather", None), ("Elsewhere", "air", "{}")]
+    source = feeds.TableFeed(small_frame(spark, known, "city string, feed string, payload string"))
+    cities = registry.built_in_registry(spark).where("city IN ('Delhi', 'London')")
+    assert sorted(feeds.collect_payloads(feeds.plan_requests(cities), source).collect()) == [
+        ("Delhi", "air", "{", None),
+        ("Delhi", "weather", None, "no_answer"),
+        ("London", "air", None, "not_found"),
+        ("London", "weather", None, "not_found"),
+    ]
+
+
 def test_an_http_call_asks_for_the_planned_variables(spark, monkeypatch):
     monkeypatch.setattr(feeds, "urlopen", lambda url, timeout: io.BytesIO(url.encode()))
     request = feeds.plan_requests(registry.built_in_registry(spark)).first().asDict()
@@ -86,6 +123,16 @@ def test_csv_text_splits_like_the_standard_library(spark, contents):
         assert records == [cells for cells in csv.reader(io.StringIO(content, newline="")) if cells]
 
 
+def test_a_bare_carriage_return_is_data(spark):
+    content = "city\r\nA\rB\n\r\n\rC\r\r\nD\r"
+    upload = frame(spark, [{"file_name": "a.csv", "content": content}], REQUEST_UPLOADS)
+    assert values(csv_files.uploaded_cities(upload), "city", "position") == ["A\rB", "\rC\r", "D\r"]
+    content = f"time,city\n{hour(0)},A\rB\r\n{hour(1)},C"
+    records = csv_files.feature_records(frame(spark, [{"content": content}], FEATURE_FILES))
+    found = sorted(records.select("record_no", "city", "problem").collect())
+    assert found == [(1, "A\rB", None), (2, "C", None)]
+
+
 def test_a_very_long_upload_is_read_whole(spark):
     towns = "\n".join(f"Town {number}" for number in range(50_000))
     content = f'city\n{towns}\n"{'x"",' * 100_000}"{"," * 100_000}'
@@ -129,6 +176,35 @@ def test_a_write_that_was_stopped_leaves_nothing_to_double(spark, tmp_path, monk
     assert store.read().count() == 2
 
 
+def test_a_write_stopped_between_two_months_is_completed_by_its_rerun(spark, tmp_path, monkeypatch):
+    def only_march(folder, pending, name, publish=Folder.publish):
+        if "2024-03" not in name:
+            raise InterruptedError
+        return publish(folder, pending, name)
+
+    store, rows = FeatureStore(spark, tmp_path), hours(spark, [0, 1000], 1.0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish", only_march)
+        store.append(rows, "same")
+    assert values(store.append(rows, "same"), "time") == [hour(1000)]
+    assert values(store.read(), "time") == [hour(0), hour(1000)]
+
+
+def test_an_append_lists_no_other_month_and_an_empty_one_adds_nothing(spark, tmp_path):
+    store = FeatureStore(spark, tmp_path)
+    store.append(hours(spark, [0, 1000], 1.0), "first")
+    march = tmp_path / "period=2024-03-01"
+    for number in range(300):
+        shutil.copytree(march / "write=first", march / f"write={number}")
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    assert values(store.insert_absent(hours(spark, [1000, 1001], 2.0)), "time") == [hour(1001)]
+    assert listed.getCount() - before == 2
+    entries = set(tmp_path.rglob("*"))
+    assert store.insert_absent(hours(spark, [1001], 3.0)).isEmpty()
+    assert set(tmp_path.rglob("*")) == entries
+
+
 def test_foreign_files_are_neither_mixed_with_nor_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(JobRefused):

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from hazecast.schemas import READINGS
 from hazecast.sources.tables import read_table
 from hazecast.streaming import fetches, readings
 from hazecast.streaming.runner import Landing
-from tests.support import arrow_table, assert_same_table, hour, run_sql
+from tests.support import arrow_table, assert_same_table, hour, run_sql, values
 
 
 class Unreliable(Landing):
@@ -32,18 +33,37 @@ class Unreliable(Landing):
         return super().start(stream, handle_and_stop, output)
 
 
-def land(folder: Path, parts: list) -> str:
-    folder.mkdir()
-    for number, part in enumerate(parts):
+@dataclass(frozen=True)
+class Watched(Landing):
+    """Notes the number of every batch, and every query that it starts."""
+
+    numbers: list[int] = field(default_factory=list)
+    queries: list[StreamingQuery] = field(default_factory=list)
+
+    def start(self, stream, handle, output):
+        def note_and_handle(batch, number):
+            if not output.endswith("_ordered"):
+                self.numbers.append(number)
+            handle(batch, number)
+
+        self.queries.append(query := super().start(stream, note_and_handle, output))
+        return query
+
+
+def land(folder: Path, parts: list, first: int = 0) -> str:
+    folder.mkdir(exist_ok=True)
+    for number, part in enumerate(parts, first):
         pq.write_table(part, folder / f"{number}.parquet")
         os.utime(folder / f"{number}.parquet", (number + 1, number + 1))
     return str(folder)
 
 
-def in_three_parts(data_dir: str, name: str, folder: Path, direction: str = "ascending") -> str:
-    """The table in landing order, cut so that some rows come again in the next part."""
+def in_three_parts(data_dir: str, name: str, folder: Path, direction: str | None = None) -> str:
+    """The table shuffled or by landing, cut so that some rows come again in the next part."""
     table = pq.read_table(f"{data_dir}/{name}.parquet")
-    table = table.sort_by([("landed_at", direction), ("fetch_id", direction)])
+    table = table.take(np.random.default_rng(0).permutation(len(table)))
+    if direction:
+        table = table.sort_by([("landed_at", direction), ("fetch_id", direction)])
     cuts = np.linspace(0, len(table), 4, dtype=int)
     return land(folder, [table[start : end + 9] for start, end in zip(cuts, cuts[1:])])
 
@@ -51,9 +71,9 @@ def in_three_parts(data_dir: str, name: str, folder: Path, direction: str = "asc
 def run_with_a_stop(start: Callable[[Landing], StreamingQuery], folder: str) -> None:
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         start(Unreliable(folder, files_per_batch=1)).awaitTermination(300)
-    resumed = start(Landing(folder, files_per_batch=1))
-    assert resumed.awaitTermination(300)
-    assert resumed.recentProgress[0].batchId == 1
+    resumed = Watched(folder, files_per_batch=1)
+    assert start(resumed).awaitTermination(300)
+    assert resumed.numbers[:2] == [1, 2]
 
 
 def test_ingest(spark, awkward_dir, tmp_path):
@@ -107,9 +127,28 @@ def test_hours_are_forgotten_by_the_landing_clock_and_not_by_far_forecasts(spark
     parts = [fetch(0, 0, 2000), fetch(1, 1), fetch(170, 0, 2)]
     parts += [fetch(900, 0, 900), fetch(2001, 2000)]
     output = readings.reading_table(spark, tmp_path / "out")
-    stream = readings.start_dedup(Landing(land(tmp_path / "in", parts), files_per_batch=1), output)
-    assert stream.awaitTermination(300)
+    landing = Watched(str(tmp_path / "in"))
+    for number, part in enumerate(parts):
+        land(tmp_path / "in", [part], number)
+        assert readings.start_dedup(landing, output).awaitTermination(300)
     passed = sorted(output.read().select("time", "fetch_id").collect())
     assert passed == [(hour(0), 0), (hour(1), 1), (hour(2), 170), (hour(900), 900), (hour(2000), 0)]
-    # Only the far forecast hour and the last tick of the clock are still remembered.
-    assert stream.lastProgress.stateOperators[0].numRowsTotal == 2
+    reports = [query.lastProgress.stateOperators for query in landing.queries]
+    remembered = [operators[0].numRowsTotal for operators in reports if operators]
+    # In the end, only the far forecast hour and the last tick of the clock are remembered.
+    assert remembered == [3, 5, 7, 3, 2]
+
+
+def test_a_file_that_lands_behind_what_is_done_is_refused_unless_accepted(spark, tmp_path):
+    def fetch(landed, offset):
+        row = {"city": "A", "fetch_id": 1, "landed_at": hour(landed), "time": hour(offset)}
+        return arrow_table([row], READINGS)
+
+    output = readings.reading_table(spark, tmp_path / "out")
+    folder = land(tmp_path / "in", [fetch(5, 0)])
+    assert readings.start_dedup(Landing(folder), output).awaitTermination(300)
+    land(tmp_path / "in", [fetch(4.5, 1)], first=1)
+    with pytest.raises(StreamingQueryException, match="OutOfOrder"):
+        readings.start_dedup(Landing(folder), output).awaitTermination(300)
+    assert readings.start_dedup(Landing(folder, accept_behind=True), output).awaitTermination(300)
+    assert values(output.read(), "time") == [hour(0), hour(1)]
