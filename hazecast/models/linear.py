@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from hazecast.errors import ModelUnavailable
 from hazecast.functions.numbers import sql_double
 from hazecast.models.base import Regressor
-from hazecast.models.preparation import MIN_TRAINING_ROWS, require_rows
+from hazecast.models.preparation import MIN_TRAINING_ROWS, TrainingMatrix, require_rows
 from hazecast.operators.correlation import pair_moments
 from hazecast.schemas import TARGET
-from hazecast.session import small_frame
+from hazecast.session import concurrently, small_frame
 from hazecast.sources.files import Folder
 
 INTERCEPT = "intercept"
@@ -98,6 +98,32 @@ class LeastSquares:
         products = np.array([[pairs[a, b].co_moment for b in columns] for a in columns])
         return cls(tuple(features), count, means, products)
 
+    @classmethod
+    def of_matrix(cls, matrix: TrainingMatrix) -> LeastSquares:
+        """Summarise all labelled rows of a matrix while its medians are still being found.
+
+        Measured from the medians, a filled cell is 0. It thus adds nothing to any sum of products,
+        and those follow from the moments of the cells that were given.
+        """
+        columns = [*matrix.features, TARGET]
+        given, medians = concurrently(
+            matrix.carried.sparkSession,
+            [
+                lambda: pair_moments(matrix.carried.dropna(subset=TARGET), columns).collect(),
+                lambda: matrix.medians,
+            ],
+        )
+        pairs = {(a, b): (n, mean or 0.0, moment) for a, b, n, mean, moment, _ in given}
+        counts, means, moments = np.array([[pairs[a, b] for a in columns] for b in columns]).T
+        count = int(counts[-1, -1])
+        require_rows(count)
+        origins = np.array([*map(medians.get, matrix.features), means[-1, -1]])[:, None]
+        # The mean of a constant column differs from its median only by rounding.
+        offsets = np.where(np.isclose(means, origins, rtol=1e-14, atol=0), 0, means - origins)
+        totals = (counts * offsets).diagonal()
+        products = moments + counts * offsets * offsets.T - np.outer(totals, totals) / count
+        return cls(matrix.features, count, origins.ravel() + totals / count, products)
+
     def without(self, *dropped: str) -> LeastSquares:
         kept = [place for place, name in enumerate(self.features) if name not in dropped]
         features, kept = tuple(self.features[place] for place in kept), [*kept, -1]

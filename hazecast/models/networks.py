@@ -83,7 +83,7 @@ def fit_perceptron(
         layers += [Dense(inputs, units), Dropout(dropout)]
     stack = Stack([*layers, Dense(hidden[-1], 1, relu=False)])
     holdout = _hold_back(train, schedule, MIN_PERCEPTRON_ROWS)
-    scaler = Scaler.fit(train, [*features, TARGET])
+    scaler = Scaler.fit(train, [*features, TARGET]).coarsened()
     scaled = scaler.transform(train).withColumn("inputs", F.array(*features))
     return _fit(scaled, holdout, scaler, stack, schedule)
 
@@ -107,7 +107,7 @@ def fit_recurrent(
     holdout = _hold_back(train, schedule, MIN_RECURRENT_ROWS)
     changes = train.withColumn("level", F.element_at("history", -1))
     changes = changes.withColumn(TARGET, F.col(TARGET) - F.col("level"))
-    scaler = Scaler.fit(changes, ["level", TARGET])
+    scaler = Scaler.fit(changes, ["level", TARGET]).coarsened()
     inputs = F.transform("history", lambda past: (past - scaler.means[0]) / scaler.deviations[0])
     scaled = scaler.transform(changes).withColumn("inputs", inputs)
     network = _fit(scaled, holdout, scaler, stack, schedule)

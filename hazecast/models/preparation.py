@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from hazecast.functions.numbers import sql_double
 from hazecast.functions.times import time_literal
 from hazecast.operators.distributions import medians
 from hazecast.operators.series import Series
+from hazecast.operators.skew import HotGroups
 from hazecast.schemas import FEATURES, HOUR_KEY, TARGET
 from hazecast.session import materialize
 from hazecast.sources.files import Folder
@@ -39,18 +41,27 @@ def carry_within_cities(rows: DataFrame, features: Sequence[str] = FEATURES) ->
 
 @dataclass(frozen=True)
 class TrainingMatrix:
-    """Rows without null features, and the medians that filled what their city could not."""
+    """The stored rows with their gaps ``carried`` over, and the medians that fill what is left."""
 
-    rows: DataFrame
+    carried: DataFrame
     features: tuple[str, ...]
-    medians: dict[str, float]
+    row_count: int
 
     @classmethod
     def of(cls, store: DataFrame, features: Sequence[str] = FEATURES) -> TrainingMatrix:
         given = store.select(*HOUR_KEY, *features, TARGET)
-        carried = materialize(carry_within_cities(given, features))
-        fallback = medians(carried, features)
-        return cls(carried.fillna(fallback), tuple(features), fallback)
+        cities = HotGroups.measure(given, ["city"])
+        carried = materialize(Series.of(given, cities).fill(carry=features).rows)
+        return cls(carried, tuple(features), cities.total)
+
+    @cached_property
+    def medians(self) -> dict[str, float]:
+        return medians(self.carried, self.features, row_count=self.row_count)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows without any null feature."""
+        return self.carried.fillna(self.medians)
 
 
 @dataclass(frozen=True)
@@ -126,6 +137,16 @@ class Scaler:
         means, deviations = zip(*rows.selectExpr(*figures).collect()[0])
         return cls(tuple(columns), means, tuple(deviation or 1.0 for deviation in deviations))
 
+    def coarsened(self) -> Scaler:
+        """Without the last digits, which depend on the order of summing and which training, being
+        chaotic, would blow up into another model.
+        """
+        means, deviations = (
+            tuple(float(f"{figure:.7g}") for figure in figures)
+            for figures in (self.means, self.deviations)
+        )
+        return Scaler(self.columns, means, deviations)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(
             {

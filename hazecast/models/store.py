@@ -3,6 +3,7 @@
 import logging
 import platform
 from dataclasses import dataclass, field
+from datetime import datetime
 
 import numpy as np
 from py4j.protocol import Py4JJavaError
@@ -34,11 +35,25 @@ class SavedModel:
     model: Regressor
     medians: dict[str, float] = field(default_factory=dict)
     metrics: dict[str, float] = field(default_factory=dict)
+    sample_count: int | None = None
+    trained_at: datetime | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
         return self.model.features
 
+    @property
+    def facts(self) -> dict:
+        """What there is to tell about the model, in values that JSON can hold."""
+        return {
+            "name": self.name,
+            "kind": self.model.kind,
+            "feature_count": len(self.features),
+            "sample_count": self.sample_count,
+            "metrics": self.metrics,
+            "trained_at": self.trained_at and self.trained_at.isoformat(),
+        }
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return self.model.transform(rows)
 
@@ -65,15 +80,8 @@ class ModelStore:
             "spark": self.spark.version,
             "python": platform.python_version(),
         }
-        manifest = {
-            "name": saved.name,
-            "kind": saved.model.kind,
-            "features": saved.model.features,
-            "medians": saved.medians,
-            "metrics": saved.metrics,
-            "versions": versions,
-        }
-        draft.write_json(MANIFEST, manifest)
+        details = {"features": saved.features, "medians": saved.medians, "versions": versions}
+        draft.write_json(MANIFEST, saved.facts | details)
         return self.folder.publish_version(draft.path)
 
     def load(self) -> SavedModel:
@@ -82,7 +90,15 @@ class ModelStore:
         try:
             manifest = version.read_json(MANIFEST)
             model = _MODEL_TYPES[manifest["kind"]].read(version, tuple(manifest["features"]))
-            return SavedModel(manifest["name"], model, manifest["medians"], manifest["metrics"])
+            trained_at = manifest.get("trained_at")
+            return SavedModel(
+                manifest["name"],
+                model,
+                manifest["medians"],
+                manifest["metrics"],
+                manifest.get("sample_count"),
+                trained_at and datetime.fromisoformat(trained_at),
+            )
         except _UNREADABLE as failure:
             raise ModelUnavailable(f"The model in {version.path} cannot be read.") from failure
 

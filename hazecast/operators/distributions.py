@@ -35,15 +35,25 @@ def name_of_place(columns: Sequence[str]) -> Column:
 
 
 class ValueCounts:
-    """How often each value occurs in each column of each group, computed once."""
+    """How often each value occurs in each column of each group, computed once.
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()):
+    A ``modest`` table is one known to be too small for a hot group, and wanted for one result only.
+    It is neither measured nor kept.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        keys: Sequence[str] = (),
+        modest: bool = False,
+    ):
         self.groups = [*keys, "column_name"]
         values = cells(rows, columns, keys).dropna(subset="value").groupBy(*keys, "place", "value")
         counts = values.agg(F.count("*").alias("frequency"))
-        named = counts.withColumn("column_name", name_of_place(columns))
-        self.counts = materialize(named.drop("place"))
-        self.hot = HotGroups.measure(self.counts, self.groups)
+        named = counts.withColumn("column_name", name_of_place(columns)).drop("place")
+        self.counts = named if modest else materialize(named)
+        self.hot = HotGroups(self.groups) if modest else HotGroups.measure(self.counts, self.groups)
 
     def summary(self) -> DataFrame:
         """Count, mean, sample deviation, extremes, quartiles, skewness and kurtosis per column.
@@ -124,15 +134,21 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def medians(
-    rows: DataFrame, columns: Sequence[str], narrow_from: int = 2_000_000
+    rows: DataFrame,
+    columns: Sequence[str],
+    narrow_from: int = 2_000_000,
+    row_count: int | None = None,
 ) -> dict[str, float]:
     """The exact median of each column, or 0 for one without values.
 
     From ``narrow_from`` rows on, it pays to spend a pass on shrinking the value counts first.
+    A known ``row_count`` saves counting them.
     """
-    if rows.count() >= narrow_from:
+    modest = (rows.count() if row_count is None else row_count) < narrow_from
+    if not modest:
         rows = _clamped_around_medians(rows, columns)
-    found = ValueCounts(rows, columns).summary().select("column_name", "median").collect()
+    summary = ValueCounts(rows, columns, modest=modest).summary()
+    found = summary.select("column_name", "median").collect()
     return dict.fromkeys(columns, 0.0) | dict(found)
 
 

@@ -83,9 +83,13 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
-    """Enough tasks to use every core, while each gets between ``least`` and ``most`` rows."""
-    return max(1, min(core_count(spark), rows // least), math.ceil(rows / most))
+def shard_count(rows: int, unit: int, most: int) -> int:
+    """How many shards to train on. Only the rows decide, so every cluster fits the same model.
+
+    Up to ``unit`` rows are one shard. Beyond that, shards grow in number and in size alike, until
+    each has ``most`` rows.
+    """
+    return max(1, math.ceil(math.sqrt(rows / unit)), math.ceil(rows / most))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -107,8 +111,10 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int | None = None
+) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -1,8 +1,9 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from hazecast.operators.skew import SAFE_GROUP_SETTING
@@ -33,6 +34,18 @@ def splitting_spark(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def on_cores(monkeypatch) -> Callable:
+    """Calls a function as if the cluster had the given number of cores."""
+
+    def call(cores: int, function: Callable, *arguments):
+        with monkeypatch.context() as patch:
+            patch.setattr(SparkContext, "defaultParallelism", cores)
+            return function(*arguments)
+
+    return call
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

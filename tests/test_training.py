@@ -85,15 +85,24 @@ def test_an_ensemble_is_accurate_reloads_and_explains_itself(spark, experiment,
         assert row.base_value + sum(row.contributions) == pytest.approx(row.prediction, abs=1e-8)
 
 
-def test_a_forest_repeats_whatever_the_order_of_its_rows(experiment):
+def test_a_forest_repeats_whatever_the_order_of_its_rows_and_the_number_of_cores(
+    experiment, on_cores
+):
     train, features = experiment.rows("train"), experiment.matrix.features
-    first, second = (
-        fit_random_forest(rows, features, trees=2, depth=3)
-        for rows in (train, train.repartition(3))
-    )
+    grow = partial(fit_random_forest, features=features, trees=2, depth=3, rows_per_shard=(99, 999))
+    first, second = on_cores(1, grow, train), on_cores(64, grow, train.repartition(3))
     assert_same_table(first.nodes, second.nodes)
 
 
+def test_a_later_stage_moves_by_the_learning_rate_times_the_residual(spark):
+    # The first stump splits on the large step and leaves residuals of 5 for the second.
+    steps = "hour(time) % 2 AS a", "hour(time) div 2 % 2 AS b"
+    rows = labelled(spark, 40).selectExpr("city", "time", *steps, f"100D * a + 10 * b AS {TARGET}")
+    model = fit_gradient_boosting(rows, ["a", "b"], stages=2, depth=1, learning_rate=0.1)
+    predictions = sorted({row.prediction for row in model.transform(rows).collect()})
+    assert predictions == pytest.approx([4.5, 5.5, 104.5, 105.5])
+
+
 def test_test_labels_never_reach_a_model(spark, sample_dir, experiment):
     store = read_table(spark, sample_dir, "feature_store")
     spoiled = F.when(experiment.holdout.is_test, -1e6).otherwise(F.col(TARGET))
