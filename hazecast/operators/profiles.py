@@ -33,13 +33,20 @@ def overview(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return covered.withColumn("column_count", F.lit(len(rows.columns)))
 
 
+def missing_counts(columns: Sequence[str]) -> list[Column]:
+    """Aggregates for the number of nulls in each column."""
+    return [F.expr(f"count_if({name} IS NULL) AS missing_{name}") for name in columns]
+
+
 def missing_profile(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The number and percentage of nulls in each column that has any, ranked worst first."""
-    counts = rows.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
-        *(F.expr(f"count_if({name} IS NULL) AS {name}") for name in columns),
-    )
-    entries = ", ".join(f"struct(-{name} AS lack, '{name}' AS name)" for name in columns)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *missing_counts(columns))
+    return rank_missing(counts, columns, keys)
+
+
+def rank_missing(counts: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """The ``missing_profile`` from each group's ``row_count`` and ``missing_counts``."""
+    entries = ", ".join(f"struct(-missing_{name} AS lack, '{name}' AS name)" for name in columns)
     worst_first = f"posexplode(sort_array(array({entries}))) AS (place, entry)"
     ranked = counts.selectExpr(*keys, "row_count", worst_first).where("entry.lack < 0")
     return ranked.selectExpr(
@@ -69,13 +76,22 @@ def weekday_profile(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return means.select(*keys, named, "dayofweek", "row_count", "mean_aqi")
 
 
+def week_totals(rows: DataFrame, keys: Sequence[str] = (), *more: Column) -> DataFrame:
+    """The sum and count of the index, and ``more`` aggregates, for each hour of the week."""
+    week = rows.groupBy(*keys, "hour", F.weekday("time").alias("weekday"))
+    return week.agg(F.sum(TARGET).alias("total"), F.count(TARGET).alias("n"), *more)
+
+
 def peak_periods(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The hours of the day and the weekdays with the highest and lowest mean index.
+    """The hours of the day and the weekdays with the highest and lowest mean index."""
+    return peaks_of_week(week_totals(rows, keys), keys)
+
+
+def peaks_of_week(week: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``peak_periods`` from ``week_totals``.
 
     Means are compared to nine places; ties go to the smallest hour and the first day name.
     """
-    week = rows.groupBy(*keys, "hour", F.weekday("time").alias("weekday"))
-    week = week.agg(F.sum(TARGET).alias("total"), F.count(TARGET).alias("n"))
     week = week.withColumn("day", day_name("weekday"))
     periods = week.groupingSets([[*keys, "hour"], [*keys, "day"]], *keys, "hour", "day")
     means = periods.agg(F.expr("try_divide(sum(total), sum(n)) AS mean")).dropna(subset="mean")

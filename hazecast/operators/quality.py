@@ -31,6 +31,9 @@ LEAKAGE_LIMIT = 0.8
 
 _MISSING_FORMS = tuple(sorted([*MISSING_SPELLINGS, TRUE_NULL]))
 
+# Whether all values of a column are alike shows in their hashes, without a shuffle of the values.
+_FILLED_HASH = "if(form IS NULL, xxhash64(cell), NULL)"
+
 
 def column_profile(
     rows: DataFrame,
@@ -54,6 +57,7 @@ def column_profile(
         F.expr("count(form) AS missing_cells"),
         F.expr("count_if(form IS NULL) AS filled_cells"),
         F.expr("count(DISTINCT if(form IS NULL, cell, NULL)) AS distinct_values"),
+        F.expr(f"(min({_FILLED_HASH}) = max({_FILLED_HASH})) IS TRUE AS all_alike"),
         F.expr(f"bit_or(CASE form {form_bit} ELSE 0 END) AS form_bits"),
         F.expr("count(number) AS number_cells"),
         F.expr(f"count_if({violation or 'false'}) AS violations"),
@@ -73,31 +77,36 @@ def column_profile(
     )
 
 
-def variety(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Whether each group ``has_constant`` columns, without a shuffle of their distinct values."""
-    values = (f"if({missing_form(f'`{name}`')} IS NULL, `{name}`, NULL)" for name in columns)
-    constant = " OR ".join(f"min({value}) = max({value})" for value in values)
-    return rows.groupBy(*keys).agg(F.expr(f"({constant}) IS TRUE AS has_constant"))
-
-
 def duplicates(
     rows: DataFrame,
     columns: Sequence[str],
     keys: Sequence[str] = (),
     row_key: Sequence[str] = HOUR_KEY,
+    name: str | None = None,
 ) -> DataFrame:
-    """Rows that share their ``row_key`` with another, and rows that repeat another outright."""
-    copies = rows.groupBy(*keys, *(f"`{name}`" for name in columns)).agg(
-        F.count("*").alias("_copies")
-    )
+    """Rows that share their ``row_key`` with another, and rows that repeat another outright.
+
+    If ``name`` is a column of that key, ``spellings_ok`` adds that it has no ``string_variants``.
+    """
+    copies = rows.groupBy(*keys, *(f"`{c}`" for c in columns)).agg(F.count("*").alias("_copies"))
     per_key = copies.groupBy(*keys, *row_key).agg(
         F.sum("_copies").alias("members"), F.count("*").alias("variants")
     )
-    counts = per_key.groupBy(*keys).agg(
-        F.expr("sum(members) AS row_count"),
-        F.expr("sum(if(members > 1, members, 0)) AS key_rows"),
-        F.expr("sum(members - variants) AS surplus_rows"),
-    )
+    sums = {
+        "row_count": "members",
+        "key_rows": "if(members > 1, members, 0)",
+        "surplus_rows": "members - variants",
+    }
+    verdicts = {}
+    if name:
+        per_key = per_key.groupBy(*keys, F.expr(f"{base_form(name)} AS base_form")).agg(
+            *(F.expr(f"sum({value}) AS {figure}") for figure, value in sums.items()),
+            F.expr(f"min(xxhash64({name})) = max(xxhash64({name})) AS one_spelling"),
+        )
+        sums = {figure: figure for figure in sums}
+        verdicts["spellings_ok"] = "bool_and(one_spelling OR base_form = '')"
+    aggregates = {figure: f"sum({value})" for figure, value in sums.items()} | verdicts
+    counts = per_key.groupBy(*keys).agg(*(F.expr(f"{a} AS {to}") for to, a in aggregates.items()))
     return counts.selectExpr(
         *keys,
         "row_count",
@@ -107,6 +116,7 @@ def duplicates(
         "surplus_rows / row_count AS row_share",
         f"key_rows / row_count < {DUPLICATE_LIMIT}D AS keys_ok",
         f"surplus_rows / row_count < {DUPLICATE_LIMIT}D AS rows_ok",
+        *verdicts,
     )
 
 

@@ -75,14 +75,12 @@ def _findings(
         f"if(column_name IN {tuple(quality.VALID_RANGES)}, in_range, NULL) AS ranges_ok",
         "one_null_spelling AS nulls_ok",
         "one_type AS types_ok",
-        f"{'city' in columns} AS spellings_ok",
+        "NOT all_alike AS variety_ok",
     )
-    yield quality.variety(rows, columns, keys).selectExpr(*keys, "NOT has_constant AS variety_ok")
-    has_key = set(HOUR_KEY) <= set(columns)
-    repeats = quality.duplicates(rows, columns, keys, HOUR_KEY if has_key else ())
-    yield repeats.selectExpr(*keys, f"{has_key} AND keys_ok AS keys_ok", "rows_ok")
-    if "city" in columns:
-        yield quality.string_variants(rows, "city", keys).selectExpr(*keys, "false AS spellings_ok")
+    row_key = [name for name in HOUR_KEY if name in columns]
+    named = "city" if "city" in columns else None
+    repeats = quality.duplicates(rows, columns, keys, row_key, named)
+    yield repeats if len(row_key) == len(HOUR_KEY) else repeats.drop("keys_ok")
     features = [name for name in columns if name not in (*HOUR_KEY, target)]
     if features and target in columns:
         names = {name: f"feature_{place}" for place, name in enumerate(features)}

@@ -44,9 +44,14 @@ def write_store_report(store: DataFrame, folder: str) -> DataFrame:
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     def size() -> DataFrame:
-        written("missing_values", profiles.missing_profile(store, store.columns))
-        counts = store.agg(*profiles.coverage(store.columns), *profiles.exceedance_counts(TARGET))
-        return written("overview", counts).selectExpr(
+        overview = [*profiles.coverage(store.columns), *profiles.exceedance_counts(TARGET)]
+        extremes = F.array(F.min(TARGET), F.max(TARGET)).alias("aqi_range")
+        gaps = profiles.missing_counts(store.columns)
+        counts = written("overview", store.agg(*overview, extremes, *gaps))
+        written("missing_values", profiles.rank_missing(counts, store.columns))
+        bins = Bins.spanning(counts.select(F.explode("aqi_range").alias(TARGET)), [TARGET])
+        written("target_histogram", histogram(store, bins))
+        return counts.selectExpr(
             "row_count",
             "first_time",
             "last_time",
@@ -66,9 +71,16 @@ def write_store_report(store: DataFrame, folder: str) -> DataFrame:
         )
 
     def rhythm() -> DataFrame:
-        written("target_histogram", histogram(store, Bins.spanning(store, [TARGET])))
-        written("hourly_means", profiles.hourly_profile(store))
-        peaks = written("peak_periods", profiles.peak_periods(store))
+        particles = F.sum("pm2_5").alias("pm_total"), F.count("pm2_5").alias("pm_n")
+        week = materialize(profiles.week_totals(store, (), F.count("*").alias("rows"), *particles))
+        hours = week.dropna(subset="hour").groupBy("hour")
+        means = hours.agg(
+            F.expr("sum(rows) AS row_count"),
+            F.expr("try_divide(sum(total), sum(n)) AS mean_aqi"),
+            F.expr("try_divide(sum(pm_total), sum(pm_n)) AS mean_pm2_5"),
+        )
+        written("hourly_means", means)
+        peaks = written("peak_periods", profiles.peaks_of_week(week))
         return peaks.select("peak_hour", "lowest_hour", "highest_day", "lowest_day")
 
     def correlates() -> DataFrame:

@@ -6,12 +6,15 @@ from types import SimpleNamespace
 import pytest
 
 from hazecast.errors import JobRefused
+from hazecast.operators.profiles import hourly_profile
+from hazecast.plans.exploration import write_store_report
 from hazecast.queries import audits, features, forecasts, ingest, profiles, requests
 from hazecast.schemas import FEATURE_STORE
 from hazecast.session import shared_folder
 from hazecast.sources.registry import look_up_cities
 from hazecast.sources.stored import FeatureStore
-from tests.support import frame, hour
+from hazecast.sources.tables import read_table
+from tests.support import assert_same_table, frame, hour
 
 
 @pytest.fixture
@@ -50,6 +53,31 @@ def test_each_payload_is_parsed_once_and_only_if_needed(plan_of):
     assert "weather_json" not in plan_of(ingest.decode_air_payloads)
 
 
+def test_payloads_are_shuffled_once_with_fewer_partitions_than_cores(spark, sample_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    ingest.join_air_weather(session, sample_dir).explain("formatted")
+    assert len(re.findall(r"^\(\d+\) Exchange", capsys.readouterr().out, re.MULTILINE)) == 1
+
+
+def test_the_audit_scans_its_table_three_times(plan_of):
+    assert len(re.findall(r"^\(\d+\) Scan", plan_of(audits.integrity_suite), re.MULTILINE)) == 3
+
+
+def test_the_report_scans_the_store_five_times(spark, sample_dir, tmp_path):
+    store, seen = read_table(spark, sample_dir, "feature_store"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    write_store_report(store.mapInArrow(counted, store.schema), str(tmp_path))
+    assert seen.value == 5 * store.count()
+    hourly_means = spark.read.parquet(str(tmp_path / "hourly_means"))
+    assert_same_table(hourly_means, hourly_profile(store))
+
+
 def test_scans_read_only_the_columns_in_use(plan_of):
     schema = "ReadSchema: struct<time:timestamp_ntz,city:string,target_aqi:double>"
     assert schema in plan_of(profiles.weekday_profile)
@@ -77,11 +105,11 @@ def test_a_much_asked_city_is_split_when_the_registry_is_too_large_to_broadcast(
 
 def test_looking_up_stored_dates_prunes_months_and_row_groups(spark, tmp_path, capsys):
     store = FeatureStore(spark, tmp_path)
-    store.append(frame(spark, [{"city": "A", "time": hour(0)}], FEATURE_STORE))
-    store.read([hour(0).date()]).explain("formatted")
-    plan = capsys.readouterr().out
-    assert re.search("PartitionFilters: .*2024-03-01", plan)
-    assert re.search("PushedFilters: .*2024-03-04", plan)
+    store.append(frame(spark, [{"city": "A", "time": hour(n)} for n in (0, 1000)], FEATURE_STORE))
+    one_day = store.read([hour(0).date()])
+    one_day.explain("formatted")
+    assert ["period=2024-03-01" in path for path in one_day.inputFiles()] == [True]
+    assert re.search("PushedFilters: .*2024-03-04", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
