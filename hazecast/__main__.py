@@ -13,19 +13,31 @@ from hazecast.errors import JobRefused
 from hazecast.explain import shapley
 from hazecast.functions.times import utc_now
 from hazecast.operators.metrics import QualityGate
-from hazecast.plans import audit, exploration, forecasts, ingest, lifecycle, monitoring, training
+from hazecast.plans import (
+    audit,
+    explanation,
+    exploration,
+    forecasts,
+    ingest,
+    lifecycle,
+    monitoring,
+    serving,
+    training,
+)
 from hazecast.plans.deployment import Deployment
 from hazecast.session import build_session
 from hazecast.sources import csv_files, feeds
 from hazecast.sources.registry import built_in_registry
 from hazecast.sources.tables import read_parquet
 from hazecast.streaming.fetches import start_ingest
-from hazecast.streaming.runner import Landing
+from hazecast.streaming.runner import BYTES_PER_BATCH, Landing
 
 OPTIONS = {
     "home": {"required": True, "help": "folder of the feature store, models and run history"},
     "fetches": {"required": True, "help": "Parquet folder of raw feed answers"},
     "readings": {"required": True, "help": "Parquet table of decoded hours"},
+    "requests": {"required": True, "help": "Parquet table of forecast requests"},
+    "hours": {"help": "Parquet table of city and time (default: each city's worst recent hour)"},
     "input": {"required": True, "help": "path to read"},
     "output": {"required": True, "help": "new path to write"},
     "air-url": {"required": True, "help": "address of the air feed"},
@@ -34,6 +46,7 @@ OPTIONS = {
     "cities": {"nargs": "+", "help": "only these cities"},
     "city": {"help": "only this city"},
     "days": {"type": int, "default": ingest.BACKFILL_DAYS, "help": "number of past days"},
+    "forecast-days": {"type": int, "default": feeds.FORECAST_DAYS, "help": "days from today on"},
     "min-r2": {"type": float, "default": QualityGate.min_r2, "help": "lowest r2 to pass"},
     "max-rmse": {"type": float, "default": QualityGate.max_rmse, "help": "highest rmse to pass"},
     "candidates": {
@@ -44,6 +57,8 @@ OPTIONS = {
     },
     "force": {"action": "store_true", "help": "retrain even if the saved model is usable"},
     "interval": {"help": "keep running at this pace, such as '1 hour' (default: catch up and end)"},
+    "batch-bytes": {"type": int, "default": BYTES_PER_BATCH, "help": "landed bytes per batch"},
+    "accept-behind": {"action": "store_true", "help": "go on if fetches land out of order"},
 }
 
 Job = Callable[[SparkSession, argparse.Namespace], dict]
@@ -67,9 +82,13 @@ def _candidates(args: argparse.Namespace) -> dict[str, training.Fitter]:
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Ask both feeds about every registered city and land their answers."""
+    """Ask both feeds about all or some registered cities and land their answers."""
     source = feeds.CalledFeed(feeds.HttpCall({"air": args.air_url, "weather": args.weather_url}))
-    answers = feeds.collect_payloads(feeds.plan_requests(_registry(spark, args), args.days), source)
+    registry = _registry(spark, args)
+    if args.cities:
+        registry = registry.where(registry["city"].isin(args.cities))
+    requests = feeds.plan_requests(registry, args.days, args.forecast_days)
+    answers = feeds.collect_payloads(requests, source)
     feeds.as_fetches(answers, utc_now()).write.mode("append").parquet(args.fetches)
     return {"calls": answers.count(), "failed_calls": answers.dropna(subset="error").count()}
 
@@ -87,7 +106,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Ingest fetches as they land, resuming where the last run stopped."""
     deployment = Deployment(spark, args.home)
-    landing = Landing(args.fetches, interval=args.interval)
+    landing = Landing(args.fetches, None, args.batch_bytes, args.interval, args.accept_behind)
     start_ingest(landing, _registry(spark, args), deployment).awaitTermination()
     return {"total_rows": deployment.store.read().count()}
 
@@ -127,6 +146,25 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"model_name": saved.name, "documents": documents.count()}
 
 
+def _serve(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Answer a table of forecast requests with the model in service."""
+    requests = read_parquet(spark, args.requests, schemas.FORECAST_REQUESTS)
+    readings = read_parquet(spark, args.readings, schemas.READINGS)
+    models = Deployment(spark, args.home).models
+    facts, answers = serving.serve(requests, readings, _registry(spark, args), models, args.output)
+    counts = answers.selectExpr("count(time) AS hours_served", "count(error) AS failures")
+    return facts | counts.first().asDict()
+
+
+def _explain_hours(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Write Shapley values and local surrogate weights for one hour of each city."""
+    deployment = Deployment(spark, args.home)
+    store = deployment.store.read()
+    hours = spark.read.parquet(args.hours) if args.hours else explanation.worst_recent_hours(store)
+    explanation.explain_hours(store, deployment.models, hours).write.parquet(args.output)
+    return {"cities": spark.read.parquet(args.output).select("city").distinct().count()}
+
+
 def _explain(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Write the features that drove the model in service over each city's latest hours."""
     deployment = Deployment(spark, args.home)
@@ -157,16 +195,18 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 JOBS: dict[str, tuple[Job, str]] = {
-    "fetch": (_fetch, "air-url weather-url fetches registry days"),
+    "fetch": (_fetch, "air-url weather-url fetches registry cities days forecast-days"),
     "ingest": (_ingest, "fetches home registry cities"),
     "backfill": (_backfill, "fetches home registry days city"),
-    "stream": (_stream, "fetches home registry interval"),
+    "stream": (_stream, "fetches home registry interval batch-bytes accept-behind"),
     "import": (_import, "input home"),
     "train": (_train, "home min-r2 max-rmse candidates"),
     "full": (_full, "fetches home registry cities min-r2 max-rmse candidates"),
     "ensure": (_ensure, "fetches home registry force candidates"),
     "forecast": (_forecast, "readings home output"),
+    "serve": (_serve, "requests readings home registry output"),
     "explain": (_explain, "home output"),
+    "explain-hours": (_explain_hours, "home hours output"),
     "audit": (_audit, "input output"),
     "report": (_report, "home output"),
     "status": (_status, "home"),

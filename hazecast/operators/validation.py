@@ -17,6 +17,9 @@ class Field(NamedTuple):
     limits: str | None = None
 
 
+# The field that a request's kind says to read, as a list.
+ASKED_CITIES = "CASE kind WHEN 'single' THEN array(city) WHEN 'batch' THEN cities END"
+
 # The fields of an observation, in table order.
 OBSERVATION_FIELDS = {
     "pm2_5": Field(required=True, limits=">= 0"),
@@ -53,8 +56,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 def requested_cities(requests: DataFrame) -> DataFrame:
     """Every city text that a distinct request mentions: how often, and when first."""
-    read_field = "CASE kind WHEN 'single' THEN array(city) WHEN 'batch' THEN cities END"
-    mentions = requests.distinct().selectExpr(f"explode({read_field}) AS city", "requested_at")
+    mentions = requests.distinct().selectExpr(f"explode({ASKED_CITIES}) AS city", "requested_at")
     return (
         mentions.dropna(subset="city")
         .groupBy("city")

@@ -1,20 +1,22 @@
 """From raw feed payloads to stored features, for all cities at once."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.times import utc_now
 from hazecast.operators.features import build_features
 from hazecast.operators.selection import union_by_name
 from hazecast.operators.series import Series
 from hazecast.plans.deployment import Deployment
-from hazecast.schemas import ARRIVAL_ORDER, HOUR_KEY, INT, LONG, TEXT, declare
+from hazecast.schemas import ARRIVAL_ORDER, HOUR_KEY, INT, LONG, TARGET, TEXT, declare
 from hazecast.session import concurrently, materialize, small_frame, spread
-from hazecast.sources import payloads
+from hazecast.sources import feeds, payloads
 from hazecast.sources.csv_files import feature_records
 from hazecast.sources.registry import look_up_cities
 from hazecast.sources.stored import FeatureStore, StoredTable
@@ -23,25 +25,45 @@ log = logging.getLogger(__name__)
 
 BACKFILL_DAYS = 2
 
+_NAMED_FAILURES = 1000
+
 REJECTED_RECORDS = declare(file_id=LONG, record_no=INT, record=TEXT, problem=TEXT)
 
 
 @dataclass(frozen=True)
 class IngestResult:
-    """What one ingest did: ``city, succeeded`` for every city, and the rows that it ``added``."""
+    """What one ingest did: the outcome for each of its ``cities``, and the rows that it ``added``.
+
+    An outcome is ``city, succeeded, error, fetched_rows``, the last counting the usable hours.
+    """
 
     cities: DataFrame
     added: DataFrame
     store: FeatureStore
 
     @cached_property
-    def summary(self) -> dict[str, int]:
-        """Cities in total, succeeded and failed, the rows added, and the size of the store."""
-        tally = self.cities.agg(*_city_tally())
-        [counts], added, total = concurrently(
-            self.store.spark, [tally.collect, self.added.count, lambda: self.store.read().count()]
+    def summary(self) -> dict:
+        """Cities in total, succeeded and failed, the rows added, and the size of the store.
+
+        It names the first thousand ``failed_cities``; the table ``cities`` has them all.
+        """
+        tally, names = self.cities.agg(*_city_tally()), self.cities.where("NOT succeeded")
+        names = names.select("city").orderBy("city").limit(_NAMED_FAILURES)
+        [counts], failed, added, total = concurrently(
+            self.store.spark,
+            [tally.collect, names.collect, self.added.count, lambda: self.store.read().count()],
         )
-        return counts.asDict() | {"rows_added": added, "total_rows": total}
+        sizes = {"rows_added": added, "total_rows": total}
+        return counts.asDict() | {"failed_cities": [city for (city,) in failed]} | sizes
+
+    def by_city(self) -> DataFrame:
+        """Each city's outcome, with the rows that it added and what is stored for it by now."""
+        added = self.added.groupBy("city").agg(F.count("*").alias("added_rows"))
+        figures = F.count("*").alias("stored_rows"), F.avg(TARGET).alias("mean_aqi")
+        stored = self.store.read().groupBy("city").agg(*figures)
+        report = self.cities.join(added, "city", "left").join(stored, "city", "left")
+        # In one plan, Spark would take scans of the store at different times for the same scan.
+        return materialize(report.drop("succeeded").fillna(0, ["added_rows", "stored_rows"]))
 
 
 def _city_tally() -> list[Column]:
@@ -57,9 +79,8 @@ def classify(fetches: DataFrame, registry: DataFrame) -> DataFrame:
 
     A fetch needs a registered city and a usable air payload. Broken weather only leaves nulls.
     """
-    known = look_up_cities(fetches, registry).withColumnRenamed("supported", "city_known")
-    decoded = payloads.decode(known.drop("latitude", "longitude"))
-    return decoded.selectExpr(
+    known = look_up_cities(payloads.decode(fetches), registry).drop("latitude", "longitude")
+    return known.withColumnRenamed("supported", "city_known").selectExpr(
         "*",
         "city_known AND air IS NOT NULL AS succeeded",
         "if(city_known, nullif(air_status, 'ok'), 'unsupported_city') AS reason",
@@ -95,7 +116,11 @@ def store_fetches(
             lambda: deployment.failures.insert_absent(classified.where("NOT succeeded")),
         ],
     )
-    cities = classified.groupBy("city").agg(F.bool_or("succeeded").alias("succeeded"))
+    cities = classified.groupBy("city").agg(
+        F.expr("bool_or(succeeded) AS succeeded"),
+        F.expr("if(bool_or(succeeded), NULL, min(reason)) AS error"),
+        F.expr("sum(if(succeeded, size(array_distinct(air.time)), 0)) AS fetched_rows"),
+    )
     return IngestResult(cities, added, deployment.store)
 
 
@@ -112,12 +137,48 @@ def ingest(
     result = store_fetches(fetches, registry, deployment, past_days)
     if cities is not None:
         asked = small_frame(deployment.spark, zip(set(cities)), "city string")
-        outcomes = asked.join(result.cities, "city", "left").fillna(False)
-        result = IngestResult(outcomes, result.added, result.store)
+        result = _answering(asked.withColumn("refusal", F.lit(None)), result)
     log.info("Ingest finished: %s", result.summary)
     return result
 
 
+def fetch_then_ingest(
+    cities: DataFrame | Sequence[str],
+    registry: DataFrame,
+    source: feeds.FeedSource,
+    deployment: Deployment,
+    past_days: int = feeds.MAX_PAST_DAYS,
+    forecast_days: int = feeds.FORECAST_DAYS,
+    now: Callable[[], datetime] = utc_now,
+) -> IngestResult:
+    """Ask ``source`` about the registered ones of the listed cities, and ingest its answers.
+
+    A city that is not registered, or whose air feed fails, has failed and stops no other.
+    """
+    if not isinstance(cities, DataFrame):
+        cities = small_frame(deployment.spark, zip(cities), "city string")
+    listed = look_up_cities(cities.select("city").distinct(), registry)
+    requests = feeds.plan_requests(listed.where("supported"), past_days, forecast_days)
+    answers = materialize(feeds.collect_payloads(requests, source))
+    calls = listed.join(answers.where("feed = 'air'").select("city", "error"), "city", "left")
+    asked = calls.selectExpr("city", "if(supported, error, 'unsupported_city') AS refusal")
+    stored = store_fetches(feeds.as_fetches(answers, now()), registry, deployment)
+    result = _answering(asked, stored)
+    log.info("Ingest finished: %s", result.summary)
+    return result
+
+
+def _answering(asked: DataFrame, result: IngestResult) -> IngestResult:
+    """The result with an outcome for each ``asked`` city. Its ``refusal`` is the first error."""
+    outcomes = asked.join(result.cities, "city", "left").selectExpr(
+        "city",
+        "succeeded IS TRUE AS succeeded",
+        "coalesce(refusal, nvl2(succeeded, error, 'not_found')) AS error",
+        "coalesce(fetched_rows, 0) AS fetched_rows",
+    )
+    return replace(result, cities=materialize(outcomes))
+
+
 def backfill(
     fetches: DataFrame,
     registry: DataFrame,

@@ -1,6 +1,7 @@
 """The forecast service over tables of requests. A failed request becomes an error row."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,19 +9,35 @@ from pyspark.sql import functions as F
 from hazecast.errors import FeatureMismatch
 from hazecast.functions.levels import hazard_level
 from hazecast.functions.numbers import rounded
+from hazecast.functions.times import time_literal, utc_now
 from hazecast.models.base import Predictor
 from hazecast.models.scoring import features_of, score
+from hazecast.models.store import ModelStore
 from hazecast.operators.asof import join_as_of
 from hazecast.operators.features import WHAT_IF_FEATURES, expand_observations
 from hazecast.operators.readings import fetch_catalog, fetch_series
 from hazecast.operators.skew import HotGroups, salted_join
-from hazecast.operators.validation import MAX_FORECAST_HOURS, check_observations, check_requests
+from hazecast.operators.validation import (
+    ASKED_CITIES,
+    MAX_FORECAST_HOURS,
+    check_observations,
+    check_requests,
+)
 from hazecast.plans.forecasts import current_values, forecast_summary, hourly_lists, score_series
 from hazecast.schemas import FETCH_ORDER
 from hazecast.session import materialize
 from hazecast.sources.csv_files import uploaded_cities
+from hazecast.sources.files import Folder
 from hazecast.sources.registry import look_up_cities
 
+_HOURLY_FIELDS = (
+    "entry.timestamp AS time",
+    "entry.predicted_aqi",
+    "entry.confidence_lower",
+    "entry.confidence_upper",
+    "entry.hazard_level",
+)
+
 
 class ForecastService:
     """Answers each request from the newest fetch of its city that existed when it was made.
@@ -48,42 +65,80 @@ class ForecastService:
             "request_id",
             "coalesce(place + 1, 0) AS hour_no",
             "city",
-            "entry.timestamp AS time",
-            "entry.predicted_aqi",
-            "entry.confidence_lower",
-            "entry.confidence_upper",
-            "entry.hazard_level",
+            *_HOURLY_FIELDS,
             "current_aqi",
             "current_hazard_level",
             "error",
         )
 
-    def answer_batches(self, requests: DataFrame, responses_path: str) -> DataFrame:
-        """Write one nested response per valid batch request, and summarise each of its entries.
+    def respond(
+        self, requests: DataFrame, path: str, generated_at: datetime | None = None
+    ) -> DataFrame:
+        """Write one nested response per valid request of either kind, and read them back.
 
-        An invalid request gets no response, and one row at position 0 in the summary.
+        Each of its ``entries`` is a city with its hourly list and current value, or its error.
         """
-        checked = check_requests(requests.where("kind = 'batch'"))
-        asks = checked.where("valid").selectExpr(
+        valid = check_requests(requests).where("valid")
+        asks = valid.selectExpr(
             "request_id",
             "requested_at",
-            "posexplode(cities) AS (place, city)",
+            f"posexplode({ASKED_CITIES}) AS (place, city)",
             "effective_hours",
             "string(NULL) AS error",
         )
-        entry = F.struct(
-            F.expr("place + 1 AS position"), "city", "error", *current_values(), "predictions"
-        )
+        position = F.expr("place + 1 AS position")
+        entry = F.struct(position, "city", "fetch_id", "error", *current_values(), "predictions")
         responses = (
             self._with_predictions(asks, ["request_id", "place"])
             .groupBy("request_id")
             .agg(
                 F.count_if(F.col("error").isNull()).cast("int").alias("total_cities"),
                 F.sort_array(F.collect_list(entry)).alias("entries"),
+                F.lit(getattr(self.model, "name", None)).cast("string").alias("model_name"),
+                time_literal(generated_at or utc_now()).alias("generated_at"),
             )
         )
-        responses.write.parquet(responses_path)
-        written = requests.sparkSession.read.schema(responses.schema).parquet(responses_path)
+        responses.write.parquet(path)
+        return requests.sparkSession.read.schema(responses.schema).parquet(path)
+
+    def answer_all(
+        self, requests: DataFrame, responses_path: str, generated_at: datetime | None = None
+    ) -> DataFrame:
+        """Respond to all requests, and list every served hour of every city asked for.
+
+        A city that fails, or a request that is invalid, gives one row at hour 0 with its error.
+        An invalid batch has no cities, so its row is at position 0.
+        """
+        written = self.respond(requests, responses_path, generated_at)
+        entries = written.select("request_id", "model_name", "generated_at", F.inline("entries"))
+        hours = entries.select("*", F.posexplode_outer("predictions").alias("place", "entry"))
+        answered = hours.selectExpr(
+            "request_id",
+            "position",
+            "coalesce(place + 1, 0) AS hour_no",
+            "city",
+            "fetch_id",
+            *_HOURLY_FIELDS,
+            *(f"nvl2(error, NULL, {name}) AS {name}" for name in ("model_name", "generated_at")),
+            "error",
+        )
+        invalid = check_requests(requests).where("NOT valid")
+        refused = invalid.selectExpr(
+            "request_id",
+            "int(kind = 'single') AS position",
+            "0 AS hour_no",
+            "if(kind = 'single', city, NULL) AS city",
+            "'invalid_request' AS error",
+        )
+        return answered.unionByName(refused, allowMissingColumns=True)
+
+    def answer_batches(self, requests: DataFrame, responses_path: str) -> DataFrame:
+        """Respond to the batch requests, and summarise each of their entries.
+
+        An invalid request gets no response, and one row at position 0 in the summary.
+        """
+        batches = requests.where("kind = 'batch'")
+        written, checked = self.respond(batches, responses_path), check_requests(batches)
         answered = written.select("request_id", "total_cities", F.inline("entries")).selectExpr(
             "request_id",
             "position",
@@ -147,6 +202,28 @@ class ForecastService:
         return salted_join(routed, per_fetch, popular, ask_key, "left")
 
 
+def serve(
+    requests: DataFrame,
+    readings: DataFrame,
+    registry: DataFrame,
+    models: ModelStore,
+    output: str,
+    generated_at: datetime | None = None,
+) -> tuple[dict, DataFrame]:
+    """The serving job: the facts of the model in service, and its answers to all requests.
+
+    Refuses to run without a saved model. The new folder ``output`` gets the ``responses``, the
+    ``supported_cities``, and the facts as ``model.json``.
+    """
+    saved, folder = models.load(), Folder(models.spark, output)
+    service = ForecastService(readings, registry, saved)
+    answers = service.answer_all(requests, folder.child("responses"), generated_at)
+    registry.select("city").write.parquet(folder.child("supported_cities"))
+    facts = saved.facts | {"supported_cities": registry.count()}
+    folder.write_json("model.json", facts)
+    return facts, answers
+
+
 def score_observations(
     observations: DataFrame, model: Predictor, terms: Sequence[str] = WHAT_IF_FEATURES
 ) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.numbers import rounded
+from hazecast.models.store import SavedModel
 from hazecast.operators import validation
 from hazecast.plans import serving
-from hazecast.queries.inputs import WHAT_IF, load_linear
+from hazecast.queries.inputs import HOURLY, WHAT_IF, load_linear
 from hazecast.session import fresh_folder
 from hazecast.sources.csv_files import uploaded_cities
 from hazecast.sources.registry import look_up_cities
@@ -13,7 +14,7 @@ from hazecast.sources.tables import read_table, read_tables
 
 
 def _service(spark: SparkSession, data_dir: str) -> serving.ForecastService:
-    model = load_linear(spark, data_dir)
+    model = SavedModel(HOURLY, load_linear(spark, data_dir))
     return serving.ForecastService(*read_tables(spark, data_dir, "readings", "cities"), model)
 
 

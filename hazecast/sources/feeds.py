@@ -18,6 +18,7 @@ from hazecast.session import materialize, spread
 
 # The air feed rejects requests for more history than this.
 MAX_PAST_DAYS = 2
+FORECAST_DAYS = 4
 
 _ANSWER = pa.schema([(name, pa.string()) for name in ("city", "feed", "payload", "error")])
 _ANSWERS_PER_BATCH = 100
@@ -26,7 +27,7 @@ _ANSWERS_PER_BATCH = 100
 def plan_requests(
     registry: DataFrame,
     past_days: int = 3,
-    forecast_days: int = 4,
+    forecast_days: int = FORECAST_DAYS,
     max_past_days: int = MAX_PAST_DAYS,
 ) -> DataFrame:
     """One call per city and feed, with its coordinates, variables and days."""

@@ -20,6 +20,7 @@ from hazecast.plans.forecasts import newest_forecasts, publish_documents
 from hazecast.queries import forecasts, forecasts_sql, ingest_sql, requests_sql
 from hazecast.queries.inputs import load_linear
 from hazecast.sources import feeds
+from hazecast.sources.registry import built_in_registry
 from hazecast.sources.tables import read_table, read_tables
 from tests.awkward import payload
 from tests.support import assert_same_table, hour, run_sql
@@ -38,6 +39,7 @@ def test_ingest_logs_failures_and_a_rerun_changes_nothing(spark, awkward_dir, de
     fetches = run_sql(ingest_sql.CLASSIFY_FETCH_FAILURES, awkward_dir).to_pandas()
     cities = fetches.groupby("city")["succeeded"].any()
     assert (first["successful"], first["failed"]) == (cities.sum(), (~cities).sum())
+    assert first["failed_cities"] == sorted(cities.index[~cities])
     assert first["rows_added"] == first["total_rows"] > 0
     assert second == first | {"rows_added": 0}
     failed = fetches[~fetches["succeeded"]]
@@ -46,6 +48,30 @@ def test_ingest_logs_failures_and_a_rerun_changes_nothing(spark, awkward_dir, de
     assert sorted(logged) == sorted(zip(failed["fetch_id"], failed["city"], reasons))
 
 
+def test_fetching_asks_only_for_registered_cities_and_reports_each(spark, deployment):
+    def call(request):
+        assert request["past_days"] == 2 and request["city"] != "Nowhere"
+        if request["city"] == "London":
+            raise TimeoutError("too slow")
+        days = request["forecast_days"]
+        answer = payload([0, *range(days)], us_aqi=[10.0 * days] * (days + 1))
+        return "{}" if request["city"] == "Sydney" else answer
+
+    cities, source = ["Delhi", "London", "Sydney", "Nowhere", "Delhi"], feeds.CalledFeed(call, 1)
+    first, second = (
+        ingest.fetch_then_ingest(cities, built_in_registry(spark), source, deployment, 9, days)
+        for days in (1, 4)
+    )
+    assert first.summary["failed_cities"] == ["London", "Nowhere", "Sydney"]
+    assert (first.summary["total_rows"], second.summary["total_rows"]) == (1, 4)
+    assert sorted(second.by_city().collect()) == [
+        ("Delhi", None, 4, 3, 4, 32.5),
+        ("London", "TimeoutError: too slow", 0, 0, 0, None),
+        ("Nowhere", "unsupported_city", 0, 0, 0, None),
+        ("Sydney", "no_data", 0, 0, 0, None),
+    ]
+
+
 def test_the_full_run_stops_if_no_listed_city_succeeds(spark, awkward_dir, deployment):
     inputs = read_tables(spark, awkward_dir, "feed_fetches", "cities")
     with pytest.raises(IngestFailed):
@@ -89,6 +115,17 @@ def test_the_command_line_runs_a_deployment(spark, sample_dir, tmp_path, capsys)
     assert {name: len(pd.read_parquet(tmp_path / "report" / name)) for name in sizes} == sizes
     run(f"explain --output {tmp_path}/why")
     assert set(pd.read_parquet(tmp_path / "why")["rank"]) == set(range(1, 11))
+    assert run(f"explain-hours --output {tmp_path}/hours")["cities"] > 0
+    tables = {"requests": "forecast_requests", "readings": "readings", "registry": "cities"}
+    inputs = " ".join(f"--{option} {sample_dir}/{name}.parquet" for option, name in tables.items())
+    served = run(f"serve {inputs} --output {tmp_path}/served")
+    assert served.items() >= json.loads((tmp_path / "served/model.json").read_text()).items()
+    facts = [served[name] for name in ("name", "kind", "feature_count", "sample_count")]
+    assert facts == [outcome["model_name"], "linear", 17, outcome["total_rows"]]
+    assert served["trained_at"] and served["hours_served"] > served["failures"] > 0
+    responses = pd.read_parquet(tmp_path / "served/responses")
+    assert set(responses["model_name"]) == {served["name"]}
+    assert responses["generated_at"].nunique() == 1
     published = run(f"forecast --readings {sample_dir}/readings.parquet --output {tmp_path}/out")
     lines = [line for path in tmp_path.glob("out/*.json") for line in path.read_text().splitlines()]
     assert len(lines) == published["documents"]
@@ -107,6 +144,8 @@ def test_the_command_line_fetches_and_audits(spark, sample_dir, tmp_path, capsys
     assert run(f"stream {landing} --home {tmp_path}/home") == {"total_rows": 50}
     again = run(f"backfill {landing} --home {tmp_path}/home --city Delhi")
     assert (again["total_cities"], again["successful"], again["rows_added"]) == (1, 1, 0)
+    chosen = f"fetch {landing} --air-url a --weather-url w --cities Delhi --forecast-days 1"
+    assert run(chosen)["calls"] == 2
     audited = run(f"audit --input {sample_dir}/staged_features.parquet --output {tmp_path}/audit")
     failed = ~pd.read_parquet(tmp_path / "audit")["passed"]
     assert audited == {"problems": [], "failed_batches": failed.sum()}

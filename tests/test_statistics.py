@@ -11,6 +11,7 @@ from hazecast.operators import correlation, distributions, histograms, profiles
 from hazecast.operators.metrics import QualityGate, accuracy, trend
 from hazecast.queries.monitoring import quality_gate
 from hazecast.queries.profiles import approx_city_quantiles, approx_redelivery_rate
+from hazecast.schemas import MEASURES
 from hazecast.session import small_frame
 from tests.support import assert_same_table
 
@@ -69,7 +70,10 @@ def test_a_constant_column_is_binned_over_a_widened_range(spark):
 def test_approximate_quartiles_are_within_one_percent_of_rank(request, spark, data):
     data_dir = request.getfixturevalue(data)
     readings = pd.read_parquet(f"{data_dir}/readings.parquet").groupby("city")
-    for row in approx_city_quantiles(spark, data_dir).collect():
+    rows = approx_city_quantiles(spark, data_dir).collect()
+    given = readings[list(MEASURES)].count().stack()
+    assert sorted(row[:2] for row in rows) == sorted(given.index[given > 0])
+    for row in rows:
         ordered = np.sort(readings.get_group(row.city)[row.column_name].dropna())
         n = len(ordered)
         assert (row.value_count, row.min_value, row.max_value) == (n, ordered[0], ordered[-1])
