@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import expand, flat_bytes, text_slices, to_lists
-from hazecast.llm.columns import text_or_empty
+from hazecast.llm.columns import text_or_empty, with_fields
 from hazecast.llm.shipping import ship
 from hazecast.llm.vocabulary import Vocabulary
 
@@ -190,7 +190,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     def token_ids(texts: pa.Array) -> pa.Array:
         return codec.value.encode(texts)
 
-    return docs.withColumn("token_ids", token_ids(text_or_empty(text)))
+    # As a plain column, the ids would be made again for every Python function that reads them.
+    return with_fields(docs, F.struct(token_ids(text_or_empty(text)).alias("token_ids")))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
