@@ -52,27 +52,39 @@ MARKUP = Policy(2, (*BASE.rules, "many_symbols", "repeated_lines"))
 PROSE = Policy(3, (*MARKUP.rules, "short_words", "long_words", "mostly_capitals", "few_letters"))
 
 
+def _with_a_twin(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The entries of a list that sorting puts beside one that is ``alike``."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            return alike(entry, F.get(ordered, index - 1)) | alike(entry, F.get(ordered, index + 1))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), of_sorted)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once.
+    """How many words lie in a window that occurs more than once, in n log n for a long text.
 
-    Sorting the windows puts equal ones side by side, so a long text costs n log n.
+    Windows are first sorted as plain integers, a hash above a place, which rules out nearly all of
+    them. Only the rest are sorted and compared as text.
     """
 
-    def covered(ordered: Column) -> Column:
-        def places_of_pair(index: Column) -> Column:
-            starts = (ordered[index - 1].place, ordered[index].place)
-            return F.array(*(start + step for start in starts for step in range(WINDOW_WORDS)))
-
-        later = F.sequence(F.lit(1), F.size(ordered) - 1)
-        repeats = F.filter(later, lambda i: ordered[i].phrase == ordered[i - 1].phrase)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, places_of_pair))))
+    def window(place: Column) -> list[Column]:
+        return [words[place + step] for step in range(WINDOW_WORDS)]
 
-    def window(place: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[place + step] for step in range(WINDOW_WORDS)))
-        return F.struct(phrase.alias("phrase"), place.alias("place"))
+    def spelled_out(key: Column) -> Column:
+        place = key.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(place)).alias("phrase"), place.alias("place"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)
-    return F.when(F.size(words) > WINDOW_WORDS, let(F.sort_array(windows), covered)).otherwise(0)
+    places = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    keys = F.transform(places, lambda p: F.shiftleft(F.hash(*window(p)).cast("long"), 32) + p)
+    suspects = _with_a_twin(keys, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    repeats = _with_a_twin(F.transform(suspects, spelled_out), lambda a, b: a.phrase == b.phrase)
+    spans = F.transform(repeats, lambda r: F.sequence(r.place, r.place + WINDOW_WORDS - 1))
+    covered = F.size(F.array_distinct(F.flatten(spans)))
+    return F.when(F.size(words) > WINDOW_WORDS, covered).otherwise(0)
 
 
 def measurements(text: Column) -> Column:
