@@ -103,18 +103,14 @@ class Landing:
                 start_job(queue).awaitTermination()
 
         arriving = spark.readStream.schema(schema).parquet(self.path)
-        sized = arriving.select("*", "_metadata.file_path", "_metadata.file_size")
-        return self.start(sized, work_off, staging.path)
+        once_per_file = "if(_metadata.row_index = 0, _metadata.file_size, NULL) AS file_size"
+        return self.start(arriving.selectExpr("*", once_per_file), work_off, staging.path)
 
     def _cut(self, backlog: DataFrame, done: list, path: str) -> list:
         """Write the slices of a backlog that follows the arrival ``done``; return the new last."""
         arrival = F.struct(*ARRIVAL_ORDER)
-        files, size, first, last = (
-            backlog.groupBy("file_path", "file_size")
-            .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
-            .agg(F.count("*"), F.sum("file_size"), F.min("first"), F.max("last"))
-            .first()
-        )
+        figures = F.count("file_size"), F.sum("file_size"), F.min(arrival), F.max(arrival)
+        files, size, first, last = backlog.agg(*figures).first()
         if not files:
             return done
         first, last = ([moment.isoformat(), fetch_id] for moment, fetch_id in (first, last))
@@ -127,7 +123,7 @@ class Landing:
             slices = math.ceil(files / self.files_per_batch)
         else:
             slices = math.ceil(size / (self.bytes_per_batch or size))
-        rows, number = backlog.drop("file_path", "file_size"), "0"
+        rows, number = backlog.drop("file_size"), "0"
         if slices > 1:
             # The hash lets a range sort divide even a single very large fetch.
             tasks = core_count(rows.sparkSession)
