@@ -60,9 +60,19 @@ class NearDuplicates:
         return found.withColumn("class_id", F.coalesce("class_id", ids))
 
     def deduplicate(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-        """The rows, unchanged, that have the smallest id of their class, or no id."""
+        """The rows, unchanged, that have the smallest id of their class, or no id.
+
+        Of rows with the same id and the same text, one stays. Only those are shuffled to find it.
+        """
         rows = docs.select(doc_id, text, F.struct("*")).toDF("doc_id", "text", "row")
-        return self.classify(rows).where("doc_id <=> class_id").select("row.*")
+        kept = self.classify(rows).where("doc_id <=> class_id")
+        repeated = Lookup(rows.groupBy("doc_id").count().where("count > 1"), "doc_id", "count")
+        if repeated.size:
+            kept = repeated.attach(kept, "doc_id", "repeats")
+            twins = kept.where("repeats > 1").groupBy("doc_id", "text")
+            one_each = twins.agg(F.min_by("row", F.to_json("row")).alias("row"))
+            kept = kept.where("repeats IS NULL").select("row").union(one_each.select("row"))
+        return kept.select("row.*")
 
     def _buckets(self, text: str) -> Column:
         @F.arrow_udf("array<long>")
@@ -80,8 +90,9 @@ class NearDuplicates:
         """Pairs of similar documents, enough of them to connect every class."""
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
         sketches = materialize(texts.select("node", digest, self._buckets("text").alias("buckets")))
-        equal = sketches.groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-        sketches = Lookup(equal.where("n > 1"), "digest", "first").attach(sketches, "digest", "first")
+        first = F.min("node").alias("first")
+        equal = sketches.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1")
+        sketches = Lookup(equal, "digest", "first").attach(sketches, "digest", "first")
         copies = sketches.where("node > first").select("node", "first")
         seats = _shared_buckets(sketches.where("first IS NULL OR first = node"))
 
@@ -105,24 +116,22 @@ class NearDuplicates:
         its guests, so that no task holds more than one tile's text at a time.
         """
         sides = hosts.withColumn("hosting", F.lit(True)).union(guests.select("*", F.lit(False)))
-        costs = texts.select("node", "text", (F.octet_length("text") + _DOCUMENT_BYTES).alias("cost"))
-        entries = sides.toDF("group", "node", "hosting")
-        entries = materialize(entries).join(costs, "node")
-        shares = f"ceil(sum(if({{}}, cost, 0)) / {self.tile_bytes})"
-        grids = entries.groupBy("group").agg(
-            F.expr(shares.format("hosting")).alias("rows"),
-            F.expr(shares.format("NOT hosting")).alias("columns"),
-        )
-        grids = Lookup(grids.where("rows * columns > 0"), "group", F.struct("rows", "columns"))
-        across = "explode(sequence(0, if(hosting, grid.columns, grid.rows) - 1)) AS across"
-        own = "pmod(xxhash64(node), if(hosting, grid.rows, grid.columns)) AS own"
-        tiled = grids.attach(entries, "group", "grid").selectExpr("*", own, across).selectExpr(
-            "group",
-            "if(hosting, own * grid.columns + across, across * grid.columns + own) AS tile",
-            "hosting",
-            "node",
-            "text",
+        entries = materialize(sides.toDF("group", "node", "hosting")).join(texts, "node")
+        cost, hosting = F.octet_length("text") + _DOCUMENT_BYTES, F.col("hosting")
+
+        def shares(on_side: Column) -> Column:
+            return F.ceil(F.sum(F.when(on_side, cost)) / self.tile_bytes)
+
+        sizes = shares(hosting).alias("rows"), shares(~hosting).alias("columns")
+        two_sided = entries.groupBy("group").agg(*sizes).dropna()
+        grids = Lookup(two_sided, "group", F.struct("rows", "columns"))
+        placed = grids.attach(entries, "group", "grid").selectExpr(
+            "*",
+            "pmod(xxhash64(node), if(hosting, grid.rows, grid.columns)) AS own",
+            "explode(sequence(0, if(hosting, grid.columns, grid.rows) - 1)) AS across",
         )
+        number = "if(hosting, own * grid.columns + across, across * grid.columns + own) AS tile"
+        tiled = placed.selectExpr("group", number, "hosting", "node", "text")
         tiles = spread(tiled, "group", "tile").groupBy("group", "tile")
         return tiles.applyInArrow(lambda tile: self._link_tile(tile), "guest long, host long")
 

@@ -90,7 +90,7 @@ def test_no_link_is_lost_in_crowds_that_span_many_tiles(shuffling_spark):
     texts = [" ".join(draft) for draft in drafts]
     texts += [f"{corpus.prose(100, 2)} {corpus.prose(5 + seed, seed)}" for seed in range(3, 40)]
     # Right at the threshold, and just below it.
-    texts += [corpus.prose(104, 50), corpus.prose(84, 50), corpus.prose(104, 51), corpus.prose(83, 51)]
+    texts += itertools.starmap(corpus.prose, [(104, 50), (84, 50), (104, 51), (83, 51)])
     docs = corpus.documents(shuffling_spark, texts)
     found = corpus.by_id(NearDuplicates(tile_bytes=30_000).classify(docs), "class_id")
     assert found == brute_force(dict(enumerate(texts)))
@@ -101,4 +101,4 @@ def test_deduplication_with_null_and_repeated_ids_and_clashing_columns(spark):
     one, other = corpus.prose(80, 0), corpus.prose(80, 1)
     rows = [(-5, one), (-5, one), (None, one), (7, other), (3, f"{one} more"), (9, other)]
     docs = corpus.with_clashes(corpus.rows_of(spark, rows), "class_id", "node", "anchor")
-    assert NearDuplicates().deduplicate(docs).collect() == docs.collect()[:4]
+    assert Counter(NearDuplicates().deduplicate(docs).collect()) == Counter(docs.collect()[1:4])
