@@ -38,7 +38,8 @@ def usable_vectors(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embed
     """``id, vector`` of the rows with an id and a vector that is finite throughout and not zero."""
     values = F.col(vector)
     finite = F.forall(values, lambda x: F.abs(x) < math.inf) & F.exists(values, lambda x: x != 0)
-    return rows.where(finite).select(F.col(vec_id).cast("long"), values).toDF("id", "vector").dropna()
+    usable = rows.where(finite).select(F.col(vec_id).cast("long"), values)
+    return usable.toDF("id", "vector").dropna()
 
 
 def _unpack(rows: pa.Table | pa.RecordBatch, dimensions: int) -> tuple[np.ndarray, np.ndarray]:

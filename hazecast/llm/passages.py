@@ -219,12 +219,12 @@ class _Search:
         starts, ends, counts = arrays.marked_runs(removed, block.offsets)
         doc, _ = arrays.expand(counts)
         bounds = [(edge - block.offsets[doc]).astype(np.int32) for edge in (starts, ends)]
-        sizes = np.diff(block.offsets)
+        spans, sizes = pa.StructArray.from_arrays(bounds, ["start", "end"]), np.diff(block.offsets)
         kept_sizes = sizes - np.bincount(doc, ends - starts, len(sizes))
         result = {
             "doc_id": block.docs["doc_id"],
             "n_bytes": sizes,
-            "removed": arrays.to_lists(pa.StructArray.from_arrays(bounds, ["start", "end"]), counts),
+            "removed": arrays.to_lists(spans, counts),
             "kept": arrays.to_binaries(block.data[~removed], kept_sizes),
         }
         return pa.table(result)

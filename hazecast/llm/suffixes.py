@@ -105,6 +105,7 @@ def sort_suffixes(
         inner = np.flatnonzero(~run_heads(groups[order]))
         a, b, common = order[inner - 1], order[inner], np.full(len(order), -1)
         common[inner] = comparer.extension(a, b)
-        if np.bincount(order, minlength=len(order)).all() and comparer.confirms(a, b, common[inner]):
+        complete = np.bincount(order, minlength=len(order)).all()
+        if complete and comparer.confirms(a, b, common[inner]):
             return SuffixArray(order, common)
     raise ValueError("Hashes collided under every base given.")

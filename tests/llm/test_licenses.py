@@ -25,13 +25,13 @@ def test_copies_match_in_any_dress_and_altered_terms_do_not(spark):
     british = TEXTS["BSD-3-Clause"].replace("HOLDER OR", "\nOWNER OR")
     cases = [
         (MIT, "MIT", ["MIT"]),
-        (f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2031 Nobody\r\n{MIT.upper()}", "MIT", ["MIT"]),
+        (f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2031 X\r\n{MIT.upper()}", "MIT", ["MIT"]),
         (f"/*\n * © Some Body\n{commented}\n */", "MIT", ["MIT"]),
         (MIT.replace("above copyright notice and", "above\ncopyright notice &"), "MIT", ["MIT"]),
         (f"Copyright 2031 X\nAll rights reserved.\n{british}", "BSD-3-Clause", ["BSD-3-Clause"]),
         (MIT.replace("free of charge", "for a fee"), None, []),
         (f"{MIT} Not for resale.", None, []),
-        (f"intro\n\n{TEXTS['MPL-2.0']}\n\n# SPDX-License-Identifier: ISC", None, ["ISC", "MPL-2.0"]),
+        (f"hi\n\n{TEXTS['MPL-2.0']}\n\n# SPDX-License-Identifier: ISC", None, ["ISC", "MPL-2.0"]),
         (f"{corpus.prose(30_000, 0)}\nRELEASED!! under the MIT licence", None, ["MIT"]),
         ("This is not released under the MIT License.", None, []),
         ("Copyright 2031 Nobody\n***", None, []),
@@ -54,7 +54,7 @@ def test_the_scan_finds_exactly_the_notices_of_a_table(request, spark, data):
 
 
 def test_an_odd_catalog_too_large_to_broadcast_and_odd_rows(shuffling_spark):
-    entries = [("B", "open", "Do it."), ("A", None, "do it"), ("C", "open", None), (None, "x", "no")]
+    entries = [("B", "open", "Do it."), ("A", None, "do it"), ("C", "open", None), (None, "", "no")]
     catalog = small_frame(shuffling_spark, entries * 2, "license string, terms string, text string")
     rows = [(1, "DO IT"), (1, "do, it"), (None, "no\ndo it\ndo it"), (2, None)]
     docs = corpus.with_clashes(corpus.rows_of(shuffling_spark, rows), "digest", "licenses", "scope")

@@ -70,7 +70,7 @@ def test_unusable_repeated_and_short_vectors_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     records = [(1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [3.0]), (3, [0.0, -2.0]), (3, [-5.0, 0.0])]
     records += [(None, [9.0, 9.0]), *enumerate(unusable, 10)]
-    rows = corpus.with_clashes(small_frame(spark, records, VECTORS), "id", "vector", "score", "rank")
+    rows = corpus.with_clashes(small_frame(spark, records, VECTORS), "id", "vector", "score")
     found = nearest_neighbours(rows.where("vec_id <> 3"), rows).collect()
     assert sorted(found) == [(1, 1, 2, 3.0), (1, 2, 3, -2.0), (2, 1, 1, 3.0), (2, 2, 3, 0.0)]
 

@@ -18,8 +18,8 @@ from tests.llm import corpus
 
 def as_arrays(entries: list[tuple[int, bytes]]) -> tuple[np.ndarray, ...]:
     rows = np.frombuffer(b"".join(text.ljust(9, b"\xff") for _, text in entries), np.uint8)
-    lengths, groups = np.int64([len(text) for _, text in entries]), np.int64([g for g, _ in entries])
-    return rows.reshape(-1, 9), lengths, groups
+    lengths, groups = [len(text) for _, text in entries], [group for group, _ in entries]
+    return rows.reshape(-1, 9), np.int64(lengths), np.int64(groups)
 
 
 @settings(deadline=None)

@@ -46,7 +46,7 @@ def test_every_place_can_be_computed_from_the_row_number(request, spark, data):
 
 
 def test_ties_nulls_and_repeated_rows_land_alike_however_they_are_partitioned(spark):
-    rows = [(None if n % 5 == 0 else n % 40, None if n % 7 == 0 else f"t{n % 3}") for n in range(500)]
+    rows = [(n % 40 if n % 5 else None, f"t{n % 3}" if n % 7 else None) for n in range(500)]
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     first = assign_shards(corpus.rows_of(spark, rows).coalesce(1), 7).collect()
