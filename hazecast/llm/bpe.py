@@ -14,20 +14,21 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.arrays import expand, flat_bytes, text_slices, to_lists
+from hazecast.llm.arrays import expand, flat_bytes, slices, text_slices, to_lists
 from hazecast.llm.columns import text_or_empty, with_fields
 from hazecast.llm.shipping import ship
 from hazecast.llm.vocabulary import Vocabulary
 
 # Each distinct piece is merged once per this many bytes of text.
-_ROUND_BYTES = 8 << 20
+_ROUND_BYTES = 4 << 20
+_ROUND_IDS = 1 << 18
 
 # Pieces up to these widths are merged side by side, this many at a time.
 _WIDTHS = (8, 16, 32, 64)
-_TREES = 8192
+_TREES = 4096
 
 _NO_PAIR = 1 << 62
 
@@ -130,6 +131,14 @@ def merge_pieces(pieces: pa.Array, width: int, table: PairTable) -> pa.ListArray
     return to_lists(ids[ids >= 0].astype(np.int32), (ids >= 0).sum(axis=1))
 
 
+def _joined(rounds: list[pa.Array], kind: pa.DataType) -> pa.Array:
+    """The rounds as one array. Their memory goes back to the system, as workers live long."""
+    whole = pa.chunked_array(rounds, kind).combine_chunks()
+    rounds.clear()
+    pa.default_memory_pool().release_unused()
+    return whole
+
+
 class Codec:
     """Encodes and decodes Arrow arrays."""
 
@@ -138,9 +147,14 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         rounds = [self._encode_round(texts[some]) for some in text_slices(texts, _ROUND_BYTES)]
-        return pa.chunked_array(rounds, pa.list_(pa.int32())).combine_chunks()
+        return _joined(rounds, pa.list_(pa.int32()))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
+        lengths = lists.value_lengths().fill_null(0).to_numpy()
+        rounds = [self._decode_round(lists[some]) for some in slices(lengths, _ROUND_IDS)]
+        return _joined(rounds, pa.binary())
+
+    def _decode_round(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten()
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
         parts = self._tokens.take(pc.if_else(known, ids, None))
@@ -207,3 +221,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
         return codec.value.decode(lists)
 
     return rows.withColumn("decoded", decoded(token_ids))
+
+
+def round_trip(spark: SparkSession, vocabulary: Vocabulary, text: str = "text") -> Column:
+    """A struct of the ``token_ids`` of a text and the bytes that they are ``decoded`` to.
+
+    It is ``encode`` and ``decode`` in one step, and so needs one Python worker per task, not two.
+    """
+    codec = ship(spark, Codec(vocabulary))
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = codec.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.value.decode(ids)], ["token_ids", "decoded"])
+
+    return there_and_back(text_or_empty(text))

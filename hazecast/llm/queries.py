@@ -6,6 +6,7 @@ cleaned texts, are reported by their digests.
 """
 
 import hashlib
+from collections.abc import Buffer, Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,26 +36,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def _ids_sha256(token_ids: str) -> Column:
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        ids, offsets = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
-        digests = [hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:])]
-        return pa.array(digests, pa.string())
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, and digests of its ids and of the bytes they decode to."""
 
-    return ids_sha256(token_ids)
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(trips: pa.Array) -> pa.Array:
+        lists, decoded = trips.flatten()
+        columns = {
+            "n_tokens": lists.value_lengths().cast(pa.int64()),
+            "ids_sha256": _sha256(ids.values.to_numpy().astype("<u4") for ids in lists),
+            "decoded_sha256": _sha256(content.as_py() for content in decoded),
+        }
+        return pa.record_batch(columns).to_struct_array()
 
+    report = digests(bpe.round_trip(spark, Vocabulary.load())).alias("report")
+    return read_documents(spark, data_dir).select("doc_id", report).select("doc_id", "report.*")
 
-def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's token count, and digests of its ids and of the bytes they decode to."""
-    vocabulary = Vocabulary.load()
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+
+def _sha256(contents: Iterable[Buffer]) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

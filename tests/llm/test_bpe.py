@@ -86,6 +86,11 @@ def test_the_round_trip_of_a_table(request, spark, library, data):
     assert sorted(queries.bpe_round_trip(spark, data_dir).collect()) == sorted(expected)
 
 
+def test_the_report_encodes_each_text_once(spark, sample_dir, capsys):
+    queries.bpe_round_trip(spark, sample_dir).explain()
+    assert capsys.readouterr().out.count("there_and_back") == 1
+
+
 def test_decoding_nulls_unknown_ids_and_half_a_character(spark, vocabulary):
     half = vocabulary.ranks[b"\xc3"]
     lists = [None, [], [half], [half, None], [-1], [10**6], [half, half]]
