@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.llm import bpe, mixing, quality, secrets
+from hazecast.llm.columns import with_fields
 from hazecast.llm.near_duplicates import NearDuplicates
 from hazecast.llm.queries import SOURCE_WEIGHTS, read_documents
 from hazecast.llm.vocabulary import Vocabulary
@@ -46,8 +47,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no ids.
     """
-    vocabulary = Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = with_fields(docs, bpe.round_trip(spark, Vocabulary.load()))
     original = F.coalesce("text", F.lit("")).cast("binary")
     added = {"n_tokens": F.size("token_ids").cast("long"), "lossless": F.col("decoded") == original}
     return decoded.withColumns(added).drop("text", "decoded")
