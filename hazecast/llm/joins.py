@@ -12,7 +12,7 @@ DEFAULT_BROADCAST_ROWS = 250_000
 
 
 class Lookup:
-    """A table of one ``value`` per ``key``, both of a fixed width, kept in the shared folder.
+    """A table of one ``value`` per ``key``, both a few bytes wide, kept in the shared folder.
 
     It is broadcast if it has at most ``spark.hazecast.llm.broadcastRows`` rows. A larger one is
     joined by a shuffle in which hot keys are salted. The result is the same.

@@ -4,9 +4,11 @@ Documents that share a band's bucket are candidates. Every link is confirmed on
 candidate is left out, yet a bucket's pairs are never listed:
 
 1. Equal texts are represented by one of them.
-2. Each candidate is compared with its anchor, the most central document of its buckets. Those that
+2. A bucket too large for a tile is split by its members' rarest shingles, which loses no link.
+   Documents that share nothing but a common passage part here, in linear time.
+3. Each candidate is compared with its anchor, the most central document of its buckets. Those that
    match are connected to one another by that alone, so a crowd of near copies costs linear time.
-3. Whatever else shares a bucket is compared in tiles of bounded size, as matrix products, and a
+4. Whatever else shares a bucket is compared in tiles of bounded size, as matrix products, and a
    tile reports only enough links to connect what it found similar.
 """
 
@@ -14,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm import darts
@@ -28,6 +30,8 @@ from hazecast.session import materialize, spread
 # In a tile, a document counts as this much longer than it is, which bounds their number too.
 _DOCUMENT_BYTES = 2048
 
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -94,7 +98,9 @@ class NearDuplicates:
         equal = sketches.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1")
         sketches = Lookup(equal, "digest", "first").attach(sketches, "digest", "first")
         copies = sketches.where("node > first").select("node", "first")
-        seats = _shared_buckets(sketches.where("first IS NULL OR first = node"))
+        distinct = sketches.where("first IS NULL OR first = node")
+        seats = _shared_buckets(distinct.select("node", F.explode("buckets").alias("bucket")))
+        seats = self._split_crowds(seats, texts)
 
         candidates = _anchors(seats).attach(texts, "node", "anchor").where("anchor IS NOT NULL")
         candidates = materialize(candidates)
@@ -109,6 +115,38 @@ class NearDuplicates:
         others = self._compare(candidates, members, _visits(seats, families))
         return copies.union(to_anchors).union(others)
 
+    def _split_crowds(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
+        """Replace the buckets that exceed a tile by one for each rare shingle of their members.
+
+        Take shingles from the rarest on. All the overlap of two texts lies in the first shingle
+        that they share and those after it, so if they are similar, each still has the threshold's
+        share of its weight to go when it gets there (Chaudhuri, Ganti and Kaushik 2006).
+        """
+        too_large = F.col("crowd") > self.tile_bytes // _DOCUMENT_BYTES
+        members = Lookup(seats.where(too_large).groupBy("node").count(), "node", "count")
+        if not members.size:
+            return seats
+
+        @F.arrow_udf("array<struct<bucket long, share double>>")
+        def shingles(batch: pa.Array) -> pa.Array:
+            lists = []
+            for some in text_slices(batch):
+                bags = darts.shingle(batch[some], self.shingle_words, self.weighting)
+                fields = bags.shingles.view(np.int64), bags.weights / bags.totals()[bags.owners]
+                entries = pa.StructArray.from_arrays(fields, ["bucket", "share"])
+                lists.append(to_lists(entries, np.bincount(bags.owners)))
+            return pa.concat_arrays(lists)
+
+        crowded = members.attach(texts, "node", "buckets").dropna()
+        version = F.xxhash64("text").alias("version")
+        parts = materialize(crowded.select("node", version, F.inline_outer(shingles("text"))))
+        common = Lookup(parts.groupBy("bucket").count().where("count > 1"), "bucket", "count")
+        rarest_last = Window.partitionBy("node", "version").orderBy(F.desc("uses"), "bucket")
+        to_go = F.sum("share").over(rarest_last)
+        ranked = common.attach(parts, "bucket", "uses").withColumn("to_go", to_go)
+        rare = ranked.where(f"uses > 1 AND to_go >= {self.threshold - _ROUNDING}")
+        return seats.where(~too_large).union(_shared_buckets(rare.select("node", "bucket")))
+
     def _compare(self, texts: DataFrame, hosts: DataFrame, guests: DataFrame) -> DataFrame:
         """Links ``guest, host`` between two tables of ``group, node``, within each group.
 
@@ -155,9 +193,8 @@ def _spanning_pairs(similar: np.ndarray) -> np.ndarray:
     return np.array(pairs, np.int64).reshape(-1, 2)
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """``node, bucket, crowd`` for each place in a bucket that has more than one."""
-    seats = sketches.select("node", F.explode("buckets").alias("bucket"))
+def _shared_buckets(seats: DataFrame) -> DataFrame:
+    """Those rows of ``node, bucket`` whose bucket has a ``crowd`` of more than one."""
     crowds = Lookup(seats.groupBy("bucket").count().where("count > 1"), "bucket", "count")
     return materialize(crowds.attach(seats, "bucket", "crowd").where("crowd IS NOT NULL"))
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hazecast.llm import darts, queries
+from hazecast.llm import darts, near_duplicates, queries
 from hazecast.llm.components import smallest_connected
 from hazecast.llm.near_duplicates import NearDuplicates
 from hazecast.session import small_frame
@@ -97,6 +97,20 @@ def test_no_link_is_lost_in_crowds_that_span_many_tiles(shuffling_spark):
     assert [len(texts) - found[len(texts) - n] for n in (4, 3, 2, 1)] == [4, 4, 2, 1]
 
 
+def test_documents_that_share_only_a_passage_are_never_compared(spark, monkeypatch):
+    texts = [f"{corpus.prose(100, 0)} no{n} {corpus.prose(30, n)}" for n in range(1, 400)]
+    compared = set()
+
+    def noting(seats, find_anchors=near_duplicates._anchors):
+        compared.update(row.node for row in seats.collect())
+        return find_anchors(seats)
+
+    monkeypatch.setattr(near_duplicates, "_anchors", noting)
+    docs = corpus.documents(spark, [*texts, f"{texts[7]} again"])
+    found = NearDuplicates(tile_bytes=10_000).classify(docs).where("doc_id <> class_id")
+    assert corpus.by_id(found, "class_id") == {399: 7} and compared == {7, 399}
+
+
 def test_deduplication_with_null_and_repeated_ids_and_clashing_columns(spark):
     one, other = corpus.prose(80, 0), corpus.prose(80, 1)
     rows = [(-5, one), (-5, one), (None, one), (7, other), (3, f"{one} more"), (9, other)]
