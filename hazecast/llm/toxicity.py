@@ -7,6 +7,7 @@ broadcast for scoring. A shard is a pure function of its rows, so a lost one is
 """
 
 import math
+import sys
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple, Self
@@ -26,6 +27,9 @@ from hazecast.session import small_frame, spread
 WEIGHTS = "feature long, weight double"
 INTERCEPT = 0
 
+# A longer text scores as its worst passage does, so that its length cannot hide one.
+PASSAGE_WORDS = 500
+
 # A word also counts by its first bytes, so that inflected forms of an insult share a weight.
 _STEM_BYTES = (4, 6)
 
@@ -43,13 +47,19 @@ _WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(25
 _FILTER_MASK = (1 << 22) - 1
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the 64-bit hash of every feature of some texts, repeats included."""
+def features(texts: pa.Array, passage_words: int = sys.maxsize) -> tuple[np.ndarray, ...]:
+    """The passage and the 64-bit hash of every feature, and the number of passages of each text.
+
+    A text is cut evenly into as few passages as ``passage_words`` allows, and has at least one.
+    """
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
     data, offsets = arrays.flat_bytes(spaced)
     starts, ends, counts = arrays.marked_runs(_WORD_BYTES[data], offsets)
-    owners, words = np.repeat(np.arange(len(texts)), counts), arrays.span_hashes(data, starts, ends)
-    found, heads = [(owners, words << 1)], arrays.octets(data)[starts]
+    passages = np.maximum(-(-counts // passage_words), 1)
+    text, place = arrays.expand(counts)
+    owners = (np.cumsum(passages) - passages)[text] + place * passages[text] // counts[text]
+    words, heads = arrays.span_hashes(data, starts, ends), arrays.octets(data)[starts]
+    found = [(owners, words << 1)]
     for size in _STEM_BYTES:
         long = ends - starts >= size
         found.append((owners[long], arrays.mix(~(heads[long] & arrays.LOW_BYTES[size])) << 1))
@@ -58,7 +68,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         together = owners[:-distance] == owners[distance:]
         found.append((owners[distance:][together], pairs[together] << 1 | 1))
     owners, hashes = map(np.concatenate, zip(*found))
-    return owners, hashes.view(np.int64)
+    return owners, hashes.view(np.int64), passages
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -81,8 +91,8 @@ def _examples(texts: pa.Array) -> tuple[np.ndarray, list[Example]]:
     """The features that occur in several of the texts, and each text in terms of those."""
     bags, frequencies = [], []
     for some in arrays.text_slices(texts):
-        owners, hashes = features(texts[some])
-        sizes = np.bincount(owners, minlength=some.stop - some.start)
+        owners, hashes, passages = features(texts[some])
+        sizes = np.bincount(owners, minlength=len(passages))
         for own in np.split(hashes[np.argsort(owners, kind="stable")], np.cumsum(sizes)[:-1]):
             distinct, counts = np.unique(own, return_counts=True)
             bags.append(distinct)
@@ -150,7 +160,7 @@ class Ftrl:
 
 
 class ToxicityModel:
-    """Sparse weights. A text's margin is the intercept plus its weighted feature frequencies."""
+    """Sparse weights. A passage's margin is the intercept plus its weighted frequencies."""
 
     def __init__(self, weights: dict[int, float]):
         self.weights = weights
@@ -201,7 +211,7 @@ class ToxicityModel:
     def transform(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.
 
-        Only the text counts, whole and of any length, so equal texts score alike. A null or empty
+        Only the text counts, every passage of it, so equal texts score alike. A null or empty
         one gets the score of the intercept. Nothing is shuffled.
         """
         shared = ship(docs.sparkSession, self)
@@ -218,15 +228,16 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         known, weights, may_be_known = self._tables
-        owners, hashes = features(texts)
+        owners, hashes, passages = features(texts, PASSAGE_WORDS)
         likely = np.flatnonzero(may_be_known[hashes & _FILTER_MASK])
         places = np.searchsorted(known, hashes[likely]).clip(max=len(known) - 1)
         hits = (owners[likely] * len(known) + places)[known[places] == hashes[likely]]
         hits, counts = np.unique(hits, return_counts=True)
-        text, place = np.divmod(hits, len(known))
-        terms = weights[place] * _frequencies(counts, np.bincount(owners)[text])
-        margins = np.bincount(text, terms, len(texts))
-        return _sigmoid(margins + self.weights.get(INTERCEPT, 0.0))
+        passage, place = np.divmod(hits, len(known))
+        terms = weights[place] * _frequencies(counts, np.bincount(owners)[passage])
+        margins = np.bincount(passage, terms, passages.sum())
+        worst = np.maximum.reduceat(margins, np.cumsum(passages) - passages)
+        return _sigmoid(worst + self.weights.get(INTERCEPT, 0.0))
 
     @cached_property
     def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
