@@ -82,8 +82,10 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _sample(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(count)
+def _sample(vectors: DataFrame, size: int, count: int, seed: int) -> pa.Table:
+    """At most ``count`` of ``size`` vectors. They are thinned out before they meet in one task."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), "id", "vector"), F.lit(max(size, 1)))
+    return vectors.where(lot < 2 * count).orderBy(lot, "id").limit(count).toArrow()
 
 
 def exact_neighbours(queries: pa.Table, vectors: DataFrame, dimensions: int, k: int) -> DataFrame:
@@ -117,10 +119,10 @@ class CurveIndex:
     ) -> Self:
         size, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         index = cls(Curves.draw(curves, dimensions or 1, seed), np.empty((curves, 0)), size)
-        sample = _sample(vectors, SAMPLED_VECTORS, seed).toArrow()
+        sample = _sample(vectors, size, SAMPLED_VECTORS, seed)
         index = replace(index, marks=np.sort(index._keys(sample)))
 
-        probes = _sample(queries, SAMPLED_QUERIES, seed).toArrow()
+        probes = _sample(queries, queries.count(), SAMPLED_QUERIES, seed)
         truth = exact_neighbours(probes, vectors, index.dimensions, k)
         pairs = F.broadcast(truth.selectExpr("query_id", "vec_id AS id"))
         neighbours = vectors.join(pairs, "id").toArrow()
