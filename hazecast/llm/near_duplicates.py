@@ -154,8 +154,9 @@ class NearDuplicates:
         its guests, so that no task holds more than one tile's text at a time.
         """
         sides = hosts.withColumn("hosting", F.lit(True)).union(guests.select("*", F.lit(False)))
-        entries = materialize(sides.toDF("group", "node", "hosting")).join(texts, "node")
-        cost, hosting = F.octet_length("text") + _DOCUMENT_BYTES, F.col("hosting")
+        costed = texts.withColumn("cost", F.octet_length("text") + _DOCUMENT_BYTES)
+        entries = materialize(sides.toDF("group", "node", "hosting")).join(costed, "node")
+        cost, hosting = F.col("cost"), F.col("hosting")
 
         def shares(on_side: Column) -> Column:
             return F.ceil(F.sum(F.when(on_side, cost)) / self.tile_bytes)
