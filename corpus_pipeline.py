@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result
 is written as Parquet to the shared folder and read again, so no stage is ever computed twice.
+
+Every stage reads texts whole, passes further columns through and gives an empty table for an empty
+one. Repeated rows and rows without an id are treated like any other, unless a stage says otherwise.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of exact and near copies."""
+    """Keep the document with the smallest id of each class of exact and near copies.
+
+    Null and empty texts are one class. A repeated row stays once, and a row without an id always.
+    """
     return NearDuplicates().deduplicate(docs)
 
 
