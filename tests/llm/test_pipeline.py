@@ -1,10 +1,13 @@
 """The corpus pipeline: what each stage does to its input, and the whole on odd tables."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.llm import corpus
+from tests.support import frame
 
 # The credential is made up for the test.
 LEAK = 'token = "0123456789abcdef0123456789abcdef"'
@@ -42,3 +45,20 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, vocabulary,
 def test_the_whole_run(request, spark, data, kept):
     rows = corpus_pipeline.run(spark, request.getfixturevalue(data)).collect()
     assert {row.doc_id for row in rows} == kept and all(row.lossless for row in rows)
+
+
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        (corpus_pipeline.apply_quality_rules, {1: 2, None: 1}),
+        (corpus_pipeline.drop_near_duplicates, {1: 1, None: 1, 2: 1}),
+        (corpus_pipeline.redact_secrets, {1: 2, None: 1, 2: 1, 3: 1}),
+        (corpus_pipeline.mix_sources, {1: 2, None: 1, 2: 1, 3: 1}),
+        (corpus_pipeline.encode_tokens, {1: 2, None: 1, 2: 1, 3: 1}),
+    ],
+)
+def test_each_stage_alone_on_nulls_and_repeated_rows(spark, stage, ids):
+    text = corpus.prose(60, 0)
+    rows = [(1, text), (1, text), (None, text), (2, None), (3, "")]
+    docs = frame(spark, ({"doc_id": n, "text": t} for n, t in rows), corpus.TABLES["documents"])
+    assert Counter(row.doc_id for row in stage(spark, docs, "").collect()) == ids
