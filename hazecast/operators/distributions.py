@@ -94,6 +94,11 @@ class ValueCounts:
             f"{spread_figure(4, kurtosis)} AS kurtosis",
         )
 
+    def medians(self) -> DataFrame:
+        """The ``median`` alone, in a plan much smaller than that of the whole summary."""
+        ranked = Series.of(self.counts, self.hot, ["value"]).totals(n="frequency").rows
+        return ranked.groupBy(*self.groups).agg(F.expr(f"{_quantile(0.5)} AS median"))
+
     def fences(self) -> DataFrame:
         """The quartiles, and the limits beyond which a value is an outlier."""
         reach = f"{FENCE_RANGES}D * (q75 - q25)"
@@ -147,8 +152,7 @@ def medians(
     modest = (rows.count() if row_count is None else row_count) < narrow_from
     if not modest:
         rows = _clamped_around_medians(rows, columns)
-    summary = ValueCounts(rows, columns, modest=modest).summary()
-    found = summary.select("column_name", "median").collect()
+    found = ValueCounts(rows, columns, modest=modest).medians().collect()
     return dict.fromkeys(columns, 0.0) | dict(found)
 
 
