@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast.session import small_frame
 
@@ -29,12 +30,18 @@ LICENSES = {
         ["Creative Commons Attribution-ShareAlike 4.0 International License"],
     ),
     "CC0-1.0": (PERMISSIVE, ["CC0", "CC0 1.0 Universal"]),
+    "GFDL-1.2": (COPYLEFT, ["GNU Free Documentation License, Version 1.2"]),
+    "GFDL-1.3": (COPYLEFT, ["GNU Free Documentation License, Version 1.3"]),
+    "GPL-1.0": (COPYLEFT, ["GNU General Public License, version 1"]),
     "GPL-2.0": (COPYLEFT, ["GNU General Public License, version 2", "GPLv2"]),
     "GPL-3.0": (COPYLEFT, ["GNU General Public License, version 3", "GPLv3"]),
     "ISC": (PERMISSIVE, ["ISC License"]),
+    "LGPL-2.0": (COPYLEFT, ["GNU Library General Public License, version 2"]),
+    "LGPL-2.1": (COPYLEFT, ["GNU Lesser General Public License, version 2.1"]),
     "LGPL-3.0": (COPYLEFT, ["GNU Lesser General Public License, version 3", "LGPLv3"]),
     "LicenseRef-All-Rights-Reserved": (RESTRICTED, []),
     "MIT": (PERMISSIVE, ["MIT License"]),
+    "MPL-1.1": (COPYLEFT, ["Mozilla Public License, Version 1.1"]),
     "MPL-2.0": (COPYLEFT, ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"]),
 }
 
@@ -130,6 +137,33 @@ TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# The canonical digests of the long licences' full texts, as Debian ships them. They hold only as
+# long as the rules in ``licenses`` stay the same.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6",
+    "CC0-1.0": "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336",
+    "GFDL-1.2": "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de",
+    "GFDL-1.3": "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723",
+    "GPL-1.0": "d8785135070290aef41fd8427be4a7a38773acd88b7e9ccb7e93dc3af324d933",
+    "GPL-2.0": "d7d70a5bb547336d490619ac3c6e599c9833a73adf9df81d04b5aeb2e780a43f",
+    "GPL-3.0": "2fe58acda8859c9d9cf46f53ea713acce089c9fab234ea62bec59dbef9594004",
+    "LGPL-2.0": "f62dd3f57d2677b01d5d16a02285206a89d25a40d1f8b41f48f3a27ff355ba62",
+    "LGPL-2.1": "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb",
+    "LGPL-3.0": "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d",
+    "MPL-1.1": "94ff42a0ae3e7e9c907d3cfdddf16d991c10dc22cc8214498902fd03bdc34847",
+    "MPL-2.0": "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61",
+}
+
+# The same for copies that stop at "END OF TERMS AND CONDITIONS", without the advice after it.
+BARE_TERMS_DIGESTS = {
+    "Apache-2.0": "b09e48379efb3bf53c5c950d904ebea346e7e8f0320a4d6db6406eebdc0fe1e9",
+    "GPL-1.0": "0fd74e6f24738ca0c19c7a9868b74d7ce88749df0e6c8637712f9464fa5bf2aa",
+    "GPL-2.0": "f9fc899c93bd744c70a0e48c2bc663cb904023ebd364b4db06be4be809ef7119",
+    "GPL-3.0": "6cb36c69867724c4fbfe3314d04fae28caef34f601a4ec822ab1aab1637f447d",
+    "LGPL-2.0": "4644167a2d957416bb15900d695d3797b4df4f8f93d2849e937cfd165c201f93",
+    "LGPL-2.1": "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40",
+}
+
 
 def _wordings(identifier: str, names: list[str]) -> Iterator[str]:
     if identifier in TEXTS:
@@ -142,10 +176,28 @@ def _wordings(identifier: str, names: list[str]) -> Iterator[str]:
 
 
 def starter_catalog(spark: SparkSession) -> DataFrame:
-    """``license, terms, text`` for every wording known here. Add further texts with a union."""
-    rows = (
-        (identifier, terms, wording)
+    """``license, terms`` and either ``text`` or ``digest`` for every wording known here."""
+    worded = [
+        (identifier, terms, wording, None)
         for identifier, (terms, names) in LICENSES.items()
         for wording in _wordings(identifier, names)
+    ]
+    digested = [
+        (identifier, LICENSES[identifier][0], None, digest)
+        for identifier, digest in (*FULL_TEXT_DIGESTS.items(), *BARE_TERMS_DIGESTS.items())
+    ]
+    schema = "license string, terms string, text string, digest string"
+    return small_frame(spark, worded + digested, schema)
+
+
+def read_catalog(spark: SparkSession, folder: str, terms: str | None = None) -> DataFrame:
+    """A catalog of the files in ``folder``, such as the SPDX list's, to unite with the starter one.
+
+    Each file holds one licence and is named for it, with or without ``.txt``. All get ``terms``.
+    """
+    return spark.read.text(folder, wholetext=True).select(
+        F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license"),
+        F.lit(terms).cast("string").alias("terms"),
+        F.col("value").alias("text"),
+        F.lit(None).cast("string").alias("digest"),
     )
-    return small_frame(spark, rows, "license string, terms string, text string")

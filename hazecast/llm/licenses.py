@@ -72,7 +72,9 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document, saying which licences of ``catalog`` it is or carries.
 
-    ``catalog`` has ``license``, ``terms`` and ``text``, and any number of texts per licence.
+    ``catalog`` has ``license``, ``terms`` and ``text``, and any number of texts per licence. It may
+    also have a ``digest``, which stands in for a text that is missing.
+
     The result has ``doc_id``, the ``digest`` of the whole canonical text, ``text_license`` if that
     is a licence (the first by name, should several share it), and the sorted ``licenses`` and
     ``terms`` found as the whole text, a whole paragraph or a whole line.
@@ -82,8 +84,10 @@ def scan_licenses(
     read whole and never shuffled; only digests are.
     """
     lines = canonical_lines(text_or_empty("text"))
-    worded = catalog.where(F.col("license").isNotNull() & lines.rlike(r"[^\n]"))
-    entries = worded.groupBy(digest(lines).alias("digest")).agg(
+    stated = F.lower("digest") if "digest" in catalog.columns else F.lit(None)
+    known = F.when(lines.rlike(r"[^\n]"), digest(lines)).otherwise(stated)
+    usable = catalog.withColumn("digest", known).dropna(subset=["license", "digest"])
+    entries = usable.groupBy("digest").agg(
         F.collect_set(F.struct("license", "terms")).alias("entries")
     )
     texts = docs.select(doc_id, text).toDF("doc_id", "text")

@@ -1,11 +1,12 @@
 """Licence lookups: what is normalised away, what is not, and the notices in the sample."""
 
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from hazecast.llm import queries
-from hazecast.llm.license_texts import MIT, TEXTS, starter_catalog
+from hazecast.llm.license_texts import FULL_TEXT_DIGESTS, MIT, TEXTS, read_catalog, starter_catalog
 from hazecast.llm.licenses import scan_licenses
 from hazecast.session import small_frame
 from tests.llm import corpus
@@ -18,6 +19,8 @@ NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
 }
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def test_copies_match_in_any_dress_and_altered_terms_do_not(spark):
     # The copyright holders are made up.
@@ -61,3 +64,30 @@ def test_an_odd_catalog_too_large_to_broadcast_and_odd_rows(shuffling_spark):
     found = {row.doc_id: row[2:] for row in scan_licenses(docs, catalog).collect()}
     both = (["A", "B"], ["open"])
     assert found == {1: ("A", *both), None: (None, *both), 2: (None, [], [])}
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="This system ships no licence texts.")
+def test_long_licences_are_known_whole_rewrapped_and_without_their_appendix(spark):
+    cases = []
+    for name in FULL_TEXT_DIGESTS:
+        file = name.removesuffix(".0") if "GPL" in name else name
+        text = (SYSTEM_LICENSES / file).read_text()
+        bare_terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        commented = textwrap.indent(text.replace("icense", "icence").replace("; ", ";\n"), "# ")
+        altered = text.replace(" not ", " ", 1)
+        cases += [(text, name), (bare_terms, name), (commented, name), (altered, None)]
+    texts, names = zip(*cases)
+    found = scan_licenses(corpus.documents(spark, texts), starter_catalog(spark))
+    assert corpus.by_id(found, "text_license") == dict(enumerate(names))
+
+
+def test_a_folder_of_texts_extends_the_catalog(spark, tmp_path):
+    # These licences are made up for the test.
+    (tmp_path / "Tea-1.0.txt").write_text("Copyright 2031 X\n\nUse it,\nbut bring tea.")
+    (tmp_path / "Cake").write_text("Use it, but bring cake.")
+    (tmp_path / "Blank.txt").write_text("\n")
+    catalog = starter_catalog(spark).union(read_catalog(spark, str(tmp_path), "edible"))
+    docs = corpus.documents(spark, ["USE IT BUT BRING TEA", "use it; but bring cake", MIT, ""])
+    found = scan_licenses(docs, catalog).orderBy("doc_id").select("text_license", "terms")
+    expected = [("Tea-1.0", ["edible"]), ("Cake", ["edible"]), ("MIT", ["permissive"]), (None, [])]
+    assert found.collect() == expected
