@@ -9,14 +9,14 @@ the queries is answered by brute force, and the narrowest ranges that reach the
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import expand, runs, to_lists
@@ -26,10 +26,15 @@ from hazecast.session import spread
 
 MATCHES = "query_id long, vec_id long, score double"
 
-# The index is fitted on at most this many vectors and this many queries.
-SAMPLED_VECTORS = 16_384
+# The index is fitted on the keys of one vector in so many, within these bounds, and on at most
+# this many queries. It thus never exceeds 2 MiB per curve.
+VECTORS_PER_MARK = 1024
+FEWEST_MARKS, MOST_MARKS = 1 << 14, 1 << 18
 SAMPLED_QUERIES = 256
 
+# A range that is expected to hold this many times the vectors that a query needs is wide enough.
+_AMPLE = 32
+
 _SCORES_AT_ONCE = 1 << 21
 _VECTORS_AT_ONCE = 4096
 
@@ -82,10 +87,25 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _sample(vectors: DataFrame, size: int, count: int, seed: int) -> pa.Table:
-    """At most ``count`` of ``size`` vectors. They are thinned out before they meet in one task."""
+def _sample(vectors: DataFrame, size: int, count: int, seed: int, value: Column | str) -> pa.Table:
+    """``id`` and ``value`` of at most ``count`` of ``size`` vectors, thinned out where they lie."""
     lot = F.pmod(F.xxhash64(F.lit(seed), "id", "vector"), F.lit(max(size, 1)))
-    return vectors.where(lot < 2 * count).orderBy(lot, "id").limit(count).toArrow()
+    thinned = vectors.where(lot < 2 * count).select(lot.alias("lot"), "id", value)
+    return thinned.orderBy("lot", "id").limit(count).drop("lot").toArrow()
+
+
+def mark_count(size: int) -> int:
+    """At most how many of ``size`` vectors have their keys mark the ranges."""
+    return min(max(size // VECTORS_PER_MARK, FEWEST_MARKS), MOST_MARKS)
+
+
+def least_width(size: int, k: int) -> int:
+    """The fewest marks per range that leave every query ``k`` candidates among ``size`` vectors.
+
+    Marks are rows of the table, so more than ``k`` of them always do. In a large table, the many
+    vectors between two marks do as well, short of bad luck on every curve at once.
+    """
+    return min(k + 2, math.ceil((k + 2) * _AMPLE * mark_count(size) / max(size, 1)))
 
 
 def exact_neighbours(queries: pa.Table, vectors: DataFrame, dimensions: int, k: int) -> DataFrame:
@@ -119,18 +139,18 @@ class CurveIndex:
     ) -> Self:
         size, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         index = cls(Curves.draw(curves, dimensions or 1, seed), np.empty((curves, 0)), size)
-        sample = _sample(vectors, size, SAMPLED_VECTORS, seed)
-        index = replace(index, marks=np.sort(index._keys(sample)))
+        keys = index._per_curve(vectors.sparkSession, cls._keys).alias("keys")
+        sampled = pc.list_flatten(_sample(vectors, size, mark_count(size), seed, keys)["keys"])
+        index = replace(index, marks=np.sort(sampled.to_numpy().reshape(-1, curves).T.copy()))
 
-        probes = _sample(queries, queries.count(), SAMPLED_QUERIES, seed)
+        probes = _sample(queries, queries.count(), SAMPLED_QUERIES, seed, "vector")
         truth = exact_neighbours(probes, vectors, index.dimensions, k)
         pairs = F.broadcast(truth.selectExpr("query_id", "vec_id AS id"))
         neighbours = vectors.join(pairs, "id").toArrow()
         asked = index.ranges(probes.take(pc.index_in(neighbours["query_id"], probes["id"])))
         wanted = index.ranges(neighbours)
 
-        # Marks are rows of the table, so a range of more than k marks can answer any query.
-        width = k + 2
+        width = least_width(size, k)
         while True:
             met = (np.abs(asked // width - wanted // width) <= 1).any(axis=0)
             reached = float(met.mean()) if len(met) else 1.0
@@ -170,15 +190,21 @@ class CurveIndex:
         portions = (_unpack(rows.slice(n, _VECTORS_AT_ONCE), self.dimensions) for n in firsts)
         return np.hstack([self.curves.keys(*portion) for portion in portions])
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        shared = ship(rows.sparkSession, self)
+    def _per_curve(
+        self, spark: SparkSession, method: Callable[[Self, pa.Table], np.ndarray]
+    ) -> Column:
+        """The list of what ``method`` gives for a row of ``id, vector`` on each curve."""
+        shared = ship(spark, self)
 
         @F.arrow_udf("array<long>")
-        def ranges(ids: pa.Array, vectors: pa.Array) -> pa.Array:
-            found = shared.value.ranges(pa.table({"id": ids, "vector": vectors}))
+        def per_curve(ids: pa.Array, vectors: pa.Array) -> pa.Array:
+            found = method(shared.value, pa.table({"id": ids, "vector": vectors}))
             return to_lists(found.T.ravel(), np.full(len(ids), len(found)))
 
-        listed = rows.withColumn("ranges", ranges("id", "vector"))
+        return per_curve("id", "vector")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        listed = rows.withColumn("ranges", self._per_curve(rows.sparkSession, CurveIndex.ranges))
         return listed.select("id", "vector", F.posexplode_outer("ranges").alias("curve", "range"))
 
 

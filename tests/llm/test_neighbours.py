@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from hazecast.llm import queries
+from hazecast.llm import neighbours, queries
 from hazecast.llm.curves import hilbert_index
 from hazecast.llm.neighbours import CurveIndex, nearest_neighbours, usable_vectors
 from hazecast.session import small_frame
@@ -47,18 +47,41 @@ def test_recall_on_the_sample(spark, sample_dir):
     assert recall_of(queries.nearest_vectors(spark, sample_dir).collect(), expected) >= 0.9
 
 
-def test_clustered_vectors_need_only_narrow_ranges(spark):
+def clustered() -> dict[int, list]:
     random = np.random.default_rng(0)
     points = random.normal(size=(300, 32)).repeat(20, axis=0) + random.normal(0, 0.2, (6000, 32))
-    vectors = dict(enumerate(points.tolist()))
+    return dict(enumerate(points.tolist()))
+
+
+def test_clustered_vectors_need_only_narrow_ranges(spark):
+    vectors = clustered()
     rows = usable_vectors(small_frame(spark, vectors.items(), VECTORS))
     index = CurveIndex.fit(rows.where("id % 10 = 1"), rows, k=10, recall=0.95, curves=4, seed=0)
-    assert 3 * 4 * index.width < 0.1 * len(points)
+    assert 3 * 4 * index.width < 0.1 * len(vectors)
     unseen = rows.where("id % 30 = 0")
     found = index.search(unseen, rows, 10, tile_rows=20_000).collect()
     assert recall_of(found, brute_force(vectors, range(0, 6000, 30), 10)) >= 0.9
 
 
+def test_a_range_may_span_one_mark_when_marks_are_far_apart(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "FEWEST_MARKS", 8)
+    monkeypatch.setattr(neighbours, "VECTORS_PER_MARK", 200)
+    vectors = clustered()
+    rows = usable_vectors(small_frame(spark, vectors.items(), VECTORS))
+    index = CurveIndex.fit(rows.where("id % 10 = 1"), rows, k=3, recall=0.95, curves=4, seed=0)
+    assert (index.marks.shape, index.width) == ((4, 30), 1)
+    found = index.search(rows.where("id % 30 = 0"), rows, 3, tile_rows=20_000).collect()
+    assert recall_of(found, brute_force(vectors, range(0, 6000, 30), 3)) >= 0.9
+
+
+def test_the_narrowest_range_is_an_ever_smaller_share_of_a_growing_table():
+    sizes = [10**5, 10**6, 10**7, 10**8, 10**9]
+    shares = [neighbours.least_width(size, 20) / neighbours.mark_count(size) for size in sizes]
+    assert (np.diff(shares) < 0).all() and shares[-1] < 1e-5
+    assert neighbours.mark_count(10**12) == neighbours.MOST_MARKS
+    assert neighbours.least_width(0, 20) == neighbours.least_width(10**5, 20) == 22
+
+
 def test_a_crowd_of_equal_vectors_in_small_tiles_ties_to_the_smaller_id(spark):
     vectors = {n: [1.0, 2.0] if n % 2 else [n % 5 - 2.5, n % 7] for n in range(90)}
     rows = small_frame(spark, vectors.items(), VECTORS)
