@@ -4,7 +4,7 @@ Each window of ``length`` bytes is anchored at its minimizer: the short seed wit
 least hash. Equal windows have their anchors at the same offset, so only the suffixes at anchors,
 about one in fourteen, need sorting, and they can be partitioned by their seed.
 
-Documents are dealt once into blocks of a few megabytes, which then talk twice to as many buckets:
+Documents are dealt once into blocks of some megabytes, which then talk twice to as many buckets:
 
 1. Blocks send their seeds, and learn which occur in more than one document.
 2. Blocks send the text around those anchors. A bucket sorts the suffixes that lead away from them,
@@ -38,6 +38,10 @@ _WINDOWS_AT_ONCE = 1 << 15
 _FRAGMENTS_AT_ONCE = 1 << 18
 _POSITION = np.uint64((1 << 20) - 1)
 
+# Within these sizes, a block has about this much text to tell each bucket about.
+_USUAL_BLOCK_BYTES, _MOST_BLOCK_BYTES = 4 << 20, 32 << 20
+_TEXT_PER_PARCEL = 4096
+
 _SEED_COUNTS = Parcels(tag="u4", count="u4", in_several="?")
 _REPEATED_SEEDS = Parcels(tag="u4", hot="?")
 _VERDICTS = Parcels(ticket="i4", back="u1", ahead="u1")
@@ -183,26 +187,18 @@ class _Search:
         return pa.concat_tables(rows, promote_options="default")
 
     def judge_contexts(self, parcels: pa.Table) -> pa.Table:
-        """How far before and after its anchor each fragment repeats an earlier document.
+        """A verdict on each fragment that repeats an earlier document, and the notes handed back.
 
-        Two windows that start ``offset`` bytes before their anchors are equal if the backward
-        suffixes agree on that many bytes and the forward suffixes on the rest.
+        Equal windows have equal seeds, so a large bucket is sorted a share of its seeds at a time.
         """
         senders, doc_ids, tickets, back, ahead, contexts = self.contexts.unpack(parcels)
         seeds = _number_rows(contexts[:, self.reach : self.length])
-        forward = sort_suffixes(contexts[:, self.reach :], ahead, seeds)
-        backward = sort_suffixes(contexts[:, self.reach - 1 :: -1], back, seeds)
-        found_back, found_ahead = np.zeros((2, len(seeds)), np.int64)
-        for offset in range(self.reach + 1):
-            holders = np.flatnonzero((back >= offset) & (ahead >= self.length - offset))
-            windows = forward.classes(self.length - offset) << 32 | backward.classes(offset)
-            holders = holders[np.argsort(windows[holders])]
-            starts, counts = arrays.runs(windows[holders])
-            earliest = np.repeat(np.minimum.reduceat(doc_ids[holders], starts), counts)
-            later = holders[doc_ids[holders] > earliest]
-            found_back[later] = offset
-            found_ahead[later] = np.maximum(found_ahead[later], self.length - offset)
-        verdicts = (field[found_ahead > 0] for field in (senders, tickets, found_back, found_ahead))
+        found, shares = np.zeros((2, len(seeds)), np.uint8), 1 + len(seeds) // _FRAGMENTS_AT_ONCE
+        for share in range(shares):
+            some = np.flatnonzero(seeds % shares == share)
+            fields = (field[some] for field in (doc_ids, seeds, back, ahead, contexts))
+            found[:, some] = self._repeated_stretch(*fields)
+        verdicts = (field[found[1] > 0] for field in (senders, tickets, *found))
         rows = _VERDICTS.pack(parcels["target"][0].as_py(), *verdicts)
         notes = parcels.select(["target", "sender", "notes"]).drop_null()
         return pa.concat_tables([rows, notes], promote_options="default")
@@ -229,6 +225,33 @@ class _Search:
         }
         return pa.table(result)
 
+    def _repeated_stretch(
+        self,
+        doc_ids: np.ndarray,
+        seeds: np.ndarray,
+        back: np.ndarray,
+        ahead: np.ndarray,
+        contexts: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """How far before and after its anchor each fragment repeats an earlier document.
+
+        Two windows that start ``offset`` bytes before their anchors are equal if the backward
+        suffixes agree on that many bytes and the forward suffixes on the rest.
+        """
+        forward = sort_suffixes(contexts[:, self.reach :], ahead, seeds)
+        backward = sort_suffixes(contexts[:, self.reach - 1 :: -1], back, seeds)
+        found_back, found_ahead = np.zeros((2, len(seeds)), np.int64)
+        for offset in range(self.reach + 1):
+            holders = np.flatnonzero((back >= offset) & (ahead >= self.length - offset))
+            windows = forward.classes(self.length - offset) << 32 | backward.classes(offset)
+            holders = holders[np.argsort(windows[holders])]
+            starts, counts = arrays.runs(windows[holders])
+            earliest = np.repeat(np.minimum.reduceat(doc_ids[holders], starts), counts)
+            later = holders[doc_ids[holders] > earliest]
+            found_back[later] = offset
+            found_ahead[later] = np.maximum(found_ahead[later], self.length - offset)
+        return found_back, found_ahead
+
     def _keys(self, block: _Block, positions: np.ndarray, size: int) -> np.ndarray:
         """A bucket in the high half, a tag in the low. Seeds that collide only cost some work."""
         hashes = arrays.mix(block.hashes(positions, size))
@@ -272,10 +295,19 @@ def _by(rows: DataFrame, key: str) -> GroupedData:
     return spread(rows, key).groupBy(key)
 
 
+def block_bytes_for(total: int) -> int:
+    """The size of the blocks for a corpus of ``total`` bytes: 4 MiB up to 4 GiB, at most 32 MiB.
+
+    Every block writes to every bucket. Blocks of a fixed size would thus send ever emptier parcels,
+    and a passage that all of them hold would outgrow its bucket, so they grow with the root.
+    """
+    return min(max(math.isqrt(total * _TEXT_PER_PARCEL), _USUAL_BLOCK_BYTES), _MOST_BLOCK_BYTES)
+
+
 def remove_repeats(
     docs: DataFrame,
     length: int = 50,
-    block_bytes: int = 4 << 20,
+    block_bytes: int | None = None,
     hot_count: int = 50_000,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -296,6 +328,7 @@ def remove_repeats(
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     texts = docs.select(F.col(doc_id).cast("long"), content).toDF("doc_id", "content")
     total = texts.agg(F.sum(F.length("content").cast("long") + length)).first()[0] or 0
+    block_bytes = block_bytes or block_bytes_for(total)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = max(1, math.ceil(total / block_bytes), min(partitions, total // _LEAST_BLOCK_BYTES))
     search = _Search(length, count, hot_count)

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazecast.llm import queries
+from hazecast.llm import passages, queries
 from hazecast.llm.passages import remove_repeats
 from hazecast.llm.suffixes import sort_suffixes
 from tests.llm import corpus
@@ -98,6 +98,17 @@ def test_spliced_texts_over_many_blocks_with_and_without_hot_seeds(spark, length
     assert_like_brute_force(docs, rows, length, block_bytes=3000, hot_count=hot_count)
 
 
+def test_a_large_bucket_gives_the_same_result_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_FRAGMENTS_AT_ONCE", 40)
+    rows = [(n, f"{corpus.prose(9, 100 + n)} {corpus.prose(10 + n, n % 7)}") for n in range(60)]
+    assert_like_brute_force(corpus.rows_of(spark, rows), rows, 50, block_bytes=6000)
+
+
+def test_blocks_grow_with_the_root_of_a_large_corpus_up_to_a_bound():
+    totals = [0, 4 << 30, 16 << 30, 64 << 30, 256 << 30, 100 << 40]
+    assert [passages.block_bytes_for(total) >> 20 for total in totals] == [4, 4, 8, 16, 32, 32]
+
+
 def test_the_texts_are_shuffled_only_once(spark, sample_dir):
     result = queries.repeated_passages(spark, sample_dir)
     result.collect()
