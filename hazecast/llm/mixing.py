@@ -90,13 +90,15 @@ def plan_mix(
     of all words. No document gets more than ``max_epochs`` copies or is cut, so a source misses its
     target by at most half of one document. The choice depends only on the ids and the seed.
 
-    A null source is a source of its own, and a null or empty text has size 0. Rows that share an
-    id, null included, all count and are chosen together. An empty table gives an empty plan.
+    A null source is a source of its own, and a null or empty text has size 0. A row without an id
+    is known by its text. Rows that share an id all count, and are chosen together as one document.
+    An empty table gives an empty plan.
     """
     if max_epochs < 1 or max_epochs % 1 or budget_share < 0:
         raise ValueError("max_epochs must be a positive whole number, budget_share at least 0.")
     key, size = _source_key(F.col(source)), count_matches(text_or_empty(text), WORD)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 1)
+    unnamed_text = F.when(F.col(doc_id).isNull(), F.col(text))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, unnamed_text), 1)
     sized = materialize(docs.select(key, draw, size).toDF("key", "draw", "size"))
     sized = sized.withColumn("range", F.shiftright("draw", 63 - _RANGE_BITS))
     ranges = materialize(sized.groupBy("key", "range").agg(F.sum("size").alias("size")))

@@ -78,6 +78,13 @@ def test_the_mix_repeats_whole_rows_whatever_their_columns_and_ids(spark):
     corpus.assert_bystanders_kept(mixing.plan_mix(docs, weights))
 
 
+def test_rows_without_ids_still_meet_their_targets(spark):
+    rows = [(None, f"text {n}", "big" if n % 4 else "small") for n in range(400)]
+    weights = small_frame(spark, [("big", 3.0), ("small", 2.0)], WEIGHTS)
+    mixed = mixing.mix(small_frame(spark, rows, DOCS), weights)
+    assert Counter(row.source for row in mixed.collect()) == {"big": 240, "small": 160}
+
+
 def test_epochs_must_be_whole(spark):
     docs, weights = small_frame(spark, [], DOCS), small_frame(spark, [], WEIGHTS)
     with pytest.raises(ValueError, match="whole number"):
