@@ -39,7 +39,7 @@ _FRAGMENTS_AT_ONCE = 1 << 18
 _POSITION = np.uint64((1 << 20) - 1)
 
 # Within these sizes, a block has about this much text to tell each bucket about.
-_USUAL_BLOCK_BYTES, _MOST_BLOCK_BYTES = 4 << 20, 32 << 20
+_USUAL_BLOCK_BYTES, _MOST_BLOCK_BYTES = 4 << 20, 16 << 20
 _TEXT_PER_PARCEL = 4096
 
 _SEED_COUNTS = Parcels(tag="u4", count="u4", in_several="?")
@@ -53,6 +53,12 @@ def _number_rows(matrix: np.ndarray) -> np.ndarray:
     return rows.dictionary_encode().indices.to_numpy()
 
 
+def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of the keys, none negative, are ``known``: ``np.isin`` in a fraction of its memory."""
+    known = np.sort(np.append(known, -1))
+    return known[np.searchsorted(known, keys, "right") - 1] == keys
+
+
 def _pack_notes(notes: np.ndarray) -> bytes:
     """Rows of three numbers. They mostly rise in small steps, and so compress to a byte or two."""
     return zlib.compress(np.diff(notes, axis=0, prepend=0).astype("i4").tobytes(), 1)
@@ -60,7 +66,8 @@ def _pack_notes(notes: np.ndarray) -> bytes:
 
 def _unpack_notes(packed: pa.ChunkedArray) -> np.ndarray:
     parts = [b"", *map(zlib.decompress, packed.drop_null().to_pylist())]
-    return np.vstack([np.frombuffer(part, "i4").reshape(-1, 3).cumsum(axis=0) for part in parts])
+    steps = (np.frombuffer(part, "i4").reshape(-1, 3) for part in parts)
+    return np.vstack([rows.cumsum(axis=0, dtype="i4") for rows in steps])
 
 
 class _Fragments(NamedTuple):
@@ -107,7 +114,7 @@ class _Block:
     def fragments(self, length: int, seed: int) -> _Fragments:
         ends = self.offsets[1:]
         has_window = ~self.covered(np.maximum(self.offsets[:-1], ends - length + 1), ends)
-        found, choices = [np.empty((3, 0), np.int64)], length - seed + 1
+        found, choices = [np.empty((3, 0), np.int32)], length - seed + 1
         for first in range(0, len(self.data) - length + 1, _WINDOWS_AT_ONCE):
             last = min(first + _WINDOWS_AT_ONCE, len(self.data) - length + 1)
             least = self.hashes(slice(first, last + choices - 1), seed) & ~_POSITION
@@ -119,7 +126,8 @@ class _Block:
             chosen = (least[windows] & _POSITION).view(np.int64)
             starts, counts = arrays.runs(chosen)
             back = chosen[starts] - windows[starts]
-            found.append(np.stack([first + chosen[starts], back, length - back + counts - 1]))
+            fields = first + chosen[starts], back, length - back + counts - 1
+            found.append(np.stack(fields, dtype=np.int32))
         return _Fragments(*np.concatenate(found, axis=1))
 
 
@@ -173,12 +181,12 @@ class _Search:
         repeated = buckets << 32 | tags
         fragments = block.fragments(self.length, self.seed)
         keys = self._keys(block, fragments.anchor, self.seed)
-        is_hot = np.isin(keys, repeated[hot])
-        ordinary = np.flatnonzero(np.isin(keys, repeated) & ~is_hot)
-        portions = [
+        is_hot = _among(keys, repeated[hot])
+        ordinary = np.flatnonzero(_among(keys, repeated[~hot]))
+        portions = (
             (fragments.take(some), keys[some])
             for some in np.array_split(ordinary, 1 + len(ordinary) // _FRAGMENTS_AT_ONCE)
-        ]
+        )
         rows, tickets = [], 0
         for portion in chain(portions, self._single_windows(block, fragments.take(is_hot))):
             parcels, notes, tickets = self._send_distinct(block, *portion, tickets)
@@ -208,9 +216,10 @@ class _Search:
         noted, starts, ends = _unpack_notes(verdicts["notes"]).T
         _, tickets, back, ahead = _VERDICTS.unpack(verdicts)
         # The last entry is for the spans without a ticket, which were settled within the block.
-        widening = np.zeros((2, noted.max(initial=0) + 2), np.int64)
+        widening = np.zeros((2, noted.max(initial=0) + 2), np.uint8)
         widening[:, tickets] = back, ahead
-        removed = block.covered(starts - widening[0, noted], ends + widening[1, noted])
+        starts, ends = starts - widening[0, noted], ends + widening[1, noted]
+        removed = block.covered(starts[starts < ends], ends[starts < ends])
 
         starts, ends, counts = arrays.marked_runs(removed, block.offsets)
         doc, _ = arrays.expand(counts)
@@ -296,10 +305,11 @@ def _by(rows: DataFrame, key: str) -> GroupedData:
 
 
 def block_bytes_for(total: int) -> int:
-    """The size of the blocks for a corpus of ``total`` bytes: 4 MiB up to 4 GiB, at most 32 MiB.
+    """The size of the blocks for a corpus of ``total`` bytes: 4 MiB up to 4 GiB, at most 16 MiB.
 
     Every block writes to every bucket. Blocks of a fixed size would thus send ever emptier parcels,
     and a passage that all of them hold would outgrow its bucket, so they grow with the root.
+    The bound is for memory: if all of a block is repeated, its arrays take 15 times its size.
     """
     return min(max(math.isqrt(total * _TEXT_PER_PARCEL), _USUAL_BLOCK_BYTES), _MOST_BLOCK_BYTES)
 

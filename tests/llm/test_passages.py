@@ -106,7 +106,7 @@ def test_a_large_bucket_gives_the_same_result_in_shares(spark, monkeypatch):
 
 def test_blocks_grow_with_the_root_of_a_large_corpus_up_to_a_bound():
     totals = [0, 4 << 30, 16 << 30, 64 << 30, 256 << 30, 100 << 40]
-    assert [passages.block_bytes_for(total) >> 20 for total in totals] == [4, 4, 8, 16, 32, 32]
+    assert [passages.block_bytes_for(total) >> 20 for total in totals] == [4, 4, 8, 16, 16, 16]
 
 
 def test_the_texts_are_shuffled_only_once(spark, sample_dir):
