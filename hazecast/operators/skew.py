@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.session import core_count, materialize
@@ -23,6 +23,11 @@ PIECES_PER_SAFE_GROUP = 50
 MAX_BROADCAST_IDS = 1_000_000
 
 
+def safe_group_rows(spark: SparkSession) -> int:
+    """How many rows one task may always be given whole."""
+    return int(spark.conf.get(SAFE_GROUP_SETTING, str(DEFAULT_SAFE_GROUP_ROWS)))
+
+
 def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
@@ -54,7 +59,7 @@ class HotGroups:
         ``size`` is the aggregate that gives a group's rows, or an upper bound for them.
         """
         spark = rows.sparkSession
-        safe = int(spark.conf.get(SAFE_GROUP_SETTING, str(DEFAULT_SAFE_GROUP_ROWS)))
+        safe = safe_group_rows(spark)
         sizes = rows.groupBy(_group_hash(keys).alias("_group")).agg(F.expr(f"{size} AS _size"))
         [(groups, largest, total)] = sizes.selectExpr(
             "count(*)", "nvl(max(_size), 0)", "nvl(sum(_size), 0)"

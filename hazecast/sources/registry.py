@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.operators.skew import HotGroups, safe_group_rows, salted_join
 from hazecast.schemas import CITIES
 from hazecast.session import small_frame
 
@@ -41,18 +42,25 @@ def built_in_registry(spark: SparkSession) -> DataFrame:
 
 
 def look_up_cities(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add ``supported``, ``latitude`` and ``longitude``. Only the exact city text matches.
-
-    A registry can be of any size, so the join is not hinted: Spark broadcasts a small one, and
-    otherwise adaptive execution splits the partition of a much-asked city.
-    """
+    """Add ``supported``, ``latitude`` and ``longitude``. Only the exact city text matches."""
     known = registry.select("city", F.lit(True).alias("supported"), "latitude", "longitude")
-    return rows.join(known, "city", "left").fillna(False, ["supported"])
+    return _join_by_city(rows, known, "left").fillna(False, ["supported"])
 
 
 def only_supported(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    return rows.join(registry, "city", "left_semi")
+    return _join_by_city(rows, registry, "left_semi")
 
 
 def only_unsupported(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    return rows.join(registry, "city", "left_anti")
+    return _join_by_city(rows, registry, "left_anti")
+
+
+def _join_by_city(rows: DataFrame, registry: DataFrame, how: str) -> DataFrame:
+    """Join to a registry of any size without giving all rows of a much-asked city to one task.
+
+    Spark broadcasts a small registry unhinted. For a large one, the hot cities are found and
+    salted. A stream cannot be sized up as a whole, so only its single batches can be salted.
+    """
+    if rows.isStreaming or registry.count() <= safe_group_rows(rows.sparkSession):
+        return rows.join(registry, "city", how)
+    return salted_join(rows, registry, HotGroups.measure(rows, ["city"]), [], how)

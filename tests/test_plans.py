@@ -7,11 +7,12 @@ import pytest
 
 from hazecast.errors import JobRefused
 from hazecast.operators.profiles import hourly_profile
+from hazecast.operators.skew import SAFE_GROUP_SETTING
 from hazecast.plans.exploration import write_store_report
 from hazecast.queries import audits, features, forecasts, ingest, profiles, requests
 from hazecast.schemas import FEATURE_STORE
 from hazecast.session import shared_folder
-from hazecast.sources.registry import look_up_cities
+from hazecast.sources.registry import look_up_cities, only_supported, only_unsupported
 from hazecast.sources.stored import FeatureStore
 from hazecast.sources.tables import read_table
 from tests.support import assert_same_table, frame, hour
@@ -103,6 +104,32 @@ def test_a_much_asked_city_is_split_when_the_registry_is_too_large_to_broadcast(
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("join", "hot_city"),
+    [(look_up_cities, "'0'"), (only_supported, "'0'"), (only_unsupported, "NULL")],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_a_large_registry_salts_a_hot_city_without_adaptive_execution(spark, join, hot_city):
+    def joined_in(session):
+        asks = session.range(0, 3000, 1, 8).selectExpr(
+            "id", f"if(id % 3 = 0, {hot_city}, string(id)) AS city"
+        )
+        registry = session.range(1000).selectExpr(
+            "string(id) AS city", "id / 20 AS latitude", "id / 10 AS longitude"
+        )
+        return join(asks, registry)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(SAFE_GROUP_SETTING, "10")
+    salted, plain = joined_in(session), joined_in(spark)
+    assert salted.dtypes == plain.dtypes
+    assert_same_table(salted, plain)
+    placed = salted.selectExpr(f"city <=> {hot_city}", "spark_partition_id()").collect()
+    assert len({task for is_hot, task in placed if is_hot}) > 1
+
+
 def test_looking_up_stored_dates_prunes_months_and_row_groups(spark, tmp_path, capsys):
     store = FeatureStore(spark, tmp_path)
     store.append(frame(spark, [{"city": "A", "time": hour(n)} for n in (0, 1000)], FEATURE_STORE))
