@@ -10,7 +10,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from hazecast.models import growth
 from hazecast.models.binning import BinnedRows
-from hazecast.models.ensembles import fit_random_forest
+from hazecast.models.ensembles import fit_gradient_boosting, fit_random_forest
 from hazecast.schemas import TARGET
 from tests.support import assert_same_table, hour
 
@@ -56,3 +56,11 @@ def test_one_label_for_all_gives_even_shards_and_bare_roots(train):
     sizes = blocks.map(lambda block: len(block[1])).collect()
     assert sum(sizes) == ROWS and sizes == pytest.approx([ROWS / 4] * 4, abs=2)
     assert list(fit_random_forest(flat, trees=2, **PACKED).flat.value) == [0.1, 0.1]
+
+
+def test_boosting_on_packed_rows_predicts_what_mllib_does(train, monkeypatch):
+    monkeypatch.setattr(growth, "_STAGES_PER_CHECKPOINT", 2)
+    ours = fit_gradient_boosting(train, stages=4, **PACKED)
+    theirs = fit_gradient_boosting(train, COLUMNS, stages=4)
+    assert sorted(ours.flat.cover) == sorted(theirs.flat.cover)
+    assert_same_table(ours.transform(train), theirs.transform(train))
