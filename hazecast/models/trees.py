@@ -19,6 +19,12 @@ from hazecast.sources.tables import read_parquet
 # A model is broadcast at 48 bytes a node. This allows 500 full trees of depth 12.
 MAX_NODES = 4_100_000
 
+# The fields of a packed node, from its lowest bit: a column's offset, a rank and the left child.
+_RANK_BIT, _CHILD_BIT = 20, 41
+
+# This many rows and their working arrays stay in the processor's cache.
+_CHUNK_ROWS = 5_000
+
 
 class FlatTrees(NamedTuple):
     """All nodes in parallel arrays. Both children of a leaf are the leaf itself."""
@@ -31,16 +37,40 @@ class FlatTrees(NamedTuple):
     cover: np.ndarray
     depth: int
 
+
+class PackedTrees(NamedTuple):
+    """One integer per node, so that a step down a tree takes two lookups.
+
+    Values are replaced by their rank among their feature's ``thresholds``. A node holds the
+    complement of its own rank just below its left child, and siblings are neighbours. Adding a
+    higher rank therefore carries over into the right child.
+    """
+
+    tree_count: int
+    depth: int
+    chunk_rows: int
+    thresholds: list[np.ndarray]
+    nodes: np.ndarray
+    value: np.ndarray
+
     def predict(self, matrix: np.ndarray) -> np.ndarray:
-        cells, starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-        total = np.zeros(len(matrix))
-        for node in self.roots:
-            for _ in range(self.depth):
-                tested = cells.take(starts + self.feature.take(node))
-                goes_right = tested > self.threshold.take(node)
-                node = self.children.take(2 * node + goes_right)
-            total += self.value.take(node)
-        return total / len(self.roots)
+        totals = np.zeros(len(matrix))
+        ranks = np.zeros((len(self.thresholds), self.chunk_rows), np.int64)
+        for start in range(0, len(matrix), self.chunk_rows):
+            chunk, total = (whole[start : start + self.chunk_rows] for whole in (matrix, totals))
+            rows = np.arange(len(chunk))
+            for own, known, values in zip(ranks, self.thresholds, chunk.T):
+                own[rows] = np.where(np.isnan(values), 0, known.searchsorted(values)) << _RANK_BIT
+            for at in range(self.tree_count):
+                for _ in range(self.depth):
+                    node = self.nodes.take(at)
+                    cells = node & (2**_RANK_BIT - 1)
+                    cells += rows
+                    at = ranks.take(cells)
+                    at += node
+                    at >>= _CHILD_BIT
+                total += self.value.take(at)
+        return totals / self.tree_count
 
 
 class TreeEnsemble(Regressor):
@@ -61,7 +91,7 @@ class TreeEnsemble(Regressor):
         self.flat = _flatten(self.nodes.toArrow().to_pandas(), self.features)
 
     def prediction(self) -> Column:
-        return row_values(self.flat.predict, self.features)
+        return row_values(_pack(self.flat, len(self.features)).predict, self.features)
 
     def write(self, folder: Folder) -> None:
         self.nodes.write.parquet(folder.child("trees"))
@@ -71,6 +101,24 @@ class TreeEnsemble(Regressor):
         return cls(read_parquet(folder.spark, folder.child("trees"), MODEL_TREES), features)
 
 
+def _pack(trees: FlatTrees, width: int) -> PackedTrees:
+    splits = trees.children[:, 0] != np.arange(len(trees.value))
+    levels = [trees.roots]
+    for _ in range(trees.depth):
+        levels.append(trees.children[levels[-1][splits[levels[-1]]]].ravel())
+    order = np.concatenate(levels)
+    chunk_rows = min(_CHUNK_ROWS, 2**_RANK_BIT // width)
+    nodes = np.argsort(order)[trees.children[:, 0]] << _CHILD_BIT | trees.feature * chunk_rows
+    thresholds = []
+    for feature in range(width):
+        own = splits & (trees.feature == feature)
+        known, ranks = np.unique(trees.threshold[own], return_inverse=True)
+        nodes[own] |= (2 ** (_CHILD_BIT - _RANK_BIT) - 1 - ranks) << _RANK_BIT
+        thresholds.append(known)
+    sizes = len(trees.roots), trees.depth, chunk_rows
+    return PackedTrees(*sizes, thresholds, nodes[order], trees.value[order])
+
+
 def _flatten(nodes: pd.DataFrame, features: tuple[str, ...]) -> FlatTrees:
     nodes = nodes.sort_values(["tree_id", "node"], ignore_index=True)
     is_leaf = nodes["left_node"].to_numpy() < 0

@@ -11,7 +11,9 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from hazecast.models import growth
 from hazecast.models.binning import BinnedRows
 from hazecast.models.ensembles import fit_gradient_boosting, fit_random_forest
-from hazecast.schemas import TARGET
+from hazecast.models.trees import TreeEnsemble, _pack
+from hazecast.schemas import MODEL_TREES, TARGET
+from hazecast.session import small_frame
 from tests.support import assert_same_table, hour
 
 ROWS = 3_000
@@ -64,3 +66,19 @@ def test_boosting_on_packed_rows_predicts_what_mllib_does(train, monkeypatch):
     theirs = fit_gradient_boosting(train, COLUMNS, stages=4)
     assert sorted(ours.flat.cover) == sorted(theirs.flat.cover)
     assert_same_table(ours.transform(train), theirs.transform(train))
+
+
+def test_packed_nodes_send_ties_and_missing_values_left_in_every_chunk(spark):
+    nodes = [
+        (0, 0, "a", 1.5, 7, 2, 0.0, 3),
+        (0, 7, "", 0.0, -1, -1, 10.0, 1),
+        (0, 2, "b", -2.0, 4, 3, 0.0, 2),
+        (0, 4, "", 0.0, -1, -1, 20.0, 1),
+        (0, 3, "", 0.0, -1, -1, 30.0, 1),
+        (5, 0, "", 0.0, -1, -1, 2.0, 3),
+    ]
+    packed = _pack(TreeEnsemble(small_frame(spark, nodes, MODEL_TREES), ["a", "b"]).flat, 2)
+    above = np.nextafter(1.5, 2)
+    rows = [(1.5, 9), (np.nan, 9), (-np.inf, 9), (above, -2), (above, np.nan), (np.inf, -1.9)]
+    assert list(packed.predict(np.array(rows * 2_000))) == [6, 6, 6, 11, 11, 16] * 2_000
+    assert packed.nodes.nbytes + packed.value.nbytes == 16 * len(nodes)
