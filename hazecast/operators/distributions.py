@@ -174,14 +174,27 @@ def _clamped_around_medians(rows: DataFrame, columns: Sequence[str]) -> DataFram
 
 
 def outliers(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """The cells beyond their group's box-plot fences, with the row's other columns."""
+    """The cells beyond their group's box-plot fences, with the row's other columns.
+
+    A row meets all the fences of its group at once, and is only then taken apart into cells. It is
+    thus shuffled once however many columns it has, and never sorted.
+    """
     others = [name for name in rows.columns if name not in columns]
-    named = cells(rows, columns, others).withColumn("column_name", name_of_place(columns))
     values = ValueCounts(rows, columns, keys)
-    hot = HotGroups.measure(values.counts, values.groups, "sum(frequency)")
-    fenced = salted_join(named, values.fences(), hot, others)
-    beyond = fenced.where("value NOT BETWEEN low_fence AND high_fence")
-    return beyond.select(*others, "column_name", "value", "low_fence", "high_fence")
+    pair = F.struct("low_fence", "high_fence")
+    by_column = F.map_from_entries(F.collect_list(F.struct("column_name", pair)))
+    fences = values.fences().groupBy(*keys).agg(by_column.alias("_fences"))
+    given = rows.where(" OR ".join(f"`{name}` IS NOT NULL" for name in columns))
+    if keys:
+        hot = HotGroups.measure(values.counts, keys, "sum(frequency)")
+        fenced = salted_join(given, fences.hint("shuffle_hash"), hot, others)
+    else:
+        fenced = given.crossJoin(F.broadcast(fences))
+    named = cells(fenced, columns, [*others, "_fences"])
+    named = named.withColumn("column_name", name_of_place(columns))
+    limits = (f"_fences[column_name].{side} AS {side}" for side in ("low_fence", "high_fence"))
+    judged = named.selectExpr(*others, "column_name", "value", *limits)
+    return judged.where("value NOT BETWEEN low_fence AND high_fence")
 
 
 def approximate_quartiles(

@@ -60,6 +60,20 @@ def test_medians_stay_exact_when_narrowed_by_a_sketch(spark):
     assert found == pytest.approx(table.median().to_dict() | {"blank": 0}, abs=1e-12)
 
 
+@pytest.mark.parametrize("keys", [["city"], []])
+def test_outliers_are_found_without_joining_every_cell(spark, keys, capsys):
+    records = [("A", float(x), 1.0, None) for x in (1, 2, 3, 4, 4, 3, 2)]
+    records += [("A", 50.0, None, None)] * 2 + [("A", None, -5.0, None), ("A", None, None, None)]
+    rows = small_frame(spark, records, "city string, x double, y double, blank double")
+    found = distributions.outliers(rows, ["x", "y", "blank"], keys)
+    found.explain()
+    above_the_join = capsys.readouterr().out.partition("Join")[0]
+    assert "posexplode" in above_the_join
+    high = ("A", "x", 50, pytest.approx(-1), pytest.approx(7))
+    low = ("A", "y", -5, pytest.approx(1), pytest.approx(1))
+    assert sorted(found.collect()) == [high, high, low]
+
+
 def test_a_constant_column_is_binned_over_a_widened_range(spark):
     rows = small_frame(spark, [(7.0, None)] * 3, "x double, blank double")
     bins = histograms.histogram(rows, histograms.Bins.spanning(rows, ["x", "blank"], 2))
