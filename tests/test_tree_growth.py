@@ -8,8 +8,8 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 
-from hazecast.models import growth
-from hazecast.models.binning import BinnedRows
+from hazecast.models import growth, splits
+from hazecast.models.binning import BINS, BinnedRows
 from hazecast.models.ensembles import fit_gradient_boosting, fit_random_forest
 from hazecast.models.trees import TreeEnsemble, _pack
 from hazecast.schemas import MODEL_TREES, TARGET
@@ -68,6 +68,32 @@ def test_boosting_on_packed_rows_predicts_what_mllib_does(train, monkeypatch):
     assert_same_table(ours.transform(train), theirs.transform(train))
 
 
+@pytest.mark.parametrize("depth", [0, 1, 4, 9])
+def test_rows_reach_their_leaves_and_pass_repeated_splits_in_one_step(depth):
+    reads = []
+
+    class Counted(np.ndarray):
+        def take(self, places, **options):
+            reads.append(np.size(places))
+            return np.asarray(self).take(places, **options)
+
+    bins = np.random.default_rng(0).integers(BINS, size=(ROWS, 3), dtype=np.uint8)
+    blocks, tree, parents = [(bins, bins**2.0 @ [1, 9, 1])], splits.seedling(), None
+    for _ in range(depth):
+        tree, parents = splits.deepen(tree, parents, splits.histograms(tree, 3, blocks), 9)
+    left = splits.left_children(tree)
+
+    def leaf(row, at=0):
+        while left[at] >= 0:
+            at = left[at] + (row[tree["feature"][at]] > tree["last_left_bin"][at])
+        return at
+
+    rows = np.arange(0, ROWS, 2)
+    found = splits.router(tree, np.arange(len(tree)))(bins.view(Counted), rows)
+    assert splits.height(tree) == depth and list(found) == [leaf(row) for row in bins[rows]]
+    assert sum(reads) <= max(depth - 1, 1) * len(rows)
+
+
 def test_packed_nodes_send_ties_and_missing_values_left_in_every_chunk(spark):
     nodes = [
         (0, 0, "a", 1.5, 7, 2, 0.0, 3),
