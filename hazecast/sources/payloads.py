@@ -1,6 +1,6 @@
 """Decoding the feeds' JSON answers, in which each measure is a list parallel to a list of times."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'mismatch')"
 )
-_IS_INFINITE = "value -> abs(value) = double('Infinity')"
 
 
 def _parse(payload: str, members: str) -> str:
@@ -50,7 +49,13 @@ def _fault(payload: str) -> str:
     )
 
 
+def _is_finite(values: str) -> str:
+    found = (f"array_contains({values}, double('{sign}Infinity'))" for sign in "+-")
+    return f"({' OR '.join(found)}) IS NOT TRUE"
+
+
 def _decode_feed(fetches: DataFrame, feed: str) -> DataFrame:
+    """Takes over the ``_times`` of the feed before if it lists the same ``_time_texts``."""
     measures, payload = FEED_MEASURES[feed], f"{feed}_json"
     lists = ", ".join(f"{name} array<double>" for name in measures)
     parsed = _parse(payload, f"hourly struct<time array<string>, {lists}>")
@@ -60,17 +65,18 @@ def _decode_feed(fetches: DataFrame, feed: str) -> DataFrame:
         [
             "array_size(_times) > 0 AND NOT exists(_times, entry -> entry IS NULL)",
             *(f"(array_size(_hourly.{name}) = size(_times)) IS NOT FALSE" for name in measures),
-            *(f"exists(_hourly.{name}, {_IS_INFINITE}) IS NOT TRUE" for name in measures),
+            *(_is_finite(f"_hourly.{name}") for name in measures),
         ]
     )
     typed = ", ".join(["_times AS time", *(f"_hourly.{name} AS {name}" for name in measures)])
     return (
         fetches.selectExpr("*", f"{parsed} AS _parsed")
         .selectExpr("*", f"if({conforms}, _parsed.body[1].hourly, NULL) AS _hourly")
-        .selectExpr("*", f"{times} AS _times")
+        .withColumn("_times", F.expr(f"if(_hourly.time = _time_texts, _times, {times})"))
+        .withColumn("_time_texts", F.col("_hourly.time"))
         .selectExpr("*", f"if({usable}, struct({typed}), NULL) AS {feed}")
         .selectExpr("*", f"if({feed} IS NULL, {_fault(payload)}, 'ok') AS {feed}_status")
-        .drop(payload, "_parsed", "_hourly", "_times")
+        .drop(payload, "_parsed", "_hourly")
     )
 
 
@@ -86,10 +92,11 @@ def decode(fetches: DataFrame) -> DataFrame:
     are then ``no_answer``, ``not_json``, ``no_data`` (no times) or ``malformed`` (a bad time, or
     a list that is ragged or holds anything but finite numbers and nulls), and otherwise ``ok``.
     """
-    decoded = distinct_fetches(fetches)
+    handed_on = dict.fromkeys(("_time_texts", "_times"), F.lit(None))
+    decoded = distinct_fetches(fetches).withColumns(handed_on)
     for feed in FEED_MEASURES:
         decoded = _decode_feed(decoded, feed)
-    return decoded
+    return decoded.drop(*handed_on)
 
 
 def hourly_rows(decoded: DataFrame, feeds: Sequence[str] = ("air", "weather")) -> DataFrame:
@@ -97,28 +104,30 @@ def hourly_rows(decoded: DataFrame, feeds: Sequence[str] = ("air", "weather")) -
 
     A time that is listed twice keeps its first position. The entries of both feeds are stacked
     and grouped by time, which left-joins and deduplicates them without leaving their partition.
+    Feeds that list the same times share their entries, which halves that work.
     """
     measures = {name: feed for feed in feeds for name in FEED_MEASURES[feed]}
-    entries = ", ".join(_entries(feed, measures) for feed in feeds)
-    stacked = decoded.selectExpr(
-        *FETCH_COLUMNS, f"inline(concat({entries})) AS (time, feed, place, {', '.join(measures)})"
-    )
-    firsts = (
-        F.expr(f"min_by({name}, if(feed = '{feed}', place, NULL)) AS {name}")
-        for name, feed in measures.items()
-    )
-    has_air = F.expr("bool_or(feed = 'air') AS has_air")
+    in_step = " AND ".join(f"{feed}.time = air.time" for feed in feeds)
+    apart = ", ".join(_entries([feed], feeds) for feed in feeds)
+    entries = f"if({in_step}, {_entries(feeds, feeds)}, concat({apart}))"
+    names = ", ".join(["time", *(f"{feed}_place" for feed in feeds), *measures])
+    stacked = decoded.selectExpr(*FETCH_COLUMNS, f"inline({entries}) AS ({names})")
+    firsts = (F.min_by(name, f"{feed}_place").alias(name) for name, feed in measures.items())
+    has_air = F.expr("count(air_place) > 0 AS has_air")
     hours = stacked.groupBy(*FETCH_COLUMNS, "time").agg(*firsts, has_air)
     return hours.where("has_air").drop("has_air")
 
 
-def _entries(feed: str, measures: Mapping[str, str]) -> str:
-    """SQL that zips a feed's lists into entries. Measures that it lacks are padded with nulls."""
-    count, nothing = f"size({feed}.time)", "CAST(array() AS array<double>)"
-    lists = [f"{feed}.time", f"array_repeat('{feed}', {count})", f"sequence(1, {count})"]
-    for name, owner in measures.items():
-        lists.append(f"coalesce({feed}.{name}, {nothing})" if owner == feed else nothing)
-    return f"if({feed} IS NULL, array(), arrays_zip({', '.join(lists)}))"
+def _entries(zipped: Sequence[str], feeds: Sequence[str]) -> str:
+    """SQL that zips the lists of feeds with equal times. The other ``feeds`` are left null."""
+    times, nothing = f"{zipped[0]}.time", "CAST(array() AS array<double>)"
+    places, values = [], []
+    for feed in feeds:
+        given = feed in zipped
+        places.append(f"sequence(1, size({times}))" if given else "CAST(array() AS array<int>)")
+        for name in FEED_MEASURES[feed]:
+            values.append(f"coalesce({feed}.{name}, {nothing})" if given else nothing)
+    return f"if({times} IS NULL, array(), arrays_zip({', '.join([times, *places, *values])}))"
 
 
 def payload_series(hours: DataFrame) -> Series:

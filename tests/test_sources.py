@@ -64,6 +64,22 @@ def test_weather_is_matched_by_instant_and_first_entries_win(spark):
     assert found == [(hour(0), None, 5), (hour(1), 2, 10), (hour(2), 4, None)]
 
 
+def test_feeds_with_the_same_times_share_their_entries(spark, monkeypatch):
+    fetch = {
+        "fetch_id": 1,
+        "air_json": payload([0, 1, 0, 2], pm10=[None, 2, 3, 4]),
+        "weather_json": payload([0, 1, 0, 2], temperature_2m=[None, 10, 5, 11]),
+    }
+    decoded = payloads.decode(frame(spark, [fetch], FEED_FETCHES))
+    grouped, group_by = [], type(decoded).groupBy
+    monkeypatch.setattr(
+        type(decoded), "groupBy", lambda rows, *keys: grouped.append(rows) or group_by(rows, *keys)
+    )
+    found = sorted(payloads.hourly_rows(decoded).select("time", "pm10", "temperature_2m").collect())
+    assert found == [(hour(0), None, None), (hour(1), 2, 10), (hour(2), 4, 11)]
+    assert [entries.count() for entries in grouped] == [4]
+
+
 def test_a_failing_call_becomes_an_error_row_after_its_retries(spark):
     def call(request, failed_once=set()):
         if request["city"] == "Delhi":
