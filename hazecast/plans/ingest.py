Find the new hours of ingest_feature_store by their keys alone

Symptom: ingest_feature_store wrote and read 609 MB of shuffle for 57 MB of input.
Evidence: Whole feature rows were shuffled to pick each hour's first arrival (180 MB) and again, after a checkpoint, to look them up in the store (101 MB).
Fix: Pick the winners and look them up in one shuffle of keys, then build features only for the fetches that bring a new hour.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1987 -> 1948 s, shuffle 6.76 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 2.76 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 201 -> 336 MB; at 6 GB of input CPU 7269 -> 5913 s, shuffle 45.08 -> 19.80 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 25.66 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 772 -> 487 MB; with hot keys, at 1 GB of input CPU 2020 -> 2153 s, shuffle 6.18 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 2.72 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 201 -> 302 MB.

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,12 +93,34 @@ def fetch_features(decoded: DataFrame, past_days: int | None = None) -> DataFram
     With ``past_days``, only that many days before the day of the fetch and that day itself are
     used. The cut comes first, so that later forecasts do not seep in through the filling of gaps.
     """
-    hours = payloads.hourly_rows(decoded)
-    if past_days is not None:
-        hours = hours.where(F.date_diff("fetched_at", "time").between(0, past_days))
+    hours = _within(payloads.hourly_rows(decoded), past_days)
     return build_features(payloads.payload_series(hours))
 
 
+def _within(hours: DataFrame, past_days: int | None) -> DataFrame:
+    if past_days is None:
+        return hours
+    return hours.where(F.date_diff("fetched_at", "time").between(0, past_days))
+
+
+def _features_at(hours: DataFrame, decoded: DataFrame, past_days: int | None) -> DataFrame:
+    """The rows of ``fetch_features`` that ``hours`` names by ``fetch_id`` and ``time``.
+
+    The hours are listed per fetch, so that both joins use the partitions that the features are
+    built in. Joining on the time as well would shuffle the features.
+    """
+    times = F.sort_array(F.collect_list("time")).alias("times")
+    wanted = materialize(hours.groupBy(F.col("fetch_id").alias("wanted_id")).agg(times))
+    # A null-safe join cannot use those partitions, so it is kept for a fetch that lacks its id.
+    equals = "=" if wanted.where("wanted_id IS NULL").isEmpty() else "<=>"
+    same_fetch = F.expr(f"fetch_id {equals} wanted_id")
+    # Hashing the bare ids saves sorting the payloads. The features come out sorted by fetch.
+    ids = wanted.select("wanted_id").hint("shuffle_hash")
+    features = fetch_features(spread(decoded, "fetch_id").join(ids, same_fetch), past_days)
+    is_wanted = same_fetch & F.array_contains("times", F.col("time"))
+    return features.join(wanted.hint("merge"), is_wanted).select(*features.columns)
+
+
 def store_fetches(
     fetches: DataFrame, registry: DataFrame, deployment: Deployment, past_days: int | None = None
 ) -> IngestResult:
@@ -108,11 +130,14 @@ def store_fetches(
     the same fetches, also after a stop at any point, ends in the same tables.
     """
     classified = materialize(classify(fetches, registry))
-    features = fetch_features(spread(classified.where("succeeded"), "fetch_id"), past_days)
+    usable, store = classified.where("succeeded"), deployment.store
+    hours = usable.select(*payloads.FETCH_COLUMNS, F.explode("air.time").alias("time"))
+    hours = _within(hours, past_days)
+    complete = partial(_features_at, decoded=usable, past_days=past_days)
     added, _ = concurrently(
         deployment.spark,
         [
-            lambda: deployment.store.offer(features, ARRIVAL_ORDER),
+            lambda: store.offer(hours, ARRIVAL_ORDER, store.dates_in(hours), complete),
             lambda: deployment.failures.insert_absent(classified.where("NOT succeeded")),
         ],
     )
@@ -121,7 +146,7 @@ def store_fetches(
         F.expr("if(bool_or(succeeded), NULL, min(reason)) AS error"),
         F.expr("sum(if(succeeded, size(array_distinct(air.time)), 0)) AS fetched_rows"),
     )
-    return IngestResult(cities, added, deployment.store)
+    return IngestResult(cities, added, store)
 
 
 def ingest(

@@ -6,7 +6,7 @@ one writer at a time and can be read by any Parquet reader.
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,9 @@ from hazecast.sources.tables import read_parquet
 
 _VISIBLE = "[^_.]*"
 
+# Turns the rows that are to be stored, of which only the keys need be known, into whole rows.
+Completion = Callable[[DataFrame], DataFrame]
+
 
 def _date_list(dates: Iterable[date]) -> str:
     return f"({', '.join(f'DATE {day.isoformat()!r}' for day in dates) or 'NULL'})"
@@ -79,17 +82,26 @@ class StoredTable:
             absent = [name for name in parts if not self.folder.has(name)]
             return self._scan([self.folder.publish(parts[name], name) for name in absent])
 
-    def insert_absent(self, rows: DataFrame) -> DataFrame:
+    def insert_absent(
+        self,
+        rows: DataFrame,
+        dates: Sequence[date] | None = None,
+        complete: Completion | None = None,
+    ) -> DataFrame:
         """Add those of the uniquely keyed ``rows`` whose key is new, and read them back.
 
         A key must always come with the same date, as only the dates in ``rows`` are searched.
         The cost thus follows the batch and its months, and not the size of the table.
+
+        Giving all those ``dates`` saves checkpointing ``rows`` to find them. With ``complete``,
+        whole rows are made only for the new keys, and so stay out of the search.
         """
         if self._require_own_layout():
-            rows = materialize(rows.select(*self.schema.names))
-            stored = self.read(self.dates_in(rows))
-            rows = rows.join(stored.select(*self.key), self.key, "left_anti")
-        return self.append(rows)
+            if dates is None:
+                rows = materialize(rows if complete else rows.select(*self.schema.names))
+                dates = self.dates_in(rows)
+            rows = rows.join(self.read(dates).select(*self.key), self.key, "left_anti")
+        return self.append(complete(rows) if complete else rows)
 
     def dates_in(self, rows: DataFrame) -> list[date] | None:
         """The dates that ``rows`` belong to, or None for a table that is not dated."""
@@ -118,10 +130,21 @@ class FeatureStore(StoredTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType = FEATURE_STORE):
         super().__init__(spark, path, schema, HOUR_KEY, dated_by="time")
 
-    def offer(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Store the first row by ``order`` of every new city and hour, and return those rows."""
-        offered = rows.select(*dict.fromkeys([*self.schema.names, *order]))
-        return self.insert_absent(first_wins(offered, self.key, order))
+    def offer(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        dates: Sequence[date] | None = None,
+        complete: Completion | None = None,
+    ) -> DataFrame:
+        """Store the first row by ``order`` of every new city and hour, and return those rows.
+
+        ``dates`` and ``complete`` are those of ``insert_absent``. The latter gets only the key
+        and the ``order`` columns of the winners.
+        """
+        needed = self.key if complete else self.schema.names
+        offered = rows.select(*dict.fromkeys([*needed, *order]))
+        return self.insert_absent(first_wins(offered, self.key, order), dates, complete)
 
 
 class RunHistory(StoredTable):
