Keep decoded payloads in their partitions in backfill_feature_store

Symptom: backfill_feature_store wrote and read 296 MB of shuffle for 57 MB of input.
Evidence: Payloads were hashed by fetch to be decoded (57 MB), lost that partitioning in a checkpoint, and were hashed by the same key again (70 MB).
Fix: Keep the decoded payloads on executor disks until the run ends, which preserves their partitioning; only times and statuses go through the registry join and the checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1493 -> 1554 s, shuffle 4.76 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 2.29 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5172 -> 4038 s, shuffle 33.05 -> 15.39 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 22.86 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 436 -> 285 MB; with hot keys, at 1 GB of input CPU 1402 -> 1497 s, shuffle 4.41 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 2.27 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -14,8 +14,8 @@ from hazecast.operators.features import build_features
 from hazecast.operators.selection import union_by_name
 from hazecast.operators.series import Series
 from hazecast.plans.deployment import Deployment
-from hazecast.schemas import ARRIVAL_ORDER, HOUR_KEY, INT, LONG, TARGET, TEXT, declare
-from hazecast.session import concurrently, materialize, small_frame, spread
+from hazecast.schemas import AIR_MEASURES, ARRIVAL_ORDER, HOUR_KEY, INT, LONG, TARGET, TEXT, declare
+from hazecast.session import concurrently, kept_on_disk, materialize, small_frame, spread
 from hazecast.sources import feeds, payloads
 from hazecast.sources.csv_files import feature_records
 from hazecast.sources.registry import look_up_cities
@@ -78,8 +78,10 @@ def classify(fetches: DataFrame, registry: DataFrame) -> DataFrame:
     """The decoded fetches, with ``city_known``, ``succeeded`` and the ``reason`` for a failure.
 
     A fetch needs a registered city and a usable air payload. Broken weather only leaves nulls.
+    ``fetches`` may be raw or decoded already.
     """
-    known = look_up_cities(payloads.decode(fetches), registry).drop("latitude", "longitude")
+    decoded = payloads.decode(fetches) if "air_json" in fetches.columns else fetches
+    known = look_up_cities(decoded, registry).drop("latitude", "longitude")
     return known.withColumnRenamed("supported", "city_known").selectExpr(
         "*",
         "city_known AND air IS NOT NULL AS succeeded",
@@ -129,18 +131,22 @@ def store_fetches(
     Stored hours always stay, and among new ones the first to land wins. Running it again with
     the same fetches, also after a stop at any point, ends in the same tables.
     """
-    classified = materialize(classify(fetches, registry))
-    usable, store = classified.where("succeeded"), deployment.store
-    hours = usable.select(*payloads.FETCH_COLUMNS, F.explode("air.time").alias("time"))
-    hours = _within(hours, past_days)
-    complete = partial(_features_at, decoded=usable, past_days=past_days)
-    added, _ = concurrently(
-        deployment.spark,
-        [
-            lambda: store.offer(hours, ARRIVAL_ORDER, store.dates_in(hours), complete),
-            lambda: deployment.failures.insert_absent(classified.where("NOT succeeded")),
-        ],
-    )
+    store = deployment.store
+    with kept_on_disk(payloads.decode(fetches)) as decoded:
+        # The measures stay where they were decoded, also if the registry is joined by a shuffle.
+        outlines = decoded.drop("weather").withColumn("air", F.col("air").dropFields(*AIR_MEASURES))
+        # Such a join would leave all hours of a busy city to one task. Without it, nothing moves.
+        classified = materialize(spread(classify(outlines, registry), "fetch_id"))
+        hours = classified.where("succeeded").withColumn("time", F.explode("air.time"))
+        hours = _within(hours, past_days)
+        complete = partial(_features_at, decoded=decoded, past_days=past_days)
+        added, _ = concurrently(
+            deployment.spark,
+            [
+                lambda: store.offer(hours, ARRIVAL_ORDER, store.dates_in(hours), complete),
+                lambda: deployment.failures.insert_absent(classified.where("NOT succeeded")),
+            ],
+        )
     cities = classified.groupBy("city").agg(
         F.expr("bool_or(succeeded) AS succeeded"),
         F.expr("if(bool_or(succeeded), NULL, min(reason)) AS error"),

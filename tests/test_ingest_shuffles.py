@@ -9,6 +9,8 @@ from hazecast.operators.selection import first_wins
 from hazecast.plans import ingest
 from hazecast.plans.deployment import Deployment
 from hazecast.schemas import ARRIVAL_ORDER, FEATURE_STORE, FEED_FETCHES, HOUR_KEY
+from hazecast.sources import payloads
+from hazecast.sources.files import Folder
 from hazecast.sources.registry import built_in_registry
 from tests.awkward import payload
 from tests.support import assert_same_table, frame, hour
@@ -86,6 +88,38 @@ def test_features_are_shuffled_only_to_lay_out_the_files(deployment, shuffled):
     assert (added.count(), len(added.inputFiles())) == (5, 1)
 
 
+def test_a_backfill_shuffles_no_decoded_measures(deployment, shuffled):
+    assert ingest.backfill(*inputs(deployment, OVERLAPPING), deployment).added.count() == 4
+    assert shuffled and not [schema for schema in shuffled if "array<double>" in schema]
+
+
+def test_decoded_payloads_take_no_memory_and_are_released_after_a_stop(deployment, monkeypatch):
+    def stop(*_):
+        levels.append(payloads.decode(fetches).storageLevel)
+        raise InterruptedError
+
+    (fetches, registry), levels = inputs(deployment, OVERLAPPING), []
+    monkeypatch.setattr(Folder, "publish", stop)
+    with pytest.raises(InterruptedError):
+        ingest.backfill(fetches, registry, deployment)
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
+    assert not payloads.decode(fetches).storageLevel.useDisk
+
+
+def test_the_hours_of_a_busy_city_are_offered_by_several_tasks(deployment, monkeypatch):
+    monkeypatch.setattr(deployment.store, "offer", lambda hours, *_: hours)
+    busy = [fetch(number, [number], 10) for number in range(20)]
+    offered = ingest.store_fetches(*inputs(deployment, busy), deployment).added
+    assert len(set(offered.selectExpr("spark_partition_id()").collect())) > 1
+
+
+def test_only_one_of_two_different_fetches_with_the_same_id_counts(deployment):
+    twins = [fetch(1, [1, 2], 10), fetch(1, [2, 3], 20)]
+    added = ingest.backfill(*inputs(deployment, twins), deployment).added
+    found = sorted(added.select("hour", "target_aqi").collect())
+    assert found in ([(1, 10), (2, 10)], [(2, 20), (3, 20)])
+
+
 @pytest.mark.parametrize(
     ("past_days", "levels"),
     [
