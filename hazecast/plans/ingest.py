Pair the answers of fetch_then_ingest where they are decoded

Symptom: fetch_then_ingest wrote and read 299 MB of shuffle for 57 MB of input; 202 MB of it only set up its feeds and its copy of the store.
Evidence: Every answer was shuffled by city to pair air with weather (19 MB) and straight away again by fetch to be decoded (19 MB).
Fix: Give the answers their fetch id first and pair them in the partitions that decoding needs, so that one shuffle and one sort serve both steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1979 -> 1798 s, shuffle 4.50 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.11 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5545 -> 5164 s, shuffle 27.11 -> 17.67 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 7.97 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 2192 -> 1750 s, shuffle 4.36 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.10 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -193,7 +193,8 @@ def fetch_then_ingest(
     answers = materialize(feeds.collect_payloads(requests, source))
     calls = listed.join(answers.where("feed = 'air'").select("city", "error"), "city", "left")
     asked = calls.selectExpr("city", "if(supported, error, 'unsupported_city') AS refusal")
-    stored = store_fetches(feeds.as_fetches(answers, now()), registry, deployment)
+    fetches = feeds.as_fetches(answers, now(), for_decoding=True)
+    stored = store_fetches(fetches, registry, deployment)
     result = _answering(asked, stored)
     log.info("Ingest finished: %s", result.summary)
     return result

@@ -121,12 +121,20 @@ def collect_payloads(requests: DataFrame, source: FeedSource) -> DataFrame:
     return source.ask(requests).withColumn("error", F.coalesce("error", silent))
 
 
-def as_fetches(payloads: DataFrame, fetched_at: datetime) -> DataFrame:
-    """Collected payloads as one fetch per city, which is what the ingest job takes."""
+def as_fetches(payloads: DataFrame, fetched_at: datetime, for_decoding: bool = False) -> DataFrame:
+    """Collected payloads as one fetch per city, which is what the ingest job takes.
+
+    ``for_decoding`` pairs them in the partitions that decoding needs, which saves it its shuffle.
+    Fetches that are written out instead would make a small file in each of those.
+    """
     moment = time_literal(fetched_at)
     answers = (
         F.max(F.when(F.col("feed") == feed, F.col("payload"))).alias(f"{feed}_json")
         for feed in FEED_MEASURES
     )
-    stamps = {"fetch_id": F.xxhash64("city", moment), "fetched_at": moment, "landed_at": moment}
-    return payloads.groupBy("city").agg(*answers).withColumns(stamps).select(*FEED_FETCHES.names)
+    keyed = payloads.withColumn("fetch_id", F.xxhash64("city", moment))
+    if for_decoding:
+        keyed = spread(keyed, "fetch_id")
+    paired = keyed.groupBy("fetch_id", "city").agg(*answers)
+    stamps = {"fetched_at": moment, "landed_at": moment}
+    return paired.withColumns(stamps).select(*FEED_FETCHES.names)

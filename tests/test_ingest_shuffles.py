@@ -9,7 +9,8 @@ from hazecast.operators.selection import first_wins
 from hazecast.plans import ingest
 from hazecast.plans.deployment import Deployment
 from hazecast.schemas import ARRIVAL_ORDER, FEATURE_STORE, FEED_FETCHES, HOUR_KEY
-from hazecast.sources import payloads
+from hazecast.session import small_frame
+from hazecast.sources import feeds, payloads
 from hazecast.sources.files import Folder
 from hazecast.sources.registry import built_in_registry
 from tests.awkward import payload
@@ -58,6 +59,8 @@ def inputs(deployment, fetches):
 
 
 def exchanged(plan) -> Iterator[str]:
+    if plan.nodeName() == "InMemoryTableScan":
+        plan = plan.relation().cachedPlan()
     if plan.nodeName() == "AdaptiveSparkPlan":
         plan = plan.initialPlan()
     if plan.nodeName() == "Exchange":
@@ -139,3 +142,37 @@ def test_odd_fetches_store_the_first_whole_row_of_each_new_hour(deployment, past
     assert logged == [(7, "unsupported_city"), (8, "no_answer"), (9, "not_json"), (10, "no_data")]
     outcomes = {("Delhi", True, None, 18), (None, False, "unsupported_city", 0)}
     assert set(result.cities.collect()) == outcomes
+
+
+def answer_table(spark, rows):
+    return small_frame(spark, rows, "city string, feed string, payload string")
+
+
+def test_fetched_answers_are_decoded_where_they_were_paired(deployment, shuffled):
+    # The answers are made up for the test.
+    rows = [("Delhi", "air", payload([0, 1], us_aqi=[10, 20])), ("London", "air", "")]
+    source = feeds.TableFeed(answer_table(deployment.spark, rows))
+    cities, registry = ["Delhi", "Delhi", "London", None], built_in_registry(deployment.spark)
+    result = ingest.fetch_then_ingest(cities, registry, source, deployment)
+    assert set(result.by_city().collect()) == {
+        ("Delhi", None, 2, 1, 2, 20),
+        ("London", "not_json", 0, 0, 0, None),
+        (None, "unsupported_city", 0, 0, 0, None),
+    }
+    assert not [schema for schema in shuffled if "air_json" in schema or "array<double>" in schema]
+    assert len({schema for schema in shuffled if "payload" in schema and "fetch_id" in schema}) == 1
+
+
+@pytest.mark.parametrize("for_decoding", [False, True])
+def test_odd_answers_pair_up_as_one_fetch_per_city(spark, for_decoding):
+    # The answers are made up for the test.
+    rows = [("A", "air", "1"), ("A", "air", "2"), ("A", "weather", ""), ("B", None, "3")]
+    answers = answer_table(spark, [*rows, *rows, (None, "air", None), (None, "weather", "4")])
+    fetches = feeds.as_fetches(answers, hour(3), for_decoding).collect()
+    assert len(fetches) == len({row.fetch_id for row in fetches}) == 3
+    assert {row[1:] for row in fetches} == {
+        ("A", hour(3), hour(3), "2", ""),
+        ("B", hour(3), hour(3), None, None),
+        (None, hour(3), hour(3), None, "4"),
+    }
+    assert feeds.as_fetches(answers.limit(0), hour(3), for_decoding).isEmpty()
